@@ -90,3 +90,7 @@ SELECT * FROM (
   FROM txn_feed
 ) WHERE position BETWEEN 1001 AND 1015
 """
+
+STREAM_PROGRESS_SQL = """
+SELECT ingested_at, CAST(count(*) AS BIGINT) AS batch_rows FROM txn_feed GROUP BY ingested_at
+"""
