@@ -49,31 +49,32 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 def lines_of_files(files: DataFrame, content_col: str = "value") -> DataFrame:
     """Split whole-file rows ``(file_name, <content>)`` into data lines.
 
-    Returns ``(file_name, line_no, line, header_line)`` for lines 2 onward;
-    the header travels with each line, so no join is needed (which also keeps
-    this usable on a stream).
+    Returns ``(file_name, line_no, line, header)`` for lines 2 onward, where
+    ``header`` is the file's column names, parsed once per file. The header
+    travels with each line, so no join is needed (which also keeps this
+    usable on a stream).
     """
     # A final line feed ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col(content_col), r"\n\z", "")
     parts = files.select("file_name", F.split(body, "\n", -1).alias("_lines"))
     return parts.select(
         "file_name",
-        F.element_at("_lines", 1).alias("header_line"),
+        header_fields(F.element_at("_lines", 1)).alias("header"),
         F.posexplode("_lines").alias("_i", "line"),
     ).filter(F.col("_i") > 0).select(
-        "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line", "header_line"
+        "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line", "header"
     )
 
 
 def attach_headers(lines: DataFrame) -> DataFrame:
-    """Give each stored data line (``line_no > 1``) its file's header line.
+    """Give each stored data line (``line_no > 1``) its file's column names as ``header``.
 
     Header rows are one per file. The join is left to the planner: adaptive
     execution broadcasts the headers when they turn out small, and at scale
     both sides shuffle on ``file_name``, whose groups are single files.
     """
     headers = lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.col("line").alias("header_line")
+        "file_name", header_fields(F.col("line")).alias("header")
     )
     data = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line")
     return data.join(headers, "file_name", "left")
@@ -92,67 +93,113 @@ def _unquote(f: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line after unquoting."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), _unquote)
+    """The fields of one CSV line after unquoting.
+
+    Lines without a double quote take a plain split; only quoted lines go
+    through the quote-aware pattern.
+    """
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
+def header_fields(header_line: Column) -> Column:
+    """Column names from a header line, without a byte-order mark or carriage return."""
+    text = F.regexp_replace(_strip_cr(header_line), f"^{_BOM}", "")
+    return F.when(header_line.isNotNull(), csv_fields(text))
+
+
+def _barrier(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so each stage's values are computed once.
+
+    Without it the optimizer pushes later filters below earlier projections
+    and repeats their expressions (the CSV split, number parsing) for every
+    reference.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def check_landed_lines(lines: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Bind, validate and enrich landed lines; ``reason`` is NULL for a loadable line.
 
-    ``lines`` holds data lines as ``file_name, line_no, line, header_line``
+    ``lines`` holds data lines as ``file_name, line_no, line, header``
     (see :func:`attach_headers` and :func:`lines_of_files`). The result keeps
     the line text, the ten fields typed (NULL where invalid), ``type``
     upper-cased, ``balance_anomaly_flag``, ``ingested_at`` (one stamp per query
     or micro-batch, ``localtimestamp()`` unless given) and ``reason``.
     """
     stamp = F.localtimestamp() if ingested_at is None else ingested_at
-    header = F.regexp_replace(_strip_cr(F.col("header_line")), f"^{_BOM}", "")
-    joined = lines.withColumns(
-        {
-            "_header": F.when(F.col("header_line").isNotNull(), csv_fields(header)),
-            "_fields": csv_fields(_strip_cr(F.col("line"))),
-        }
+    split = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.col("header").alias("_header"),
+        csv_fields(_strip_cr(F.col("line"))).alias("_fields"),
     )
+    joined = _barrier(split)
 
-    def field(name: str) -> Column:
-        idx = F.array_position(F.col("_header"), F.lit(name))
-        return F.when(idx > 0, F.element_at(F.col("_fields"), idx.cast("int")))
-
+    # Stage 1: each field's text, bound by header name (NULL when the header lacks it).
+    texts = joined.select(
+        "file_name",
+        "line_no",
+        "line",
+        (F.size("_fields") == F.size("_header")).alias("_count_ok"),
+        F.size("_header").alias("_n_header"),
+        F.size("_fields").alias("_n_fields"),
+        *[
+            F.try_element_at(
+                "_fields", F.array_position("_header", F.lit(name)).cast("int")
+            ).alias(f"_t_{name}")
+            for name in TRANSACTION_FIELDS
+        ],
+        *[
+            (F.array_position("_header", F.lit(name)) == 0).alias(f"_m_{name}")
+            for name in TRANSACTION_FIELDS
+        ],
+    )
+    # Stage 2: typed values; NULL where the text is not a valid value.
     typed = {}
-    checks = []
     for name in TRANSACTION_FIELDS:
-        raw = field(name)
+        t = F.col(f"_t_{name}")
         if name in TEXT_FIELDS:
-            ok = raw.isNotNull() & (F.length(raw) > 0)
-            typed[name] = raw
-        elif name in WHOLE_FIELDS:
-            num = F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
-            ok = num.isNotNull() & ~F.isnan(num) & (num == F.floor(num)) & (F.abs(num) < F.lit(9.2e18))
-            typed[name] = F.when(ok, num.cast("bigint"))
+            typed[name] = F.when(F.length(t) > 0, t)
         else:
-            num = F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
-            ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-            typed[name] = F.when(ok, num)
-        missing = F.array_position(F.col("_header"), F.lit(name)) == 0
-        checks.append(
-            F.when(missing, F.lit(f"header lacks {name}")).when(~ok, F.lit(f"invalid {name}"))
-        )
-    count_ok = F.size(F.col("_fields")) == F.size(F.col("_header"))
+            num = F.when(t.rlike(_NUMBER), t.try_cast("double"))
+            finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
+            if name in WHOLE_FIELDS:
+                whole = finite & (num == F.floor(num)) & (F.abs(num) < F.lit(9.2e18))
+                typed[name] = F.when(whole, num.cast("bigint"))
+            else:
+                typed[name] = F.when(finite, num)
+    values = texts.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_count_ok",
+        "_n_header",
+        "_n_fields",
+        *[f"_m_{n}" for n in TRANSACTION_FIELDS],
+        *[typed[n].alias(n) for n in TRANSACTION_FIELDS],
+    )
+    values = _barrier(values)
+    # Stage 3: the first failure, if any.
     reason = F.coalesce(
-        F.when(F.col("_header").isNull(), F.lit("file has no header")),
+        F.when(F.col("_n_header").isNull(), F.lit("file has no header")),
         F.when(
-            ~count_ok,
-            F.format_string(
-                "expected %d fields, found %d", F.size(F.col("_header")), F.size(F.col("_fields"))
-            ),
+            ~F.col("_count_ok"),
+            F.format_string("expected %d fields, found %d", F.col("_n_header"), F.col("_n_fields")),
         ),
-        *checks,
+        *[
+            F.when(F.col(f"_m_{n}"), F.lit(f"header lacks {n}")).when(
+                F.col(n).isNull(), F.lit(f"invalid {n}")
+            )
+            for n in TRANSACTION_FIELDS
+        ],
     )
-    checked = joined.select(
+    checked = values.select(
         "file_name",
         "line_no",
         "line",
-        *[typed[n].alias(n) for n in TRANSACTION_FIELDS],
+        *[F.when(F.col("_count_ok"), F.col(n)).alias(n) for n in TRANSACTION_FIELDS],
         reason.alias("reason"),
     )
     return checked.withColumns(
