@@ -48,14 +48,14 @@ def categories(df: DataFrame) -> list[str]:
 
 
 def one_hot_vector(cats: list[str], c: Column | str = "type") -> Column:
-    """An array with 1.0 where the (already upper-cased) type equals each category, else 0.0."""
+    """An array with 1.0 where the (already upper-cased) type equals each category, else 0.0.
+
+    Built from one comparison per category, so it stays in generated code.
+    """
     t = F.col(c) if isinstance(c, str) else c
     if not cats:
         return F.array().cast("array<double>")
-    return F.transform(
-        F.array(*[F.lit(v) for v in cats]),
-        lambda v: F.when(t == v, F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
+    return F.array(*[F.when(t == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in cats])
 
 
 def one_hot_type(df: DataFrame, cats: list[str] | None = None) -> DataFrame:
@@ -126,17 +126,30 @@ def fit_feature_space(rows: DataFrame) -> FeatureSpace:
     return FeatureSpace(cats, feature_names(cats), means, stds, n)
 
 
+def _z(x: Column, mean: float, std: float) -> Column:
+    if std == 0:
+        return F.lit(0.0)
+    return (x - F.lit(mean)) / F.lit(std)
+
+
 def standardized_vector(space: FeatureSpace) -> Column:
-    """Each feature as (x - mean) / stddev, or 0 where the deviation is 0."""
-    raw = raw_feature_vector(space.categories)
-    means = F.array(*[F.lit(m) for m in space.means])
-    stds = F.array(*[F.lit(s) for s in space.stddevs])
-    return F.transform(
-        raw,
-        lambda x, i: F.when(
-            F.element_at(stds, i + 1) == 0, F.lit(0.0)
-        ).otherwise((x - F.element_at(means, i + 1)) / F.element_at(stds, i + 1)),
-    )
+    """Each feature as (x - mean) / stddev, or 0 where the deviation is 0.
+
+    One plain expression per feature; an indicator takes one of two constant
+    values, so no per-row lambda runs.
+    """
+    parts = [
+        _z(F.col(c).cast("double"), space.means[i], space.stddevs[i])
+        for i, c in enumerate(BASE_FEATURES)
+    ]
+    base = len(BASE_FEATURES)
+    for j, cat in enumerate(space.categories):
+        mean, std = space.means[base + j], space.stddevs[base + j]
+        hit = F.col("type") == F.lit(cat)
+        parts.append(
+            F.when(hit, _z(F.lit(1.0), mean, std)).otherwise(_z(F.lit(0.0), mean, std))
+        )
+    return F.array(*parts)
 
 
 def standardize(rows: DataFrame, space: FeatureSpace, out_col: str = "features") -> DataFrame:

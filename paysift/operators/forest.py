@@ -7,8 +7,10 @@ Fitting:
 2. A pool of ``n_trees * sample_size`` rows (or all rows, if fewer) is taken:
    rows whose draw falls under a threshold sized from the row count, then the
    lowest draws among those. Only the pool is ever moved.
-3. Each pool row is offered to every tree with a second hash; each tree keeps
-   its ``sample_size`` lowest, a bounded top-k per tree.
+3. With at least ``n_trees * sample_size`` rows the pool is dealt, in draw
+   order, into disjoint per-tree subsamples. With fewer, each pool row is
+   offered to every tree with a second hash and each tree keeps its
+   ``sample_size`` lowest, a bounded top-k per tree.
 4. Trees grow on executors, one group per tree (``applyInPandas``): a node
    picks a random non-constant feature and a uniform cut between its minimum
    and maximum there; values at or below the cut go left. Growth stops at
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.schema import FOREST_CONTAMINATION, FOREST_SAMPLE_SIZE, FOREST_SEED, FOREST_TREES
+from paysift.session import materialize
 
 EULER_GAMMA = 0.5772156649015329
 _UNIT = float(1 << 53)
@@ -127,15 +130,40 @@ def fit_isolation_forest(
     psi = min(sample_size, n)
     max_depth = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
     keys = [F.col(c) for c in key_cols]
-    pool = _sample_pool(rows.select(*key_cols, features_col), n, min(n, n_trees * psi), seed, keys)
-    offered = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    offered = offered.withColumn("_v", uniform_draw(seed + 1, F.col("tree_id"), *keys, F.col("_u")))
-    pick = Window.partitionBy("tree_id").orderBy("_v")
-    sample = (
-        offered.withColumn("_r", F.row_number().over(pick))
-        .filter(F.col("_r") <= psi)
-        .select("tree_id", "_v", F.col(features_col).alias("x"))
+    pool_size = min(n, n_trees * psi)
+    pool = _sample_pool(rows.select(*key_cols, features_col), n, pool_size, seed, keys)
+    # The pool is bounded by n_trees * sample_size rows, so numbering it in one
+    # task, writing it once and broadcasting it are all safe at any table size.
+    pool = materialize(
+        pool.withColumn("_pid", F.row_number().over(Window.orderBy("_u", *key_cols)))
     )
+    if pool_size == n_trees * psi:
+        # Enough rows: deal the pool, in draw order, into disjoint subsamples.
+        # Each tree's rows are a uniform sample without replacement.
+        sample = pool.select(
+            ((F.col("_pid") - 1) % n_trees).cast("int").alias("tree_id"),
+            F.col("_u").alias("_v"),
+            F.col(features_col).alias("x"),
+        )
+    else:
+        # Fewer rows than n_trees * sample_size: every tree draws from all rows.
+        # Offer each row to every tree by id only; each tree keeps its
+        # sample_size lowest second draws (a per-tree top-k), then fetches features.
+        offered = pool.select("_pid", "_u", *key_cols).withColumn(
+            "tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
+        )
+        offered = offered.withColumn(
+            "_v", uniform_draw(seed + 1, F.col("tree_id"), *keys, F.col("_u"))
+        )
+        pick = Window.partitionBy("tree_id").orderBy("_v", "_pid")
+        chosen = (
+            offered.withColumn("_r", F.row_number().over(pick))
+            .filter(F.col("_r") <= psi)
+            .select("tree_id", "_pid", "_v")
+        )
+        sample = chosen.join(
+            F.broadcast(pool.select("_pid", F.col(features_col).alias("x"))), "_pid"
+        ).select("tree_id", "_v", "x")
 
     depth_limit = max_depth
     base_seed = int(seed)
@@ -173,7 +201,7 @@ def fit_isolation_forest(
         )
 
     nodes = sample.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
-    width = int(rows.select(F.size(features_col).alias("d")).first()["d"])
+    width = int(pool.select(F.size(features_col).alias("d")).first()["d"])
     return IsolationForest(nodes, psi, n_trees, max_depth, width)
 
 
@@ -260,8 +288,6 @@ def decision_scores(
     actions; the raw anomaly scores are materialized here so the forest walks
     each row once.
     """
-    from paysift.session import materialize
-
     score = anomaly_score_udf(forest, rows.sparkSession)
     raw = materialize(rows.withColumn("_raw", score(F.col(features_col))))
     n = raw.count() if count is None else count

@@ -61,10 +61,15 @@ class ScoringRun:
 
 
 def featurize(raw: DataFrame) -> tuple[FeatureSpace, DataFrame]:
-    """Prepared, standardized scoring rows (materialized) and their feature space."""
-    rows = materialize(prepare_scoring_rows(raw))
+    """Standardized scoring rows (materialized once) and their feature space.
+
+    The moments come from two aggregates over the source; the standardized
+    rows are then written to the checkpoint folder, because sampling,
+    scoring and the percentile each read them again.
+    """
+    rows = prepare_scoring_rows(raw)
     space = fit_feature_space(rows)
-    return space, standardize(rows, space)
+    return space, materialize(standardize(rows, space))
 
 
 def risk_from_decision(decision: str, lo: float, hi: float):
