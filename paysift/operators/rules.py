@@ -31,17 +31,6 @@ from paysift.schema import (
 )
 from paysift.session import materialize
 
-ZERO_BALANCE_COLUMNS = (
-    "step",
-    "type",
-    "amount",
-    "nameOrig",
-    "oldbalanceOrg",
-    "newbalanceOrig",
-    "ingested_at",
-)
-
-
 # ---------------------------------------------------------------- rule 1
 
 
@@ -160,10 +149,17 @@ def rolling_transfer_velocity(
         "amount",
         F.unix_micros(F.col("event_ts").cast("timestamp")).alias("_t"),
     )
-    considered = considered.withColumn("_slot", F.floor(F.col("_t") / F.lit(span_us)).cast("bigint"))
-    placed = considered.withColumn("_own", F.lit(True)).unionByName(
-        considered.withColumn("_slot", F.col("_slot") + 1).withColumn("_own", F.lit(False))
-    )
+    slot = F.floor(F.col("_t") / F.lit(span_us)).cast("bigint")
+    # One scan: each row yields itself in its own slot and a context copy in the next.
+    placed = considered.withColumn(
+        "_place",
+        F.explode(
+            F.array(
+                F.struct(slot.alias("slot"), F.lit(True).alias("own")),
+                F.struct((slot + 1).alias("slot"), F.lit(False).alias("own")),
+            )
+        ),
+    ).select("*", F.col("_place.slot").alias("_slot"), F.col("_place.own").alias("_own")).drop("_place")
     w = Window.partitionBy("nameOrig", "_slot").orderBy("_t").rangeBetween(-span_us, 0)
     counted = placed.withColumn("tx_count", F.count(F.lit(1)).over(w))
     return counted.filter(F.col("_own") & (F.col("tx_count") >= min_count)).select(
@@ -188,8 +184,8 @@ def type_amount_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def three_sigma_hits(raw: DataFrame, k: float = SIGMA_MULTIPLIER) -> DataFrame:
-    """Every rule 3 hit: amount above its type's mean plus ``k`` sample deviations.
+def _sigma_outliers(raw: DataFrame, k: float) -> DataFrame:
+    """Rows above their type's mean plus ``k`` deviations, with ``_stat_type`` and ``mu_amount``.
 
     The per-type statistics are materialized once; only types with a positive
     deviation can produce hits, and that side is broadcast when it is small.
@@ -197,22 +193,19 @@ def three_sigma_hits(raw: DataFrame, k: float = SIGMA_MULTIPLIER) -> DataFrame:
     stats = materialize(
         type_amount_stats(raw)
         .filter(F.col("type").isNotNull() & (F.col("sigma_amount") > 0))
-        .select(
-            F.col("type").alias("_stat_type"),
-            "mu_amount",
-            "sigma_amount",
-        )
+        .select(F.col("type").alias("_stat_type"), "mu_amount", "sigma_amount")
     )
-    rows = raw.select(
-        "step",
-        normalize_type("type").alias("_stat_type"),
-        "amount",
-        "nameOrig",
-    ).filter(is_number("amount") & F.col("_stat_type").isNotNull())
-    joined = join_small(rows, stats, "_stat_type")
-    return joined.filter(
+    rows = raw.withColumn("_stat_type", normalize_type("type")).filter(
+        is_number("amount") & F.col("_stat_type").isNotNull()
+    )
+    return join_small(rows, stats, "_stat_type").filter(
         F.col("amount") > F.col("mu_amount") + F.lit(float(k)) * F.col("sigma_amount")
-    ).select(
+    )
+
+
+def three_sigma_hits(raw: DataFrame, k: float = SIGMA_MULTIPLIER) -> DataFrame:
+    """Every rule 3 hit: amount above its type's mean plus ``k`` sample deviations."""
+    return _sigma_outliers(raw, k).select(
         "step",
         F.col("_stat_type").alias("type"),
         "amount",
@@ -284,27 +277,10 @@ def combined_alerts(
         F.lit("zero_balance").alias("rule"), *cols
     )
     velocity = velocity_rows(raw, min_count).select(F.lit("velocity").alias("rule"), *cols)
-    sigma = _three_sigma_rows(raw, k).select(F.lit("three_sigma").alias("rule"), *cols)
+    sigma = _sigma_outliers(raw, k).select(F.lit("three_sigma").alias("rule"), *cols)
     return zero.unionByName(velocity).unionByName(sigma)
 
 
-def _three_sigma_rows(raw: DataFrame, k: float) -> DataFrame:
-    """Rule 3 hits keeping the row identity (txn_id, batch_id)."""
-    stats = materialize(
-        type_amount_stats(raw)
-        .filter(F.col("type").isNotNull() & (F.col("sigma_amount") > 0))
-        .select(F.col("type").alias("_stat_type"), "mu_amount", "sigma_amount")
-    )
-    rows = raw.withColumn("_stat_type", normalize_type("type")).filter(
-        is_number("amount") & F.col("_stat_type").isNotNull()
-    )
-    return (
-        join_small(rows, stats, "_stat_type")
-        .filter(F.col("amount") > F.col("mu_amount") + F.lit(float(k)) * F.col("sigma_amount"))
-        .drop("_stat_type", "mu_amount", "sigma_amount")
-    )
-
-
 # DuckDB statements stating each rule's full hit set over the stored table.
 ZERO_BALANCE_ALL_SQL = """
 SELECT step, upper(type) AS type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, ingested_at

@@ -37,3 +37,32 @@ def read_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV files as (file_name, line_no, line) rows."""
     return read_table(spark, data_dir, "source_lines")
+
+
+def read_any(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A catalog table by name, or a Parquet folder by path (anything containing '/')."""
+    if "/" in name_or_path:
+        return spark.read.parquet(name_or_path)
+    return spark.table(name_or_path)
+
+
+def append_rows(df: DataFrame, name_or_path: str) -> None:
+    """Append rows to a catalog table or Parquet folder, creating it if absent; no deduplication."""
+    writer = df.write.mode("append")
+    if "/" in name_or_path:
+        writer.parquet(name_or_path)
+    else:
+        writer.saveAsTable(name_or_path)
+
+
+def replace_rows(df: DataFrame, name_or_path: str) -> None:
+    """Replace a catalog table's or Parquet folder's rows and schema with ``df``.
+
+    Materialize ``df`` first when it reads the same table, since Spark clears
+    the target before writing.
+    """
+    writer = df.write.mode("overwrite")
+    if "/" in name_or_path:
+        writer.parquet(name_or_path)
+    else:
+        writer.option("overwriteSchema", "true").saveAsTable(name_or_path)
