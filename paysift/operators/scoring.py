@@ -29,7 +29,7 @@ from paysift.schema import (
     FOREST_TREES,
     SCORING_MIN_ROWS,
 )
-from paysift.session import materialize
+from paysift.session import materialize, spread
 
 SCORED_OUTPUT = (
     "txn_id",
@@ -69,7 +69,7 @@ def featurize(raw: DataFrame) -> tuple[FeatureSpace, DataFrame]:
     """
     rows = prepare_scoring_rows(raw)
     space = fit_feature_space(rows)
-    return space, materialize(standardize(rows, space))
+    return space, materialize(spread(standardize(rows, space)))
 
 
 def risk_from_decision(decision: str, lo: float, hi: float):

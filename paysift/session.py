@@ -46,3 +46,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions than that.
+
+    For CPU-heavy row work (decoding, parsing, model scoring) on inputs stored
+    as a few large files. Call it on a scan with narrow steps only: counting
+    the partitions of a plan with a join or aggregate would run it. Inputs that already have enough partitions are
+    returned unchanged, so large tables pay no extra shuffle; so are streams,
+    whose micro-batches are sized by the source.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.schema import MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS, WHOLE_FIELDS
+from paysift.session import spread
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # A plain decimal number written as text, e.g. "123.45": no sign words, exponent or separators.
@@ -27,39 +28,9 @@ def _is_numeric_kind(kind: Column) -> Column:
     return kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def _field(obj: Column, name: str) -> Column:
-    return F.try_variant_get(obj, f"$.{name}", "variant")
-
-
-def _text(obj: Column, name: str) -> Column:
-    v = _field(obj, name)
-    return F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
-
-def _money(obj: Column, name: str, text_allowed: bool) -> Column:
-    v = _field(obj, name)
-    kind = _kind(v)
-    value = F.when(_is_numeric_kind(kind), F.try_variant_get(v, "$", "double"))
-    if text_allowed:
-        s = F.try_variant_get(v, "$", "string")
-        value = value.when(
-            (kind == "STRING") & s.rlike(_PLAIN_DECIMAL), s.try_cast("double")
-        )
-    return value
-
-
-def _whole(obj: Column, name: str) -> Column:
-    v = _field(obj, name)
-    kind = _kind(v)
-    dec = F.try_variant_get(v, "$", "decimal(38,18)")
-    return F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint")).when(
-        _is_numeric_kind(kind) & (dec == F.floor(dec)), dec.try_cast("bigint")
-    )
-
-
 def parsed_payload(feed: DataFrame) -> DataFrame:
     """Successful fetches with their body parsed; ``body`` is NULL when malformed."""
-    return feed.filter(F.col("http_status") == 200).withColumn(
+    return spread(feed.filter(F.col("http_status") == 200)).withColumn(
         "body", F.try_parse_json(F.col("payload"))
     )
 
@@ -78,19 +49,36 @@ def decode_feed_batches(feed: DataFrame) -> DataFrame:
         "batch_id",
         F.posexplode(F.try_variant_get(F.col("body"), "$", "array<variant>")).alias("_pos", "_obj"),
     ).filter(_kind(F.col("_obj")).startswith("OBJECT"))
-    obj = F.col("_obj")
-    fields = []
+    # Pull every field out once, with its JSON kind, then type them; the
+    # generator keeps the optimizer from repeating the extraction per use.
+    shape = ", ".join(f"`{n}`: variant" for n in TRANSACTION_FIELDS)
+    fields = elements.select(
+        "batch_id", "_pos", F.try_variant_get(F.col("_obj"), "$", f"struct<{shape}>").alias("_f")
+    )
+    kinds = fields.select(
+        "batch_id",
+        "_pos",
+        *[F.col(f"_f.{n}").alias(f"_v_{n}") for n in TRANSACTION_FIELDS],
+        *[_kind(F.col(f"_f.{n}")).alias(f"_k_{n}") for n in TRANSACTION_FIELDS],
+    )
+    kinds = kinds.select(F.inline(F.array(F.struct(*[F.col(c) for c in kinds.columns]))))
+    typed = []
     for name in TRANSACTION_FIELDS:
+        v, kind = F.col(f"_v_{name}"), F.col(f"_k_{name}")
         if name in TEXT_FIELDS:
-            c = _text(obj, name)
+            c = F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
         elif name in WHOLE_FIELDS:
-            c = _whole(obj, name)
+            dec = F.try_variant_get(v, "$", "decimal(38,18)")
+            c = F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint")).when(
+                _is_numeric_kind(kind) & (dec == F.floor(dec)), dec.try_cast("bigint")
+            )
         else:
-            c = _money(obj, name, text_allowed=(name == "amount"))
-        fields.append(c.alias(name))
-    return elements.select(
-        "batch_id", (F.col("_pos") + 1).cast("bigint").alias("position"), *fields
-    )
+            c = F.when(_is_numeric_kind(kind), F.try_variant_get(v, "$", "double"))
+            if name == "amount":
+                s = F.try_variant_get(v, "$", "string")
+                c = c.when((kind == "STRING") & s.rlike(_PLAIN_DECIMAL), s.try_cast("double"))
+        typed.append(c.alias(name))
+    return kinds.select("batch_id", (F.col("_pos") + 1).cast("bigint").alias("position"), *typed)
 
 
 def bad_feed_payloads(feed: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions import balance_anomaly_flag, normalize_type
 from paysift.schema import MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS, WHOLE_FIELDS
+from paysift.session import spread
 
 # One CSV field: a double-quoted run (quotes doubled inside) or a run without commas.
 _FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -57,13 +58,14 @@ def lines_of_files(files: DataFrame, content_col: str = "value") -> DataFrame:
     # A final line feed ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col(content_col), r"\n\z", "")
     parts = files.select("file_name", F.split(body, "\n", -1).alias("_lines"))
-    return parts.select(
+    lines = parts.select(
         "file_name",
         header_fields(F.element_at("_lines", 1)).alias("header"),
         F.posexplode("_lines").alias("_i", "line"),
     ).filter(F.col("_i") > 0).select(
         "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line", "header"
     )
+    return spread(lines)
 
 
 def attach_headers(lines: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name", header_fields(F.col("line")).alias("header")
     )
-    data = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line")
+    data = spread(lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line"))
     return data.join(headers, "file_name", "left")
 
 
