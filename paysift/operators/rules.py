@@ -66,8 +66,11 @@ def rule_zero_balance(
 ) -> DataFrame:
     """Rule 1: the largest zero-balance transfers; ``limit=None`` returns all hits."""
     hits = zero_balance_hits(raw, min_amount)
-    if limit is None:
-        return hits
+    return hits if limit is None else top_zero_balance(hits, limit)
+
+
+def top_zero_balance(hits: DataFrame, limit: int = RULE_TOP_K) -> DataFrame:
+    """The largest rule 1 hits; ties by step, sender and ingestion time."""
     return hits.orderBy(
         F.desc("amount"), F.asc("step"), F.asc("nameOrig"), F.asc("ingested_at")
     ).limit(limit)
@@ -113,8 +116,11 @@ def rule_velocity(
 ) -> DataFrame:
     """Rule 2: the busiest account-hours, most transactions then largest volume first."""
     groups = velocity_groups(raw, min_count)
-    if limit is None:
-        return groups
+    return groups if limit is None else top_velocity(groups, limit)
+
+
+def top_velocity(groups: DataFrame, limit: int = RULE_TOP_K) -> DataFrame:
+    """The busiest rule 2 groups: most transactions, then largest volume (NULL first)."""
     return groups.orderBy(
         F.desc("tx_count"),
         F.desc_nulls_first("total_volume"),
@@ -219,8 +225,11 @@ def rule_three_sigma(
 ) -> DataFrame:
     """Rule 3: the largest per-type outliers; ``limit=None`` returns all hits."""
     hits = three_sigma_hits(raw, k)
-    if limit is None:
-        return hits
+    return hits if limit is None else top_three_sigma(hits, limit)
+
+
+def top_three_sigma(hits: DataFrame, limit: int = RULE_TOP_K) -> DataFrame:
+    """The largest rule 3 hits; ties by step, sender and type."""
     return hits.orderBy(
         F.desc("amount"), F.asc("step"), F.asc("nameOrig"), F.asc("type")
     ).limit(limit)

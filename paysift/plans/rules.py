@@ -132,9 +132,9 @@ def run_rules(spark: SparkSession, raw: DataFrame) -> RulesRun:
     return RulesRun(
         total_rows=total,
         enough=enough,
-        zero_balance=rules.rule_zero_balance(raw),
-        velocity=rules.rule_velocity(raw),
-        three_sigma=rules.rule_three_sigma(raw),
+        zero_balance=rules.top_zero_balance(zero_all),
+        velocity=rules.top_velocity(velocity_all),
+        three_sigma=rules.top_three_sigma(sigma_all),
         summary=summary,
     )
 
