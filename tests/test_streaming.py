@@ -112,3 +112,41 @@ def test_feed_ingest_stream_splits_valid_invalid_and_bad(spark, workdir):
     assert [(r.batch_id, r.position) for r in q] == [(1, 2)] and "isFraud" in q[0].reason
     assert [(r.batch_id, r.reason) for r in spark.read.parquet(f"{workdir}/bad").collect()] == [(2, "malformed")]
     assert decode_feed_batches(feed).count() == 2
+
+
+def test_failed_micro_batch_is_replayed_without_loss_or_repeat(spark, workdir):
+    land = f"{workdir}/landing"
+    good = [_txn(i, 5, f"C{i}", 200000.0, 0, 1, i) for i in range(6)]
+    df = _txn_rows(spark, good)
+    df.filter("txn_id < 3").coalesce(1).write.parquet(f"{workdir}/a")
+    df.filter("txn_id >= 3").coalesce(1).write.parquet(f"{workdir}/b")
+    os.makedirs(land)
+    import glob
+    import shutil
+
+    first = glob.glob(f"{workdir}/a/*.parquet")[0]
+    second = glob.glob(f"{workdir}/b/*.parquet")[0]
+    shutil.copy(first, f"{land}/1.parquet")
+    # A deliberately corrupt landed file, made up for this test: it fails its micro-batch.
+    with open(f"{land}/2.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")
+    shutil.copy(second, f"{land}/3.parquet")
+    for i, name in enumerate(["1.parquet", "2.parquet", "3.parquet"]):
+        os.utime(f"{land}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def run():
+        stream = parquet_stream(spark, land, df.schema, max_files=1)
+        jobs.drain(jobs.start_zero_balance_alerts(stream, f"{workdir}/out", f"{workdir}/ck", DRAIN))
+
+    import pytest
+
+    with pytest.raises(Exception):
+        run()
+    assert spark.read.parquet(f"{workdir}/out").count() == 3
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    try:
+        run()
+    finally:
+        spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
+    got = sorted(r.nameOrig for r in spark.read.parquet(f"{workdir}/out").collect())
+    assert got == [f"C{i}" for i in range(6)]
