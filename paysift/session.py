@@ -39,13 +39,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
 
-    Used where a result feeds several later actions (statistics, scored rows),
-    so that lost executors recompute from the checkpoint, not from the source.
+    Used where a result feeds several later actions (statistics, sample pools,
+    scored rows): the plan runs once, lineage is cut so lost executors re-read
+    the written files instead of recomputing from the source, and later reads
+    still get column pruning and filter pushdown. (``Dataset.checkpoint``
+    would compute the plan twice unless it were cached first.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
