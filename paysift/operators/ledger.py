@@ -7,20 +7,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.prefix import running_totals
 from paysift.schema import FEED_COLUMNS
 
-_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def ntz_micros(c: str) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, as a long."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_NTZ_EPOCH}, `{c}`)")
-
-
 def dedup_redelivered(raw: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
     """One row per ``txn_id``: the delivery with the earliest ``ingested_at``, then ``batch_id``.
 
@@ -38,8 +30,7 @@ def dedup_redelivered(raw: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
 def ingest_progress(raw: DataFrame) -> DataFrame:
     """Rows per distinct ``ingested_at`` and the running total up to each stamp."""
     per_stamp = raw.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("batch_rows"))
-    keyed = per_stamp.withColumn("_t", ntz_micros("ingested_at"))
-    cum = running_totals(keyed, "_t", ["batch_rows"])
+    cum = running_totals(per_stamp, "ingested_at", ["batch_rows"])
     return cum.select(
         "ingested_at", "batch_rows", F.col("cum_batch_rows").cast("bigint").alias("rows_so_far")
     )
@@ -49,22 +40,31 @@ def feed_page(raw: DataFrame, offset: int, limit: int, columns=FEED_COLUMNS) ->
     """Rows at positions ``offset + 1`` to ``offset + limit`` in (ingested_at, batch_id, txn_id) order.
 
     Positions are 1-based over the whole table, repeated rows taking separate
-    positions. Rather than sorting the table, rows are counted per stamp, a
-    distributed running total places each stamp's block of positions, and
-    only the stamps overlapping the page are read and numbered.
+    positions. Nothing sorts the table: rows are counted per key (copies of a
+    row share a key and are identical), a distributed running total places
+    each key's block of positions, only the keys overlapping the page are
+    fetched, one copy each, and each copy is expanded to its positions. A key
+    with a huge number of copies is counted map-side and never sorted.
     """
-    per_stamp = raw.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_totals(per_stamp.withColumn("_t", ntz_micros("ingested_at")), "_t", ["_n"])
+    keys = ["ingested_at", "batch_id", "txn_id"]
+    counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_totals(counts, keys, ["_n"])
     first, last = offset + 1, offset + limit
     touching = cum.filter(
         (F.col("cum__n") - F.col("_n") < F.lit(last)) & (F.col("cum__n") >= F.lit(first))
-    ).select("ingested_at", (F.col("cum__n") - F.col("_n")).alias("_before"))
-    rows = raw.join(F.broadcast(touching), "ingested_at")
-    w = Window.partitionBy("ingested_at").orderBy("batch_id", "txn_id")
-    numbered = rows.withColumn(
-        "position", (F.col("_before") + F.row_number().over(w)).cast("bigint")
+    ).select(*keys, (F.col("cum__n") - F.col("_n")).alias("_before"), "_n")
+    # At most ``limit`` keys overlap the page, so this side is bounded.
+    picked = raw.join(F.broadcast(touching.select(*keys)), keys, "left_semi").dropDuplicates(keys)
+    placed = picked.join(F.broadcast(touching), keys).withColumn(
+        "position",
+        F.explode(
+            F.sequence(
+                F.greatest(F.col("_before") + 1, F.lit(first)).cast("bigint"),
+                F.least(F.col("_before") + F.col("_n"), F.lit(last)).cast("bigint"),
+            )
+        ),
     )
-    return numbered.filter(F.col("position").between(first, last)).select("position", *columns)
+    return placed.select("position", *columns)
 
 
 DEDUP_REDELIVERED_SQL = """

@@ -1,17 +1,16 @@
 """Distributed running totals over an ordered key.
 
 A window with no partition key moves every row into one task. Here the rows
-are cut into contiguous key ranges at approximate quantiles; each range is
-summed on its own, the few range totals are turned into offsets, and a window
-per range adds its offset. Every task holds about ``rows_per_range`` rows, so
-the work spreads however many rows there are.
+are range-partitioned on the ordering key (Spark samples the key to place the
+boundaries), each range is summed on its own, the range totals become
+offsets, and a window per range adds its offset. Every task holds about
+``rows_per_range`` rows, so the work spreads however many rows there are.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,30 +22,30 @@ ROWS_PER_RANGE = 2_000_000
 
 def running_totals(
     df: DataFrame,
-    order_col: str,
+    order_cols: str | list[str],
     value_cols: list[str],
     rows_per_range: int = ROWS_PER_RANGE,
     prefix: str = "cum_",
     materialized: bool = False,
 ) -> DataFrame:
-    """Add ``cum_<c>``: the sum of ``c`` over rows whose ``order_col`` is at or below this row's.
+    """Add ``cum_<c>``: the sum of ``c`` over rows ordered at or before this one.
 
-    ``order_col`` must be numeric and distinct across rows (aggregate first).
-    Pass ``materialized=True`` when ``df`` is already checkpointed or cached.
+    ``order_cols`` (one column or several, compared left to right) must be
+    distinct across rows; aggregate first. Pass ``materialized=True`` when
+    ``df`` is already written out or cached.
     """
+    keys = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     base = df if materialized else materialize(df)
     n = base.count()
     ranges = max(1, math.ceil(n / rows_per_range))
-    key = F.col(order_col).cast("double")
     if ranges == 1:
-        ranged = base.withColumn("_range", F.lit(0.0))
+        ranged = base.withColumn("_range", F.lit(0))
     else:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = base.agg(F.percentile_approx(key, probs, 10000).alias("q")).first()["q"]
-        splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
-        ranged = Bucketizer(
-            splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep"
-        ).transform(base.withColumn("_key", key)).drop("_key")
+        # Range partitions are numbered in key order; fix the numbering by
+        # writing it out, so every later read sees the same ranges.
+        ranged = materialize(
+            base.repartitionByRange(ranges, *keys).withColumn("_range", F.spark_partition_id())
+        )
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -54,7 +53,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in value_cols],
     )
     joined = join_small(ranged, offsets, "_range", small_rows=ranges)
-    upto = Window.partitionBy("_range").orderBy(order_col).rowsBetween(
+    upto = Window.partitionBy("_range").orderBy(*keys).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     out = joined.withColumns(

@@ -130,7 +130,10 @@ def top_velocity(groups: DataFrame, limit: int = RULE_TOP_K) -> DataFrame:
 
 
 def rolling_transfer_velocity(
-    raw: DataFrame, span_seconds: int = 3600, min_count: int = VELOCITY_MIN_COUNT
+    raw: DataFrame,
+    span_seconds: int = 3600,
+    min_count: int = VELOCITY_MIN_COUNT,
+    slices_per_span: int = 1,
 ) -> DataFrame:
     """Transfers by an account with ``min_count`` or more transfers in a trailing window.
 
@@ -139,12 +142,16 @@ def rolling_transfer_velocity(
     included, copies included.
 
     A plain window partitioned by account would put a hot account into one
-    task. Instead every transfer is placed in its own time slot of width
-    ``span_seconds`` and copied, as context only, into the next slot. A slot
-    then holds everything its own rows can see, so the window runs per
-    (account, slot) and a busy account spreads over many tasks.
+    task. Instead time is cut into slots of ``span_seconds / slices_per_span``;
+    every transfer sits in its own slot and is copied, as context only, into
+    the next ``slices_per_span`` slots. A slot then holds everything its own
+    rows can see, so the window runs per (account, slot) and a busy account
+    spreads over many tasks. Raising ``slices_per_span`` makes slots smaller
+    at the cost of more context copies.
     """
     span_us = int(span_seconds) * 1_000_000
+    k = max(1, int(slices_per_span))
+    width = -(-span_us // k)
     considered = raw.filter(
         (normalize_type("type") == F.lit("TRANSFER")) & F.col("event_ts").isNotNull()
     ).select(
@@ -155,14 +162,16 @@ def rolling_transfer_velocity(
         "amount",
         F.unix_micros(F.col("event_ts").cast("timestamp")).alias("_t"),
     )
-    slot = F.floor(F.col("_t") / F.lit(span_us)).cast("bigint")
-    # One scan: each row yields itself in its own slot and a context copy in the next.
+    slot = F.floor(F.col("_t") / F.lit(width)).cast("bigint")
+    # One scan: each row yields itself in its own slot and context copies in the next k.
     placed = considered.withColumn(
         "_place",
         F.explode(
             F.array(
-                F.struct(slot.alias("slot"), F.lit(True).alias("own")),
-                F.struct((slot + 1).alias("slot"), F.lit(False).alias("own")),
+                *[
+                    F.struct((slot + j).alias("slot"), F.lit(j == 0).alias("own"))
+                    for j in range(k + 1)
+                ]
             )
         ),
     ).select("*", F.col("_place.slot").alias("_slot"), F.col("_place.own").alias("_own")).drop("_place")

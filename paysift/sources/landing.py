@@ -114,8 +114,8 @@ def _barrier(df: DataFrame) -> DataFrame:
     """Pass rows through a one-row generator so each stage's values are computed once.
 
     Without it the optimizer pushes later filters below earlier projections
-    and repeats their expressions (the CSV split, number parsing) for every
-    reference.
+    and repeats their expressions (the CSV split, number parsing) at every
+    use.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 

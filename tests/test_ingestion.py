@@ -197,3 +197,15 @@ def test_csv_files_on_disk_bind_by_header(spark, workdir):
     assert got == [("a.csv", 2, "CASH_OUT", 10.5, 3), ("b.csv", 3, "TRANSFER", 200000.0, 4)]
     bad = sorted((os.path.basename(r.file_name), r.line_no) for r in rejected.collect())
     assert bad == [("a.csv", 3), ("b.csv", 2), ("b.csv", 4)]
+
+
+def test_feed_page_with_many_copies_of_one_row(spark):
+    import datetime as dt
+
+    stamp = dt.datetime(2026, 3, 1)
+    # Made-up rows: one transaction delivered 50 times in one batch, around two others.
+    rows = [(1, 1, stamp)] + [(2, 1, stamp)] * 50 + [(3, 2, stamp)]
+    df = spark.createDataFrame(rows, "txn_id bigint, batch_id bigint, ingested_at timestamp_ntz")
+    page = ledger.feed_page(df, 40, 15, columns=("txn_id", "batch_id", "ingested_at")).orderBy("position").collect()
+    assert [r.position for r in page] == list(range(41, 53))
+    assert [r.txn_id for r in page] == [2] * 11 + [3]

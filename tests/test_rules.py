@@ -103,3 +103,11 @@ def test_three_sigma_join_is_broadcast(spark, sf_mid):
     df = rule_plans.rule_three_sigma_all(spark, sf_mid)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("k", [2, 7])
+def test_rolling_window_with_finer_slots_is_unchanged(spark, sf_mid, k):
+    raw = spark.read.parquet(f"{sf_mid}/txn_feed.parquet")
+    base = sorted(tuple(r) for r in rules.rolling_transfer_velocity(raw).collect())
+    finer = sorted(tuple(r) for r in rules.rolling_transfer_velocity(raw, slices_per_span=k).collect())
+    assert finer == base and len(base) > 0
