@@ -289,7 +289,7 @@ def decision_scores(
     each row once.
     """
     score = anomaly_score_udf(forest, rows.sparkSession)
-    raw = materialize(rows.withColumn("_raw", score(F.col(features_col))))
+    raw = materialize(rows.withColumn("_raw", score(F.col(features_col))).drop(features_col))
     n = raw.count() if count is None else count
     offset = quantile_interpolated(raw, "_raw", contamination, n)
     return raw.withColumn("decision", F.col("_raw") - F.lit(offset)).drop("_raw"), offset

@@ -61,15 +61,18 @@ class ScoringRun:
 
 
 def featurize(raw: DataFrame) -> tuple[FeatureSpace, DataFrame]:
-    """Standardized scoring rows (materialized once) and their feature space.
+    """Scoring rows with their standardized ``features``, and the feature space.
 
-    The moments come from two aggregates over the source; the standardized
-    rows are then written to the checkpoint folder, because sampling,
-    scoring and the percentile each read them again.
+    The moments come from two aggregates over the source. The scoring rows
+    are then written once to the checkpoint folder, because sampling and
+    scoring each read them again; only the plain columns are written, and the
+    feature array is rebuilt from them by each reader (cheap generated code,
+    where a written array column would be slow to encode).
     """
     rows = prepare_scoring_rows(raw)
     space = fit_feature_space(rows)
-    return space, materialize(spread(standardize(rows, space)))
+    base = materialize(spread(rows))
+    return space, standardize(base, space)
 
 
 def risk_from_decision(decision: str, lo: float, hi: float):
