@@ -186,3 +186,14 @@ SELECT type, CAST(row_number() OVER (ORDER BY type) AS BIGINT) AS position,
        row_number() OVER (ORDER BY type) = 1 AS dropped, CAST(tx_count AS BIGINT) AS tx_count
 FROM (SELECT upper(type) AS type, count(*) AS tx_count FROM txn_feed WHERE type IS NOT NULL GROUP BY 1)
 """
+
+ONE_HOT_TYPE_SQL = """
+WITH cats AS (
+  SELECT coalesce(list(t ORDER BY t), []) AS l
+  FROM (SELECT DISTINCT upper(type) AS t FROM txn_feed WHERE type IS NOT NULL)
+)
+SELECT txn_id, batch_id, upper(type) AS type,
+       CAST(list_transform(l[2:], lambda c: CASE WHEN upper(type) = c THEN 1.0 ELSE 0.0 END) AS DOUBLE[])
+         AS type_vector
+FROM txn_feed, cats
+"""

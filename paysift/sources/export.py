@@ -54,3 +54,8 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the folder read back with ``df``'s schema."""
     write_csv(df, path)
     return read_csv(df.sparkSession, path, df.schema)
+
+
+# A lossless export reads back as exactly the exported table.
+EXPORT_DASHBOARD_SQL = "SELECT * FROM txn_feed"
+EXPORT_SCORES_SQL = "SELECT * FROM risk_scores"

@@ -94,3 +94,55 @@ def bad_feed_payloads(feed: DataFrame) -> DataFrame:
 
 
 assert set(MONEY_FIELDS) | set(TEXT_FIELDS) | set(WHOLE_FIELDS) == set(TRANSACTION_FIELDS)
+
+
+def _sql_number(field: str, text_allowed: bool) -> str:
+    j = f"json_type(o, '$.{field}')"
+    value = f"CAST(json_extract(o, '$.{field}') AS DOUBLE)"
+    text = f"json_extract_string(o, '$.{field}')"
+    out = f"CASE WHEN {j} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {value}"
+    if text_allowed:
+        out += (
+            f" WHEN {j} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"
+            f" THEN CAST({text} AS DOUBLE)"
+        )
+    return out + " END"
+
+
+def _sql_whole(field: str) -> str:
+    j = f"json_type(o, '$.{field}')"
+    value = f"CAST(json_extract(o, '$.{field}') AS DOUBLE)"
+    return (
+        f"CASE WHEN {j} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(o, '$.{field}') AS BIGINT)"
+        f" WHEN {j} = 'DOUBLE' AND {value} = floor({value}) THEN CAST({value} AS BIGINT) END"
+    )
+
+
+def _sql_text(field: str) -> str:
+    return f"CASE WHEN json_type(o, '$.{field}') = 'VARCHAR' THEN json_extract_string(o, '$.{field}') END"
+
+
+def _sql_field(name: str) -> str:
+    if name in TEXT_FIELDS:
+        return _sql_text(name)
+    if name in WHOLE_FIELDS:
+        return _sql_whole(name)
+    return _sql_number(name, text_allowed=(name == "amount"))
+
+
+# DuckDB statement stating the decoded records of every successful response.
+DECODE_FEED_BATCHES_SQL = (
+    """
+WITH ok AS (
+  SELECT batch_id, CAST(payload AS JSON) AS j FROM feed_batches
+  WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)
+    AND json_type(payload) = 'ARRAY'
+), el AS (
+  SELECT batch_id, CAST(e.key AS BIGINT) + 1 AS position, e.value AS o
+  FROM ok, json_each(ok.j) AS e
+  WHERE json_type(e.value) = 'OBJECT'
+)
+SELECT batch_id, position, """
+    + ",\n       ".join(f"{_sql_field(n)} AS {n}" for n in TRANSACTION_FIELDS)
+    + "\nFROM el\n"
+)

@@ -29,6 +29,9 @@ def test_ingestion_queries_match_sql(spark, data, request):
     assert_matches_duckdb(ingestion.ingest_progress(spark, d), d, ledger.INGEST_PROGRESS_SQL)
     assert_matches_duckdb(ingestion.feed_page(spark, d), d, ledger.FEED_PAGE_SQL)
     assert_matches_duckdb(ingestion.bad_feed_payloads(spark, d), d, ingestion.BAD_FEED_PAYLOADS_SQL)
+    from paysift.sources.feed import DECODE_FEED_BATCHES_SQL
+
+    assert_matches_duckdb(ingestion.decode_feed_batches(spark, d), d, DECODE_FEED_BATCHES_SQL)
 
 
 def test_conform_reason_only_for_invalid(spark, odd_dir):

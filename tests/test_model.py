@@ -15,6 +15,7 @@ def test_feature_tables_match_sql(spark, data, request):
     d = request.getfixturevalue(data)
     assert_matches_duckdb(model.type_values(spark, d), d, features.TYPE_VALUES_SQL)
     assert_matches_duckdb(model.feature_moments(spark, d), d, features.FEATURE_MOMENTS_SQL, places=6)
+    assert_matches_duckdb(model.one_hot_type(spark, d), d, features.ONE_HOT_TYPE_SQL)
 
 
 def test_one_hot_boundaries(spark):
