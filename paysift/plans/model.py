@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paysift.functions import normalize_type
 from paysift.operators import features, forest, scoring
 from paysift.sources.tables import read_transactions
 

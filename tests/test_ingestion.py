@@ -1,11 +1,9 @@
 import csv
-import io
 import json
 import math
 import os
 import re
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 

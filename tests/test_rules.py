@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from paysift.operators import rules
 from paysift.plans import rules as rule_plans

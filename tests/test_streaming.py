@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from paysift.operators import rules, thresholds
 from paysift.sources import landing

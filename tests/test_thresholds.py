@@ -1,4 +1,3 @@
-import datetime as dt
 from fractions import Fraction
 
 import pytest
