@@ -16,11 +16,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions import balance_anomaly_flag, normalize_type
 from paysift.operators.enrich import scoring_rows
+from paysift.operators.prefix import running_totals
 
 BASE_FEATURES = ("amount", "oldbalanceOrg", "newbalanceOrig", "balance_anomaly_flag")
 
@@ -34,10 +35,13 @@ def type_counts(df: DataFrame) -> DataFrame:
 def type_values(df: DataFrame) -> DataFrame:
     """The category list: each type, its 1-based code-point rank, whether it is dropped, its rows.
 
-    The window runs over the distinct types only, not over transactions.
+    Ranks come from a distributed running count over the distinct types, so
+    even a very long tail of unknown type codes is not ranked in one task.
     """
-    counts = type_counts(df)
-    ranked = counts.withColumn("position", F.row_number().over(Window.orderBy("type")).cast("bigint"))
+    counts = type_counts(df).withColumn("_one", F.lit(1))
+    ranked = running_totals(counts, "type", ["_one"]).withColumn(
+        "position", F.col("cum__one").cast("bigint")
+    )
     return ranked.select("type", "position", (F.col("position") == 1).alias("dropped"), "tx_count")
 
 
