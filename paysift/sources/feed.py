@@ -35,29 +35,19 @@ def parsed_payload(feed: DataFrame) -> DataFrame:
     )
 
 
-def decode_feed_batches(feed: DataFrame) -> DataFrame:
-    """One typed row per transaction object in each successful response.
+def _typed_fields(elements: DataFrame, keep: list[str]) -> DataFrame:
+    """Type the ten transaction fields of the variant object ``_obj``.
 
-    Fields bind by exact name; extra fields are ignored. A missing field, a
-    JSON null or a value of the wrong kind gives NULL; an amount sent as text
-    holding a plain decimal number is read as that number; ``step`` and
-    ``isFraud`` must be whole numbers. Text is kept exactly, type included.
-    ``position`` is 1-based within the response array.
+    Every field is pulled out once with its JSON kind, then typed; the
+    one-row generator keeps the optimizer from repeating the extraction at
+    each use.
     """
-    bodies = parsed_payload(feed).filter(_kind(F.col("body")).startswith("ARRAY"))
-    elements = bodies.select(
-        "batch_id",
-        F.posexplode(F.try_variant_get(F.col("body"), "$", "array<variant>")).alias("_pos", "_obj"),
-    ).filter(_kind(F.col("_obj")).startswith("OBJECT"))
-    # Pull every field out once, with its JSON kind, then type them; the
-    # generator keeps the optimizer from repeating the extraction per use.
     shape = ", ".join(f"`{n}`: variant" for n in TRANSACTION_FIELDS)
     fields = elements.select(
-        "batch_id", "_pos", F.try_variant_get(F.col("_obj"), "$", f"struct<{shape}>").alias("_f")
+        *keep, F.try_variant_get(F.col("_obj"), "$", f"struct<{shape}>").alias("_f")
     )
     kinds = fields.select(
-        "batch_id",
-        "_pos",
+        *keep,
         *[F.col(f"_f.{n}").alias(f"_v_{n}") for n in TRANSACTION_FIELDS],
         *[_kind(F.col(f"_f.{n}")).alias(f"_k_{n}") for n in TRANSACTION_FIELDS],
     )
@@ -78,7 +68,63 @@ def decode_feed_batches(feed: DataFrame) -> DataFrame:
                 s = F.try_variant_get(v, "$", "string")
                 c = c.when((kind == "STRING") & s.rlike(_PLAIN_DECIMAL), s.try_cast("double"))
         typed.append(c.alias(name))
-    return kinds.select("batch_id", (F.col("_pos") + 1).cast("bigint").alias("position"), *typed)
+    return kinds.select(*keep, *typed)
+
+
+def decode_feed_batches(feed: DataFrame) -> DataFrame:
+    """One typed row per transaction object in each successful response.
+
+    Fields bind by exact name; extra fields are ignored. A missing field, a
+    JSON null or a value of the wrong kind gives NULL; an amount sent as text
+    holding a plain decimal number is read as that number; ``step`` and
+    ``isFraud`` must be whole numbers. Text is kept exactly, type included.
+    ``position`` is 1-based within the response array.
+    """
+    bodies = parsed_payload(feed).filter(_kind(F.col("body")).startswith("ARRAY"))
+    elements = bodies.select(
+        "batch_id",
+        F.posexplode(F.try_variant_get(F.col("body"), "$", "array<variant>")).alias("_pos", "_obj"),
+    ).filter(_kind(F.col("_obj")).startswith("OBJECT"))
+    elements = elements.select("batch_id", (F.col("_pos") + 1).cast("bigint").alias("position"), "_obj")
+    return _typed_fields(elements, ["batch_id", "position"])
+
+
+def decode_responses(feed: DataFrame) -> DataFrame:
+    """Records and undecodable bodies of successful responses in one pass over the payloads.
+
+    ``kind`` is ``'record'`` for each transaction object (typed as in
+    :func:`decode_feed_batches`) and ``'bad'`` for each body that is missing
+    or not a well-formed JSON array (with ``reason`` and ``payload_chars`` as
+    in :func:`bad_feed_payloads`). Each payload is parsed once, which is what
+    a stream feeding several outputs needs.
+    """
+    parsed = parsed_payload(feed)
+    is_array = F.coalesce(_kind(F.col("body")).startswith("ARRAY"), F.lit(False))
+    exploded = parsed.select(
+        "batch_id",
+        "fetched_at",
+        F.length("payload").cast("bigint").alias("payload_chars"),
+        F.col("payload").isNull().alias("_missing"),
+        is_array.alias("_is_array"),
+        F.posexplode_outer(
+            F.when(is_array, F.try_variant_get(F.col("body"), "$", "array<variant>"))
+        ).alias("_pos", "_obj"),
+    )
+    is_record = F.col("_is_array") & F.coalesce(
+        _kind(F.col("_obj")).startswith("OBJECT"), F.lit(False)
+    )
+    kept = exploded.filter(is_record | ~F.col("_is_array")).select(
+        F.when(is_record, F.lit("record")).otherwise(F.lit("bad")).alias("kind"),
+        "batch_id",
+        (F.col("_pos") + 1).cast("bigint").alias("position"),
+        "fetched_at",
+        F.when(~is_record, F.when(F.col("_missing"), F.lit("no_payload")).otherwise(F.lit("malformed"))).alias(
+            "reason"
+        ),
+        F.when(~is_record, F.col("payload_chars")).alias("payload_chars"),
+        "_obj",
+    )
+    return _typed_fields(kept, ["kind", "batch_id", "position", "fetched_at", "reason", "payload_chars"])
 
 
 def bad_feed_payloads(feed: DataFrame) -> DataFrame:

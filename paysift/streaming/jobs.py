@@ -59,15 +59,31 @@ def start_feed_ingest(
     bad_payload_target: str,
     checkpoint_root: str,
     trigger: dict = DEFAULT_TRIGGER,
+    staged_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Decode feed responses, append valid records, quarantine invalid ones, report bad bodies.
 
-    Three queries over the same source, each with its own checkpoint and
-    exactly-once file sink. Records are validated (ten fields present, money
-    not NaN) and enriched with one local ingestion stamp per micro-batch.
-    Nothing is deduplicated: a resent payload is appended again.
+    A first query parses each payload once and appends records and
+    undecodable bodies to a staging table under ``checkpoint_root`` through
+    an exactly-once file sink. Three light queries read the staging table as
+    a stream (only committed files) and split it: valid records (ten fields
+    present, money not NaN) enriched with one local ingestion stamp per
+    micro-batch go to ``raw_target``, invalid records with a reason to
+    ``quarantine_target``, bad bodies to ``bad_payload_target``. Nothing is
+    deduplicated: a resent payload is appended again. With an
+    ``availableNow`` trigger the decode is drained before the split starts.
     """
-    records = feed.decode_feed_batches(stream)
+    spark = stream.sparkSession
+    staging = f"{checkpoint_root}/decoded"
+    decoded = feed.decode_responses(stream)
+    first = _append(decoded, staging, f"{checkpoint_root}/decode", trigger)
+    if trigger.get("availableNow"):
+        drain(first)
+    reader = spark.readStream.schema(decoded.schema)
+    if staged_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", staged_files_per_trigger)
+    staged = reader.parquet(staging)
+    records = staged.filter(F.col("kind") == "record").select(*FEED_RECORD_COLUMNS)
     checked = enrich.conform_transactions(records)
     stamp = F.localtimestamp()
     valid = enrich.enrich_transactions(
@@ -76,8 +92,9 @@ def start_feed_ingest(
     invalid = checked.filter(~F.col("valid")).select(
         *FEED_RECORD_COLUMNS, "reason", stamp.alias("ingested_at")
     )
-    bad = feed.bad_feed_payloads(stream)
+    bad = staged.filter(F.col("kind") == "bad").select("batch_id", "fetched_at", "reason", "payload_chars")
     return [
+        first,
         _append(valid, raw_target, f"{checkpoint_root}/raw", trigger),
         _append(invalid, quarantine_target, f"{checkpoint_root}/quarantine", trigger),
         _append(bad, bad_payload_target, f"{checkpoint_root}/bad_payloads", trigger),

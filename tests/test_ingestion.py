@@ -210,3 +210,20 @@ def test_feed_page_with_many_copies_of_one_row(spark):
     page = ledger.feed_page(df, 40, 15, columns=("txn_id", "batch_id", "ingested_at")).orderBy("position").collect()
     assert [r.position for r in page] == list(range(41, 53))
     assert [r.txn_id for r in page] == [2] * 11 + [3]
+
+
+@pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
+def test_one_pass_decode_matches_separate_outputs(spark, data, request):
+    from paysift.sources import feed as feed_source
+
+    d = request.getfixturevalue(data)
+    batches = spark.read.parquet(f"{d}/feed_batches.parquet")
+    both = feed_source.decode_responses(batches)
+    records = both.filter("kind = 'record'").select("batch_id", "position", *FIELDS)
+    bad = both.filter("kind = 'bad'").select("batch_id", "fetched_at", "reason", "payload_chars")
+    assert sorted(map(tuple, records.collect()), key=repr) == sorted(
+        map(tuple, feed_source.decode_feed_batches(batches).collect()), key=repr
+    )
+    assert sorted(map(tuple, bad.collect()), key=repr) == sorted(
+        map(tuple, feed_source.bad_feed_payloads(batches).collect()), key=repr
+    )
