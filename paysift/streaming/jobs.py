@@ -107,16 +107,31 @@ def start_csv_landing(
     quarantine_target: str,
     checkpoint_root: str,
     trigger: dict = DEFAULT_TRIGGER,
+    staged_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Bind, validate and enrich landed CSV files; append loaded rows and quarantine the rest.
 
     ``lines`` comes from :func:`paysift.streaming.sources.csv_landing_stream`,
-    which bounds the files per micro-batch. The stamp is one per micro-batch.
+    which bounds the files per micro-batch. A first query checks every line
+    once, stamping each micro-batch, and appends the result to a staging table
+    under ``checkpoint_root``; two light queries read its committed files and
+    write the loaded rows and the rejected lines. With an ``availableNow``
+    trigger the check is drained before the split starts.
     """
+    spark = lines.sparkSession
+    staging = f"{checkpoint_root}/checked"
     checked = landing.check_landed_lines(lines, ingested_at=F.localtimestamp())
-    loaded = checked.filter(F.col("reason").isNull()).select(*landing.LOADED_COLUMNS)
-    rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    first = _append(checked, staging, f"{checkpoint_root}/check", trigger)
+    if trigger.get("availableNow"):
+        drain(first)
+    reader = spark.readStream.schema(checked.schema)
+    if staged_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", staged_files_per_trigger)
+    staged = reader.parquet(staging)
+    loaded = staged.filter(F.col("reason").isNull()).select(*landing.LOADED_COLUMNS)
+    rejected = staged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return [
+        first,
         _append(loaded, raw_target, f"{checkpoint_root}/loaded", trigger),
         _append(rejected, quarantine_target, f"{checkpoint_root}/rejected", trigger),
     ]
