@@ -123,3 +123,36 @@ def test_exact_quantile_matches_numpy(spark):
     got = forest.order_statistics(df, "v", 49, len(vals), direct_rows=500)
     srt = np.sort(vals)
     assert got == (srt[49], srt[50])
+
+
+def test_decisions_match_a_plain_python_walk(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/txn_feed.parquet")
+    space, rows = scoring.featurize(raw)
+    model = forest.fit_isolation_forest(rows, n_rows=space.rows, n_trees=20)
+    scored, offset = forest.decision_scores(rows.select("txn_id", "batch_id", "features"), model, count=space.rows)
+    feats = [((r.txn_id, r.batch_id), r.features) for r in rows.select("txn_id", "batch_id", "features").collect()]
+    nodes = {(int(t), int(n)): r for t, n, r in zip(model.nodes.tree_id, model.nodes.node, model.nodes.itertuples())}
+
+    def path(tree, x):
+        node, depth = 1, 0
+        while True:
+            r = nodes[(tree, node)]
+            if r.leaf:
+                return depth + forest.average_path_length(r.size)
+            node = 2 * node + (1 if x[r.feature] > r.threshold else 0)
+            depth += 1
+
+    norm = forest.average_path_length(model.sample_size)
+    want = {}
+    all_scores = []
+    for key, x in feats:
+        mean = sum(path(t, x) for t in range(model.n_trees)) / model.n_trees
+        score = -(2.0 ** (-mean / norm))
+        want[key] = score
+        all_scores.append(score)
+    # The offset is NumPy's interpolated percentile over every row, copies included.
+    assert abs(offset - float(np.percentile(all_scores, 1.0))) < 1e-12
+    got = {(r.txn_id, r.batch_id): r.decision for r in scored.collect()}
+    assert len(got) == len(want)
+    for key, d in got.items():
+        assert abs(d - (want[key] - offset)) < 1e-12
