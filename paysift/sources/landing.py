@@ -21,8 +21,10 @@ from paysift.functions import balance_anomaly_flag, normalize_type
 from paysift.schema import MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS, WHOLE_FIELDS
 from paysift.session import spread
 
-# One CSV field: a double-quoted run (quotes doubled inside) or a run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a double-quoted run (quotes doubled inside) or a run without commas,
+# starting at the line start or right after a comma (a lookbehind, so an empty field
+# before a separator is not skipped).
+_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
 # A finite decimal or scientific number with no spaces or digit separators.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Byte-order mark some writers put at the start of a file.

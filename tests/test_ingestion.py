@@ -227,3 +227,20 @@ def test_one_pass_decode_matches_separate_outputs(spark, data, request):
     assert sorted(map(tuple, bad.collect()), key=repr) == sorted(
         map(tuple, feed_source.bad_feed_payloads(batches).collect()), key=repr
     )
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_plain = st.text(alphabet=st.characters(blacklist_characters=',"\r\n', blacklist_categories=("Cs",)), max_size=6)
+_quoted = st.text(alphabet=st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=6)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.one_of(_plain.map(lambda t: (t, t)), _quoted.map(lambda t: (t, '"' + t.replace('"', '""') + '"'))), min_size=1, max_size=6), min_size=1, max_size=8))
+def test_csv_split_matches_python_csv(spark, table):
+    lines = [",".join(enc for _, enc in row) for row in table]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [list(r.f) for r in df.select(landing.csv_fields(F.col("line")).alias("f")).collect()]
+    want = [next(csv.reader([line])) if line else [""] for line in lines]
+    assert got == want
