@@ -244,3 +244,46 @@ def test_csv_split_matches_python_csv(spark, table):
     got = [list(r.f) for r in df.select(landing.csv_fields(F.col("line")).alias("f")).collect()]
     want = [next(csv.reader([line])) if line else [""] for line in lines]
     assert got == want
+
+
+_json_value = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(-(2**62), 2**62),
+    st.floats(-1e12, 1e12, allow_nan=False),
+    st.sampled_from(["12.50", "-3", ".5", "7.", "1e3", "9 USD", "", "TRANSFER", " transfer"]),
+    st.text(max_size=5),
+)
+_record = st.dictionaries(st.sampled_from(FIELDS + ["isFlaggedFraud", "extra"]), _json_value, max_size=12)
+_element = st.one_of(_record, _json_value)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(_element, max_size=4), min_size=1, max_size=5))
+def test_decode_matches_python_on_generated_payloads(spark, bodies):
+    from paysift.sources.feed import decode_feed_batches
+
+    # Made-up feed responses generated for this test.
+    rows = [(i, 200, json.dumps(body)) for i, body in enumerate(bodies)]
+    feed = spark.createDataFrame(rows, "batch_id bigint, http_status bigint, payload string")
+    got = sorted((tuple(r) for r in decode_feed_batches(feed).collect()), key=repr)
+    want = []
+    for batch_id, _, payload in rows:
+        for i, o in enumerate(json.loads(payload)):
+            if not isinstance(o, dict):
+                continue
+            rec = [batch_id, i + 1]
+            for f in FIELDS:
+                v = o.get(f)
+                if f in ("type", "nameOrig", "nameDest"):
+                    rec.append(v if isinstance(v, str) else None)
+                elif f in ("step", "isFraud"):
+                    rec.append(int(v) if _num(v) and float(v).is_integer() else None)
+                elif _num(v):
+                    rec.append(float(v))
+                elif f == "amount" and isinstance(v, str) and _PLAIN.match(v):
+                    rec.append(float(v))
+                else:
+                    rec.append(None)
+            want.append(tuple(rec))
+    assert got == sorted(want, key=repr)
