@@ -58,9 +58,17 @@ def _typed_fields(elements: DataFrame, keep: list[str]) -> DataFrame:
         if name in TEXT_FIELDS:
             c = F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
         elif name in WHOLE_FIELDS:
-            dec = F.try_variant_get(v, "$", "decimal(38,18)")
-            c = F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint")).when(
-                _is_numeric_kind(kind) & (dec == F.floor(dec)), dec.try_cast("bigint")
+            # Decimals come normalized (12.0 is stored as 12), so a whole decimal
+            # has no point in its text; a double is whole when it equals its floor.
+            text = F.try_variant_get(v, "$", "string")
+            d = F.try_variant_get(v, "$", "double")
+            c = (
+                F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
+                .when(kind.startswith("DECIMAL") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+                .when(
+                    kind.isin("DOUBLE", "FLOAT") & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)),
+                    d.cast("bigint"),
+                )
             )
         else:
             c = F.when(_is_numeric_kind(kind), F.try_variant_get(v, "$", "double"))

@@ -258,7 +258,7 @@ _record = st.dictionaries(st.sampled_from(FIELDS + ["isFlaggedFraud", "extra"]),
 _element = st.one_of(_record, _json_value)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(st.lists(_element, max_size=4), min_size=1, max_size=5))
 def test_decode_matches_python_on_generated_payloads(spark, bodies):
     from paysift.sources.feed import decode_feed_batches
