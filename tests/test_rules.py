@@ -110,3 +110,24 @@ def test_rolling_window_with_finer_slots_is_unchanged(spark, sf_mid, k):
     base = sorted(tuple(r) for r in rules.rolling_transfer_velocity(raw).collect())
     finer = sorted(tuple(r) for r in rules.rolling_transfer_velocity(raw, slices_per_span=k).collect())
     assert finer == base and len(base) > 0
+
+
+def test_rules_job_warns_on_small_tables_and_still_runs(spark, caplog):
+    import logging
+
+    small = _rows(spark, [_txn(i, 1, "TRANSFER", 200000.0 + i) for i in range(3)])
+    with caplog.at_level(logging.WARNING, logger="paysift.plans.rules"):
+        run = rule_plans.run_rules(spark, small)
+    assert run.total_rows == 3 and not run.enough
+    assert any("only 3 transactions" in m for m in caplog.messages)
+    hits = {r.rule: r.hits for r in run.summary.collect()}
+    assert hits == {"zero_balance": 3, "velocity": 1, "three_sigma": 0}
+    assert [r.amount for r in run.zero_balance.collect()] == [200002.0, 200001.0, 200000.0]
+
+    empty = _rows(spark, [])
+    summary = rule_plans.run_rules(spark, empty).summary.collect()
+    assert sorted((r.rule, r.hits, r.total_rows, r.enough) for r in summary) == [
+        ("three_sigma", 0, 0, False),
+        ("velocity", 0, 0, False),
+        ("zero_balance", 0, 0, False),
+    ]
