@@ -206,8 +206,14 @@ def start_threshold_counts(
 def threshold_report_from_counts(
     spark: SparkSession, changelog: str, candidates=THRESHOLD_CANDIDATES
 ) -> DataFrame:
-    """The seven-row cost report from the latest running counts."""
-    state = current_state(spark, changelog, ["_all"])
+    """The seven-row cost report from the latest running counts (zeros before any row)."""
+    published = current_state(spark, changelog, ["_all"])
+    names = [f"{p}{i}" for i in range(len(candidates)) for p in ("tp", "fp", "fn")]
+    zeros = spark.range(1).select(F.lit(0).alias("_all"), *[F.lit(0).cast("bigint").alias(n) for n in names])
+    # At most one published row; adding a row of zeros makes the report whole when there is none.
+    state = published.select("_all", *names).unionByName(zeros).agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in names]
+    )
     rows = F.array(
         *[
             F.struct(
@@ -245,6 +251,16 @@ def ingest_progress_now(spark: SparkSession, changelog: str) -> DataFrame:
     return current_state(spark, changelog, ["ingested_at"])
 
 
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A streaming sink's committed rows, or no rows of ``schema`` before its first batch."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def drain(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for queries started with ``availableNow`` to finish, raising any failure."""
     for q in queries if isinstance(queries, list) else [queries]:

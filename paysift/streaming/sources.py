@@ -29,11 +29,12 @@ def csv_landing_stream(
     named by the file's path, or by the partition column ``name_col`` when the
     landing folder is partitioned by the files' logical names.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files)
-        .load(path)
+    reader = spark.readStream.format("text").option("wholetext", "true").option(
+        "maxFilesPerTrigger", max_files
     )
+    if name_col:
+        # Declared, so the partition column exists even before any file lands.
+        reader = reader.schema(f"value string, `{name_col}` string")
+    files = reader.load(path)
     name = F.col(name_col) if name_col else F.input_file_name()
     return lines_of_files(files.select(name.alias("file_name"), "value"))
