@@ -149,3 +149,13 @@ def test_failed_micro_batch_is_replayed_without_loss_or_repeat(spark, workdir):
         spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
     got = sorted(r.nameOrig for r in spark.read.parquet(f"{workdir}/out").collect())
     assert got == [f"C{i}" for i in range(6)]
+
+
+def test_threshold_report_of_an_empty_stream_is_seven_zero_rows(spark, workdir):
+    land = f"{workdir}/landing"
+    _txn_rows(spark, []).coalesce(1).write.parquet(land)
+    stream = parquet_stream(spark, land, _txn_rows(spark, []).schema, max_files=1)
+    jobs.drain(jobs.start_threshold_counts(stream, f"{workdir}/thr", f"{workdir}/ck", DRAIN))
+    rows = jobs.threshold_report_from_counts(spark, f"{workdir}/thr").orderBy("position").collect()
+    assert [r.threshold for r in rows] == [10000, 50000, 100000, 250000, 500000, 1000000, 2000000]
+    assert all((r.tp, r.fp, r.fn, r.false_alarm_pct, r.total_cost) == (0, 0, 0, "0.00%", 0.0) for r in rows)
