@@ -235,32 +235,51 @@ def anomaly_score_udf(forest: IsolationForest, spark) -> callable:
     return score
 
 
+def _value_at_rank(df: DataFrame, rank: int):
+    """The value of 0-based ``rank`` in ascending order, from counts per distinct value.
+
+    Counts per value are combined map-side, and a distributed running total
+    finds the value whose block of ranks holds ``rank``.
+    """
+    from paysift.operators.prefix import running_totals
+
+    counts = df.groupBy("v").agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_totals(counts, "v", ["_c"])
+    hit = cum.filter((F.col("cum__c") - F.col("_c") <= F.lit(rank)) & (F.col("cum__c") > F.lit(rank)))
+    return hit.select("v").first()["v"]
+
+
 def order_statistics(df: DataFrame, col: str, k: int, count: int, direct_rows: int = 1_000_000):
     """The k-th and (k+1)-th smallest values (0-based) of ``col``, exactly.
 
     Approximate quantiles bracket the wanted ranks; rows below the bracket
     are only counted, and the search repeats inside the bracket until at
-    most ``direct_rows`` remain, which are then ordered. No step holds more
-    than ``direct_rows`` rows in one task.
+    most ``direct_rows`` remain, which are then ordered. A bracket that
+    misses is widened; one that cannot narrow (few distinct values) is
+    resolved from counts per value. No step holds more than ``direct_rows``
+    rows in one task.
     """
+    accuracy = 10000
     current = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
     base, m = 0, count
     want = [k, min(k + 1, count - 1)]
+    slack = 3.0 / accuracy
     while m > direct_rows:
-        accuracy = 10000
-        slack = 3.0 / accuracy
         lo_q = max(0.0, (want[0] - base) / m - slack)
         hi_q = min(1.0, (want[1] - base + 1) / m + slack)
         lo, hi = current.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("q")).first()["q"]
-        if lo == hi:
-            return lo, lo
         below = current.filter(F.col("v") < lo).count()
         inside = current.filter((F.col("v") >= lo) & (F.col("v") <= hi))
         inside_n = inside.count()
         if not (base + below <= want[0] and want[1] < base + below + inside_n):
-            # The bracket missed (possible only through approximation); widen to everything.
-            break
+            slack = min(1.0, slack * 4)
+            continue
+        if lo == hi:
+            return lo, lo
+        if inside_n == m:
+            return tuple(_value_at_rank(current, r - base) for r in want)
         current, base, m = inside, base + below, inside_n
+        slack = 3.0 / accuracy
     picked = current.orderBy("v").offset(want[0] - base).limit(want[1] - want[0] + 1).collect()
     vals = [r["v"] for r in picked]
     return vals[0], vals[-1]

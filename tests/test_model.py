@@ -156,3 +156,12 @@ def test_decisions_match_a_plain_python_walk(spark, sf_small):
     assert len(got) == len(want)
     for key, d in got.items():
         assert abs(d - (want[key] - offset)) < 1e-12
+
+
+def test_order_statistics_with_few_distinct_values(spark):
+    vals = [1.0] * 3000 + [2.0] * 1500 + [5.0] * 500
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    srt = sorted(vals)
+    for k in (0, 2999, 3000, 4499, 4500, 4998):
+        assert forest.order_statistics(df, "v", k, len(vals), direct_rows=100) == (srt[k], srt[k + 1])
+    assert forest._value_at_rank(df.select("v"), 4999) == 5.0
