@@ -23,7 +23,8 @@ the table size, so it is collected and broadcast like any fitted model.
 Scoring walks a whole Arrow batch down all trees at once in a pandas UDF. The
 anomaly score is ``2 ** (-mean_path / c(sample_size))``; the decision is its
 negation less the interpolated ``contamination`` quantile of that over all
-rows, so the most isolated share of rows gets a negative decision.
+rows, so the most isolated share of rows gets a negative decision. The
+quantile is exact without any task holding all scores (:func:`order_statistics`).
 """
 
 from __future__ import annotations
