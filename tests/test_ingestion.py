@@ -287,3 +287,23 @@ def test_decode_matches_python_on_generated_payloads(spark, bodies):
                     rec.append(None)
             want.append(tuple(rec))
     assert got == sorted(want, key=repr)
+
+
+_page_rows = st.lists(
+    st.tuples(st.integers(0, 3), st.integers(0, 3), st.integers(0, 4)), min_size=0, max_size=40
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(_page_rows, st.integers(0, 45), st.integers(1, 20))
+def test_feed_page_matches_sorted_slice(spark, rows, offset, limit):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 1)
+    data = [(txn, batch, base + dt.timedelta(hours=hour)) for hour, batch, txn in rows]
+    df = spark.createDataFrame(data, "txn_id bigint, batch_id bigint, ingested_at timestamp_ntz")
+    cols = ("txn_id", "batch_id", "ingested_at")
+    got = [(r.position, r.txn_id, r.batch_id, r.ingested_at) for r in ledger.feed_page(df, offset, limit, columns=cols).orderBy("position").collect()]
+    ordered = sorted(data, key=lambda r: (r[2], r[1], r[0]))
+    want = [(i + 1, *r) for i, r in enumerate(ordered)][offset : offset + limit]
+    assert got == want
