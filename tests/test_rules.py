@@ -131,3 +131,30 @@ def test_rules_job_warns_on_small_tables_and_still_runs(spark, caplog):
         ("velocity", 0, 0, False),
         ("zero_balance", 0, 0, False),
     ]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["C1", "C2"]), st.integers(0, 8)), max_size=25),
+    st.integers(1, 4),
+)
+def test_rolling_window_matches_brute_force(spark, events, k):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 1, 0, 0, 0)
+    # Quarter-hour steps, so one-hour boundaries land exactly on other events.
+    rows = [
+        _txn(i, 1, "TRANSFER", 1.0, name=name, ts=base + dt.timedelta(minutes=15 * q))
+        for i, (name, q) in enumerate(events)
+    ]
+    got = sorted((r.txn_id, r.tx_count) for r in rules.rolling_transfer_velocity(_rows(spark, rows), slices_per_span=k).collect())
+    want = []
+    for i, (name, q) in enumerate(events):
+        n = sum(1 for other, q2 in events if other == name and q - 4 <= q2 <= q)
+        if n >= 3:
+            want.append((i, n))
+    assert got == sorted(want)
