@@ -242,8 +242,47 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     )
 
 
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """One bit per token hash: whether an odd number of tokens falls on it. About half a bit per token."""
+    bits = max(256, 1 << int(len(tokens)).bit_length() - 1)
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view("<u8")
+
+
+def possible_partners(sketches: list[np.ndarray], size: np.ndarray, tile: np.ndarray | None, percent: int) -> np.ndarray:
+    """Which sets may have a similar one among the others.
+
+    Two sets differ in at least as many tokens as their sketches differ in bits, so
+    no similar pair is lost. Halving a sketch by exclusive or gives the
+    sketch of half the length, which makes sets of different size comparable.
+    """
+    some = np.zeros(len(size), bool)
+    lengths = np.array([len(s) for s in sketches])
+    for length in np.unique(lengths):
+        base = np.flatnonzero(lengths == length)
+        near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        folded = np.stack([s if len(s) == length else s[:length] ^ s[length:] for s in (sketches[i] for i in near)])
+        own = np.stack([sketches[i] for i in base])
+        step = max(1, 4_000_000 // folded.size)
+        for at in range(0, len(base), step):
+            part = base[at : at + step]
+            apart = np.bitwise_count(own[at : at + step, None] ^ folded[None]).sum(2, dtype=np.int64)
+            both = size[part, None] + size[None, near]
+            close = ((100 + percent) * apart <= (100 - percent) * both) & (part[:, None] != near[None])
+            close &= 100 * np.minimum(size[part, None], size[None, near]) >= percent * np.maximum(size[part, None], size[None, near])
+            if tile is not None:
+                close &= tile[part, None] != tile[None, near]
+            some[part[close.any(1)]] = True
+            some[near[close.any(0)]] = True
+    return some
+
+
 def _verified_links(docs: DataFrame, profile: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare the sets of every leader's group; returns links ``a, b`` that connect what is similar."""
+    """Compare the sets of every leader's group; returns links ``a, b`` that connect what is similar.
+
+    Small sketches go to all groups first. Whole sets follow only for documents
+    that may have a partner there.
+    """
     sizes = profile.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
     tiles = (
         members.join(sizes, "doc_id").groupBy("leader").agg(
@@ -251,46 +290,64 @@ def _verified_links(docs: DataFrame, profile: DataFrame, members: DataFrame, wid
         ).where("rows > 1").select("leader", "tiles")
     )
     tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
-    visits = materialize(
+    visits = (
         members.join(tiles, "leader")
         .withColumn("tile", tile)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("leader", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile")).alias("visits"))
+        .select("doc_id", "leader", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile")
     )
+    where = "leader long, low int, high int"
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                tokens, first = shingle_sets(part.column("text"), width)
-                ids = part.column("doc_id").to_pylist()
-                rows = [
-                    visit | {"doc_id": ids[i], "tokens": tokens[first[i] : first[i + 1]].tobytes()}
-                    for i, visits in enumerate(part.column("visits").to_pylist())
-                    for visit in visits
-                ]
-                for at in range(0, len(rows), 1000):
-                    yield pa.RecordBatch.from_pylist(rows[at : at + 1000], schema)
+    def tiles_of(table: pa.Table) -> np.ndarray | None:
+        return table.column("tile").to_numpy() if table.column("low")[0] != table.column("high")[0] else None
 
-    schema = pa.schema(
-        [("leader", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("tile", pa.int32()), ("doc_id", pa.int64()), ("tokens", pa.binary())]
-    )
+    def choose(table: pa.Table) -> pa.Table:
+        sketches = [np.frombuffer(t.as_py(), "<u8") for t in table.column("tokens")]
+        some = possible_partners(sketches, table.column("size").to_numpy(), tiles_of(table), percent)
+        return table.select(["doc_id", "leader", "low", "high", "tile"]).filter(pa.array(some))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         sets = [np.frombuffer(t.as_py(), np.uint64) for t in table.column("tokens")]
-        tile = table.column("tile").to_numpy() if table.column("low")[0] != table.column("high")[0] else None
-        a, b = similar_sets(sets, tile, percent)
+        a, b = similar_sets(sets, tiles_of(table), percent)
         lowest = local_components(len(ids), a, b)
         moved = lowest != np.arange(len(ids))
         return pa.table({"a": ids[moved], "b": ids[lowest[moved]]})
 
-    sent = join_small(docs, visits, "doc_id", small_rows=visits.count()).select("doc_id", "text", "visits")
-    return (
-        sent.mapInArrow(send, "leader long, low int, high int, tile int, doc_id long, tokens binary")
-        .groupBy("leader", "low", "high")
-        .applyInArrow(compare, "a long, b long")
+    likely = _sent(docs, visits, width, True).groupBy("leader", "low", "high").applyInArrow(choose, f"doc_id long, {where}, tile int")
+    return _sent(docs, likely, width, False).groupBy("leader", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _sent(docs: DataFrame, visits: DataFrame, width: int, sketch: bool) -> DataFrame:
+    """One row for every group a document visits, with its set or a sketch of it."""
+    schema = pa.schema(
+        [("leader", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("tile", pa.int32()),
+         ("doc_id", pa.int64()), ("size", pa.int64()), ("tokens", pa.binary())]
+    )
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                tokens, first = shingle_sets(part.column("text"), width)
+                ids = part.column("doc_id").to_pylist()
+                rows, held = [], 0
+                for i, visits in enumerate(part.column("visits").to_pylist()):
+                    own = tokens[first[i] : first[i + 1]]
+                    data = (parity_sketch(own) if sketch else own).tobytes()
+                    for visit in visits:
+                        rows.append(visit | {"doc_id": ids[i], "size": len(own), "tokens": data})
+                        held += len(data)
+                        if held > 4 << 20 or len(rows) >= 10_000:
+                            yield pa.RecordBatch.from_pylist(rows, schema)
+                            rows, held = [], 0
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+    grouped = materialize(
+        visits.groupBy("doc_id").agg(F.collect_list(F.struct("leader", "low", "high", "tile")).alias("visits"))
     )
+    joined = join_small(docs, grouped, "doc_id", small_rows=grouped.count()).select("doc_id", "text", "visits")
+    return joined.mapInArrow(send, "leader long, low int, high int, tile int, doc_id long, size long, tokens binary")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

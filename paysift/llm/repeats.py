@@ -33,7 +33,7 @@ TASK_SUFFIXES = 1_500_000
 SAMPLED_DOCUMENTS = 1_000
 PREFIX_WORDS = (1, 2, 4, 8)
 BROADCAST_BYTES = 64 << 20
-PARTS = 1024
+PARTS = 512
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACES = "key long, version int, places binary"
 _PACKED = "part int, high binary, low binary, key binary, version binary, place binary"
@@ -248,7 +248,7 @@ def _send_anchors(window: int):
                 twice = first & ~once
                 low = np.ones(len(at), np.uint32)
                 place = at - w.first[of]
-                to = (value >> np.uint64(54)).astype(np.int64)
+                to = (value >> np.uint64(55)).astype(np.int64)
                 again = np.flatnonzero(twice)
                 yield _pack(
                     np.concatenate([np.where(first, to, (of + place) % PARTS), (of[again] + place[again]) % PARTS]),
@@ -283,7 +283,7 @@ def _send_suffixes(window: int, prefixes: list[np.ndarray]):
                 low = window_hashes(w.hash, window, _SECOND)[at] >> np.uint64(32)
                 branch = np.where(open_, high, branch)  # common down to the last prefix
                 of = w.text[at]
-                to = (mix(branch) >> np.uint64(54)).astype(np.int64)
+                to = (mix(branch) >> np.uint64(55)).astype(np.int64)
                 yield _entries(high | np.uint64(1), low, to, of, at - w.first[of], key, version)
 
     return run
