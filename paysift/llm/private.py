@@ -154,11 +154,17 @@ def disguised_spans(text: str) -> list[Span]:
 
 
 def find_private(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: the plain ones plus disguised ones that overlap none of them."""
+    """Plain spans, and all spans: the plain ones plus what disguised ones add.
+
+    A disguised span that overlaps plain ones only counts if it completes one of its kind,
+    as when a look-alike letter cuts an address short.
+    """
     plain = plain_spans(text)
-    extra = [
-        s for s in disguised_spans(text) if not any(s[0] < p[1] and p[0] < s[1] for p in plain)
-    ]
+    extra = []
+    for s in disguised_spans(text):
+        met = [p for p in plain if s[0] < p[1] and p[0] < s[1]]
+        if not met or any(s != p and s[2] == p[2] and s[0] <= p[0] and p[1] <= s[1] for p in met):
+            extra.append(s)
     return plain, sorted(plain + extra, key=lambda s: (s[0], KINDS.index(s[2]))) if extra else plain
 
 
