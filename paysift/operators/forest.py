@@ -58,6 +58,9 @@ def average_path_length(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + EULER_GAMMA) - 2.0 * (n - 1.0) / n
 
 
+COPIES_PER_STEP = 10_000
+
+
 def uniform_draw(seed: int, *cols: Column | str) -> Column:
     """A deterministic draw in [0, 1) from a 64-bit hash of the columns and the seed."""
     h = F.xxhash64(F.lit(int(seed)), *cols)
@@ -98,17 +101,28 @@ class IsolationForest:
         }
 
 
-def _sample_pool(rows: DataFrame, n: int, pool_size: int, seed: int, key_cols) -> DataFrame:
-    """The ``pool_size`` rows with the lowest draw, without sorting the table."""
-    drawn = rows.withColumn("_u", uniform_draw(seed, *key_cols))
-    if pool_size >= n:
-        return drawn
+def _sample_pool(rows: DataFrame, n: int, pool_size: int, seed: int, key_cols=("txn_id", "batch_id")) -> DataFrame:
+    """``pool_size`` rows drawn from all ``n``, without sorting the table.
+
+    Copies of a row are counted and numbered, and each number has a draw of its own. So
+    copies are sampled in proportion, whatever the partitioning. Numbers are dealt in
+    two steps, because one row may have more copies than an array can hold.
+    """
+    first = F.col("_part") * COPIES_PER_STEP
+    drawn = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPIES_PER_STEP))))
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(F.col("_n"), first + COPIES_PER_STEP) - 1)))
+        .select(*rows.columns, "_copy", uniform_draw(seed, *key_cols, "_copy").alias("_u"))
+    )
     fraction = min(1.0, 3.0 * pool_size / n + 1e-9)
-    while True:
-        candidates = drawn.filter(F.col("_u") < F.lit(fraction))
-        if fraction >= 1.0 or candidates.count() >= pool_size:
+    while fraction < 1.0:
+        candidates = materialize(drawn.filter(F.col("_u") < F.lit(fraction)))
+        if candidates.count() >= pool_size:
             return candidates.orderBy("_u").limit(pool_size)
         fraction = min(1.0, fraction * 2.0)
+    return drawn.orderBy("_u").limit(pool_size)
 
 
 def fit_isolation_forest(
@@ -122,49 +136,35 @@ def fit_isolation_forest(
 ) -> IsolationForest:
     """Fit an isolation forest on the array column ``features_col`` of ``rows``.
 
-    ``key_cols`` identify a row for sampling; rows equal in them are treated
-    as copies of one row.
+    The trees draw their subsamples from a pool of at most ``n_trees * sample_size``
+    rows. Draws are hashes of ``key_cols`` and a copy's number, so the same
+    rows give the same forest however they are partitioned.
     """
     n = rows.count() if n_rows is None else n_rows
     if n < 1:
         raise ValueError("cannot fit an isolation forest on an empty table")
     psi = min(sample_size, n)
     max_depth = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
-    keys = [F.col(c) for c in key_cols]
     pool_size = min(n, n_trees * psi)
-    pool = _sample_pool(rows.select(*key_cols, features_col), n, pool_size, seed, keys)
+    pool = _sample_pool(rows.select(*key_cols, features_col), n, pool_size, seed, key_cols)
     # The pool is bounded by n_trees * sample_size rows, so numbering it in one
     # task, writing it once and broadcasting it are all safe at any table size.
     pool = materialize(
-        pool.withColumn("_pid", F.row_number().over(Window.orderBy("_u", *key_cols)))
+        pool.withColumn("_pid", F.row_number().over(Window.orderBy("_u", *key_cols, "_copy")))
     )
-    if pool_size == n_trees * psi:
-        # Enough rows: deal the pool, in draw order, into disjoint subsamples.
-        # Each tree's rows are a uniform sample without replacement.
-        sample = pool.select(
-            ((F.col("_pid") - 1) % n_trees).cast("int").alias("tree_id"),
-            F.col("_u").alias("_v"),
-            F.col(features_col).alias("x"),
-        )
-    else:
-        # Fewer rows than n_trees * sample_size: every tree draws from all rows.
-        # Offer each row to every tree by id only; each tree keeps its
-        # sample_size lowest second draws (a per-tree top-k), then fetches features.
-        offered = pool.select("_pid", "_u", *key_cols).withColumn(
-            "tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
-        )
-        offered = offered.withColumn(
-            "_v", uniform_draw(seed + 1, F.col("tree_id"), *keys, F.col("_u"))
-        )
-        pick = Window.partitionBy("tree_id").orderBy("_v", "_pid")
-        chosen = (
-            offered.withColumn("_r", F.row_number().over(pick))
-            .filter(F.col("_r") <= psi)
-            .select("tree_id", "_pid", "_v")
-        )
-        sample = chosen.join(
-            F.broadcast(pool.select("_pid", F.col(features_col).alias("x"))), "_pid"
-        ).select("tree_id", "_v", "x")
+    # Offer each pooled row to every tree by number only; each tree keeps its
+    # sample_size lowest second draws, then fetches features.
+    offered = pool.select("_pid").withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+    offered = offered.withColumn("_v", uniform_draw(seed + 1, "tree_id", "_pid"))
+    pick = Window.partitionBy("tree_id").orderBy("_v", "_pid")
+    chosen = (
+        offered.withColumn("_r", F.row_number().over(pick))
+        .filter(F.col("_r") <= psi)
+        .select("tree_id", "_pid", "_v")
+    )
+    sample = chosen.join(
+        F.broadcast(pool.select("_pid", F.col(features_col).alias("x"))), "_pid"
+    ).select("tree_id", "_v", "x")
 
     depth_limit = max_depth
     base_seed = int(seed)

@@ -30,6 +30,7 @@ from paysift.schema import (
     SCORING_MIN_ROWS,
 )
 from paysift.session import materialize, spread
+from paysift.sources.tables import replace_rows
 
 SCORED_OUTPUT = (
     "txn_id",
@@ -114,10 +115,9 @@ def run_scoring_job(raw: DataFrame, output_path: str, **params) -> ScoringRun:
     """Score ``raw`` and replace the scored table at ``output_path``.
 
     The row-count check and the whole computation happen before the output
-    is touched, so a short table or a failed fit leaves the previous snapshot
-    in place. The snapshot is then overwritten from a materialized result.
+    is touched, and the new snapshot is complete before it takes the old one's
+    place, so a short table, a failed fit or a failed write changes nothing.
     """
     run = score_transactions(raw, **params)
-    final = materialize(run.scored)
-    final.write.mode("overwrite").parquet(output_path)
-    return ScoringRun(run.space, run.forest, run.offset, final)
+    replace_rows(run.scored, output_path)
+    return ScoringRun(run.space, run.forest, run.offset, raw.sparkSession.read.parquet(output_path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import features, forest, scoring
+from paysift.session import scratch_path
 from paysift.sources.tables import read_transactions
 
 
@@ -47,5 +48,5 @@ def decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring job's output: every scoring row with its outlier flag and 0-100 risk."""
-    return scoring.score_transactions(read_transactions(spark, data_dir)).scored
+    """Write the scored table, every scoring row with its outlier flag and 0-100 risk, and read it back."""
+    return scoring.run_scoring_job(read_transactions(spark, data_dir), scratch_path(spark, "scored")).scored

@@ -17,7 +17,7 @@ from paysift.session import spread
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # A plain decimal number written as text, e.g. "123.45": no sign words, exponent or separators.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _kind(v: Column) -> Column:
@@ -29,9 +29,19 @@ def _is_numeric_kind(kind: Column) -> Column:
 
 
 def parsed_payload(feed: DataFrame) -> DataFrame:
-    """Successful fetches with their body parsed; ``body`` is NULL when malformed."""
+    """Successful fetches with their body parsed; ``body`` is NULL when malformed.
+
+    The parser stops after the first value, so text behind it would go unnoticed. The
+    payload must therefore also parse inside an object and inside an array, and be the
+    array's only element. Of a repeated key, the last value counts.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    payload = F.col("payload")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    single = F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1
     return spread(feed.filter(F.col("http_status") == 200)).withColumn(
-        "body", F.try_parse_json(F.col("payload"))
+        "body", F.when(single, F.try_variant_get(member, "$.v", "variant"))
     )
 
 

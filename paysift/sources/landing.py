@@ -23,10 +23,11 @@ from paysift.session import spread
 
 # One CSV field: a double-quoted run (quotes doubled inside) or a run without commas,
 # starting at the line start or right after a comma (a lookbehind, so an empty field
-# before a separator is not skipped).
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# before a separator is not skipped). A quoted run must end its field; with text after the
+# closing quote the field is taken as it stands. Possessive runs need no stack, however long.
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 # A finite decimal or scientific number with no spaces or digit separators.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Byte-order mark some writers put at the start of a file.
 _BOM = "\ufeff"
 
@@ -89,7 +90,7 @@ def _strip_cr(c: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_replace(f, '^"', ""), '"$', "")
+    inner = F.regexp_replace(F.regexp_replace(f, '^"', ""), r'"\z', "")
     return F.when(
         (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
         F.regexp_replace(inner, '""', '"'),

@@ -7,6 +7,8 @@ column pruning: each job selects only the columns it needs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,11 +60,25 @@ def append_rows(df: DataFrame, name_or_path: str) -> None:
 def replace_rows(df: DataFrame, name_or_path: str) -> None:
     """Replace a catalog table's or Parquet folder's rows and schema with ``df``.
 
-    Materialize ``df`` first when it reads the same table, since Spark clears
-    the target before writing.
+    A folder is written in full under a new name beside the old one, and the two then
+    change names, so a failed write leaves the old rows in place and ``df`` may read them.
+    The old folder stays as ``<path>-replaced-<id>`` until its owner removes it.
+    Materialize ``df`` first when it reads the catalog table it replaces.
     """
-    writer = df.write.mode("overwrite")
-    if "/" in name_or_path:
-        writer.parquet(name_or_path)
-    else:
-        writer.option("overwriteSchema", "true").saveAsTable(name_or_path)
+    if "/" not in name_or_path:
+        df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(name_or_path)
+        return
+    run = uuid.uuid4().hex
+    target = name_or_path.rstrip("/")
+    df.write.parquet(f"{target}-new-{run}")
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    new, old, kept = (hadoop.Path(p) for p in (f"{target}-new-{run}", target, f"{target}-replaced-{run}"))
+    store = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    had_rows = store.exists(old)
+    if had_rows and not store.rename(old, kept):
+        raise OSError(f"cannot set {target} aside; the new rows are in {new}")
+    if not store.rename(new, old):
+        if had_rows:
+            store.rename(kept, old)
+        raise OSError(f"cannot put the new rows in place; they are in {new}")

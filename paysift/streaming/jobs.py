@@ -16,8 +16,11 @@ from paysift.functions import half_even_percent_label, is_number, valid_label
 from paysift.operators import enrich, rules, thresholds
 from paysift.schema import THRESHOLD_CANDIDATES, TRANSACTION_FIELDS
 from paysift.sources import feed, landing
+from paysift.streaming.sources import parquet_stream
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
+# Staged files that one micro-batch of an append stage takes.
+STAGED_FILES = 4
 
 FEED_RECORD_COLUMNS = ("batch_id", "position", *TRANSACTION_FIELDS)
 
@@ -59,7 +62,7 @@ def start_feed_ingest(
     bad_payload_target: str,
     checkpoint_root: str,
     trigger: dict = DEFAULT_TRIGGER,
-    staged_files_per_trigger: int | None = None,
+    staged_files_per_trigger: int = STAGED_FILES,
 ) -> list[StreamingQuery]:
     """Decode feed responses, append valid records, quarantine invalid ones, report bad bodies.
 
@@ -79,10 +82,7 @@ def start_feed_ingest(
     first = _append(decoded, staging, f"{checkpoint_root}/decode", trigger)
     if trigger.get("availableNow"):
         drain(first)
-    reader = spark.readStream.schema(decoded.schema)
-    if staged_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", staged_files_per_trigger)
-    staged = reader.parquet(staging)
+    staged = parquet_stream(spark, staging, decoded.schema, max_files=staged_files_per_trigger)
     records = staged.filter(F.col("kind") == "record").select(*FEED_RECORD_COLUMNS)
     checked = enrich.conform_transactions(records)
     stamp = F.localtimestamp()
@@ -107,7 +107,7 @@ def start_csv_landing(
     quarantine_target: str,
     checkpoint_root: str,
     trigger: dict = DEFAULT_TRIGGER,
-    staged_files_per_trigger: int | None = None,
+    staged_files_per_trigger: int = STAGED_FILES,
 ) -> list[StreamingQuery]:
     """Bind, validate and enrich landed CSV files; append loaded rows and quarantine the rest.
 
@@ -124,10 +124,7 @@ def start_csv_landing(
     first = _append(checked, staging, f"{checkpoint_root}/check", trigger)
     if trigger.get("availableNow"):
         drain(first)
-    reader = spark.readStream.schema(checked.schema)
-    if staged_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", staged_files_per_trigger)
-    staged = reader.parquet(staging)
+    staged = parquet_stream(spark, staging, checked.schema, max_files=staged_files_per_trigger)
     loaded = staged.filter(F.col("reason").isNull()).select(*landing.LOADED_COLUMNS)
     rejected = staged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return [

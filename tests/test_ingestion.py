@@ -46,7 +46,7 @@ def test_feed_page_deep_and_short(spark, sf_small):
     assert ledger.feed_page(raw, n, 15).count() == 0
 
 
-_PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+_PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\Z")
 FIELDS = ["step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig", "nameDest",
           "oldbalanceDest", "newbalanceDest", "isFraud"]
 
@@ -125,7 +125,7 @@ def test_decode_kinds(spark):
     assert bad == {2: ("malformed", 11), 6: ("no_payload", None)}
 
 
-_NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+_NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 
 
 def _csv_expected(data_dir):
@@ -307,3 +307,51 @@ def test_feed_page_matches_sorted_slice(spark, rows, offset, limit):
     ordered = sorted(data, key=lambda r: (r[2], r[1], r[0]))
     want = [(i + 1, *r) for i, r in enumerate(ordered)][offset : offset + limit]
     assert got == want
+
+
+def test_long_and_malformed_quoted_fields(spark):
+    # Made-up lines, most of them damaged on purpose.
+    long = "x" * 100_000
+    cases = {
+        f'1,"{long}",2': ["1", long, "2"],
+        '"' + '""' * 50_000 + '"': ['"' * 50_000],
+        '"1000"00,"C1"x': ['"1000"00', '"C1"x'],
+        '"a,b",': ["a,b", ""],
+    }
+    df = spark.createDataFrame([(line,) for line in cases], "line string")
+    got = [r.f for r in df.select(landing.csv_fields(F.col("line")).alias("f")).collect()]
+    assert got == list(cases.values())
+
+
+def test_stray_carriage_returns_and_text_after_quotes_are_rejected(spark):
+    # Made-up landed lines; only the first and the last are sound.
+    header = ",".join(FIELDS)
+    good = ["1", "TRANSFER", "1000", "C1", "5", "5", "C2", "0", "0", "0"]
+    assert len(good) == len(FIELDS)
+    values = dict(zip(["step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig", "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud"], good))
+
+    def line(**change):
+        return ",".join({**values, **change}[f] for f in FIELDS)
+
+    lines = [header, line(), line(amount='"1000"00'), line(amount="1000\r"), line() + "\r\r", line() + "\r"]
+    table = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string")
+    loaded, rejected = landing.parse_landed_lines(landing.attach_headers(table))
+    assert sorted((r.line_no, r.amount) for r in loaded.collect()) == [(2, 1000.0), (6, 1000.0)]
+    assert sorted(r.line_no for r in rejected.collect()) == [3, 4, 5]
+
+
+def test_payload_must_be_one_array_and_keeps_repeated_keys(spark):
+    from paysift.sources.feed import bad_feed_payloads, decode_feed_batches
+
+    # Made-up feed responses, most of them damaged on purpose.
+    bodies = [
+        '[{"step": 1}]', '[{"step": 1}] oops', '[{"step": 1}][{"step": 2}]', '[{"step": 1}], [2]', '[] } {',
+        '[{"step": 1, "x": 1, "x": 2}]', '[{"amount": "5.5\\n"}]', " [ ] ", "null", "",
+    ]
+    feed = spark.createDataFrame(
+        [(i, 200, b, None) for i, b in enumerate(bodies)],
+        "batch_id bigint, http_status bigint, payload string, fetched_at timestamp_ntz",
+    )
+    got = sorted((r.batch_id, r.step, r.amount) for r in decode_feed_batches(feed).select("batch_id", "step", "amount").collect())
+    assert got == [(0, 1, None), (5, 1, None), (6, None, None)]
+    assert sorted(r.batch_id for r in bad_feed_payloads(feed).collect()) == [1, 2, 3, 4, 8, 9]

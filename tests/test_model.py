@@ -165,3 +165,11 @@ def test_order_statistics_with_few_distinct_values(spark):
     for k in (0, 2999, 3000, 4499, 4500, 4998):
         assert forest.order_statistics(df, "v", k, len(vals), direct_rows=100) == (srt[k], srt[k + 1])
     assert forest._value_at_rank(df.select("v"), 4999) == 5.0
+
+
+def test_copies_are_sampled_in_proportion(spark):
+    own = spark.range(40_000).selectExpr("id as txn_id", "0L as batch_id", "array(double(id)) as features")
+    copies = spark.range(20_000).selectExpr("-1L as txn_id", "0L as batch_id", "array(-1d) as features")
+    pool = forest._sample_pool(own.union(copies), 60_000, 25_600, seed=1)
+    assert pool.count() == 25_600
+    assert 8_000 < pool.where("txn_id = -1").count() < 9_100

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 from paysift.sources import tables
 
 
@@ -11,3 +14,14 @@ def test_append_and_replace_round_trip(spark, workdir):
     tables.replace_rows(b, path)
     back = tables.read_any(spark, path)
     assert back.columns == ["w"] and [r.w for r in back.collect()] == [2.5]
+
+
+def test_failed_replacement_leaves_the_old_rows(spark, workdir):
+    path = workdir + "/scored"
+    tables.replace_rows(spark.range(10), path)
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        tables.replace_rows(broken, path)
+    assert spark.read.parquet(path).count() == 10
+    tables.replace_rows(spark.read.parquet(path).where("id < 3"), path)
+    assert spark.read.parquet(path).count() == 3
