@@ -33,10 +33,11 @@ TASK_SUFFIXES = 1_500_000
 SAMPLED_DOCUMENTS = 1_000
 PREFIX_WORDS = (1, 2, 4, 8)
 BROADCAST_BYTES = 64 << 20
-PARTS = 512
+MIN_PART_BITS = 9
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACES = "key long, version int, places binary"
 _PACKED = "part int, high binary, low binary, key binary, version binary, place binary"
+_FOUND = "part int, key binary, version binary, place binary"
 
 
 def _windows(w: Words, width: int) -> np.ndarray:
@@ -57,33 +58,42 @@ def _anchors(grams: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     return at + offset
 
 
-def _pack(part, high, low, key, version, place) -> pa.RecordBatch:
+def _pack(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per part with all its entries side by side, which keeps rows few."""
-    order = np.lexsort((place, key, part))
-    columns = [high[order], low[order], key[order], version[order], place[order]]
+    order = np.lexsort((columns["place"], columns["key"], part))
     parts, starts = np.unique(part[order], return_index=True)
     ends = np.append(starts[1:], len(part))
-    cut = [pa.array([c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()) for c in columns]
-    names = ["part", "high", "low", "key", "version", "place"]
-    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *cut], names)
+    cut = [
+        pa.array([c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
+        for c in (c[order] for c in columns.values())
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *cut], ["part", *columns])
 
 
-def _repeated(keep_first: bool):
-    """A task over packed entries that returns the places whose fingerprint occurs at several places.
+def _unpack(batches: Iterator[pa.RecordBatch], **kinds: str) -> list[np.ndarray]:
+    """All entries of packed rows, one array per column."""
+    held: dict[str, list[np.ndarray]] = {c: [np.zeros(0, kind)] for c, kind in kinds.items()}
+    for batch in batches:
+        for c, kind in kinds.items():
+            held[c] += [np.frombuffer(x.as_py(), kind) for x in batch.column(c)]
+    return [np.concatenate(held.pop(c)) for c in kinds]
+
+
+def _part(value: np.ndarray, bits: int) -> np.ndarray:
+    return (value >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _repeated(keep_first: bool, bits: int):
+    """A task over packed entries that returns the places whose fingerprint occurs at several places, packed by document.
 
     Without ``keep_first`` the earliest one is left out. Entries with the fingerprint 0
     are known to be repeated.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"high": "<u8", "low": "<u4", "key": "<i8", "version": "<i4", "place": "<i4"}
-        held: dict[str, list[np.ndarray]] = {c: [] for c in kinds}
-        for batch in batches:
-            for c, kind in kinds.items():
-                held[c] += [np.frombuffer(x.as_py(), kind) for x in batch.column(c)]
-        if not held["key"]:
+        high, low, key, version, place = _unpack(batches, high="<u8", low="<u4", key="<i8", version="<i4", place="<i4")
+        if not len(key):
             return
-        high, low, key, version, place = (np.concatenate(held.pop(c)) for c in kinds)
         order = np.lexsort((place, version, key, low, high))
         high, low, key, version, place = (c[order] for c in (high, low, key, version, place))
         new = np.ones(len(key), bool)
@@ -96,26 +106,32 @@ def _repeated(keep_first: bool):
             later |= np.repeat(np.logical_or.reduceat(later, start), np.diff(np.append(start, len(key))))
         later |= (high == 0) & (low == 0)
         key, version, place = key[later], version[later], place[later]
-        order = np.lexsort((place, version, key))
-        key, version, place = key[order], version[order], place[order]
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (version[1:] != version[:-1])
-        start = np.flatnonzero(new)
-        end = np.append(start[1:], len(key))
-        for at in range(0, len(start), 10_000):
-            some = slice(at, at + 10_000)
-            places = [place[a:b].tobytes() for a, b in zip(start[some], end[some], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[start[some]]), pa.array(version[start[some]]), pa.array(places, pa.binary())],
-                ["key", "version", "places"],
-            )
+        yield _pack(_part(mix(key.view("<u8")), bits), key=key, version=version, place=place)
 
     return run
 
 
-def _places(row) -> np.ndarray:
-    """Word numbers from a list of packed pieces."""
-    return np.frombuffer(b"".join(row or ()), "<i4")
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all places found in it."""
+    key, version, place = _unpack(batches, key="<i8", version="<i4", place="<i4")
+    order = np.lexsort((place, version, key))
+    key, version, place = key[order], version[order], place[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (version[1:] != version[:-1])
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], len(key))
+    for at in range(0, len(start), 10_000):
+        some = slice(at, at + 10_000)
+        places = [place[a:b].tobytes() for a, b in zip(start[some], end[some], strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key[start[some]]), pa.array(version[start[some]]), pa.array(places, pa.binary())],
+            ["key", "version", "places"],
+        )
+
+
+def _places(row: bytes | None) -> np.ndarray:
+    """Word numbers of one document."""
+    return np.frombuffer(row or b"", "<i4")
 
 
 def _first_here(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,14 +186,16 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     # About one anchor per 7 words and 6 bytes per word.
-    hits = _gather(spread(keyed).mapInArrow(_send_anchors(window), _PACKED), size // 40, True)
-    held = hits.agg(F.count("key"), F.coalesce(F.sum(F.aggregate("places", F.lit(0).cast("long"), lambda n, p: n + F.octet_length(p))), F.lit(0))).first()
+    tasks, bits = _tasks(docs.sparkSession, size // 40)
+    hits = _gather(spread(keyed).mapInArrow(_send_anchors(window, bits), _PACKED), tasks, bits, True)
+    held = hits.agg(F.count("key"), F.coalesce(F.sum(F.octet_length("places")), F.lit(0))).first()
     small = held[0] if held[1] <= BROADCAST_BYTES else 1 << 62
     suffixes = held[1] // 4 * (window - ANCHOR_WORDS + 1) // 2
     parts = max(1, math.ceil(suffixes / TASK_SUFFIXES))
     prefixes = common_prefixes(keyed, max(parts, 16), window)
     sought = join_small(keyed, hits, ["key", "version"], small_rows=small).select("key", "version", "text", "places")
-    later = _gather(sought.mapInArrow(_send_suffixes(window, prefixes), _PACKED), suffixes, False)
+    tasks, bits = _tasks(docs.sparkSession, suffixes)
+    later = _gather(sought.mapInArrow(_send_suffixes(window, prefixes, bits), _PACKED), tasks, bits, False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,14 +224,17 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     )
 
 
-def _gather(packed: DataFrame, entries: int, keep_first: bool) -> DataFrame:
-    """Bring equal fingerprints together; returns the repeated places of every document."""
-    session = packed.sparkSession
+def _tasks(session: SparkSession, entries: int) -> tuple[int, int]:
+    """How many tasks so many entries need, and the bits that number enough parts for them."""
     tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), math.ceil(entries / TASK_SUFFIXES))
-    found = packed.repartition(tasks, "part").mapInArrow(_repeated(keep_first), _PLACES)
-    return materialize(found.groupBy("key", "version").agg(F.collect_list("places").alias("places")))
+    return tasks, max(MIN_PART_BITS, (4 * tasks).bit_length())
 
 
+def _gather(packed: DataFrame, tasks: int, bits: int, keep_first: bool) -> DataFrame:
+    """Bring equal fingerprints together; returns the repeated places of every document."""
+    found = packed.repartition(tasks, "part").mapInArrow(_repeated(keep_first, bits), _FOUND)
+    return materialize(found.repartition(tasks, "part").mapInArrow(_by_document, _PLACES))
+
 
 def _ordered(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
     """Rows in document order without those that repeat an id and its text."""
@@ -225,16 +246,23 @@ def _ordered(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.RecordBat
     return key[order], version[order], part.take(pa.array(order))
 
 
-def _entries(high, low, part, of, place, key, version) -> pa.RecordBatch:
+def _entries(high, low, of, place, key, version, part, bits) -> pa.RecordBatch:
     """Pack entries given in document order. Only the first with a fingerprint in this slice is
     compared with other slices, so a very common passage costs one entry per slice."""
     first, _ = _first_here(high, low)
     high, low = np.where(first, high, 0), np.where(first, low, 0)
-    part = np.where(first, part, (of + place) % PARTS)
-    return _pack(part, high.astype("<u8"), low.astype("<u4"), key[of], version[of].astype("<i4"), place.astype("<i4"))
+    part = np.where(first, part, (of + place) % (1 << bits))
+    return _pack(
+        part,
+        high=high.astype("<u8"),
+        low=low.astype("<u4"),
+        key=key[of],
+        version=version[of].astype("<i4"),
+        place=place.astype("<i4"),
+    )
 
 
-def _send_anchors(window: int):
+def _send_anchors(window: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -248,21 +276,22 @@ def _send_anchors(window: int):
                 twice = first & ~once
                 low = np.ones(len(at), np.uint32)
                 place = at - w.first[of]
-                to = (value >> np.uint64(55)).astype(np.int64)
+                to = _part(value, bits)
+                spot = (of + place) % (1 << bits)
                 again = np.flatnonzero(twice)
                 yield _pack(
-                    np.concatenate([np.where(first, to, (of + place) % PARTS), (of[again] + place[again]) % PARTS]),
-                    np.concatenate([np.where(first, value, 0), np.zeros(len(again), np.uint64)]).astype("<u8"),
-                    np.concatenate([np.where(first, low, 0), np.zeros(len(again), np.uint32)]).astype("<u4"),
-                    np.concatenate([key[of], key[of[again]]]),
-                    np.concatenate([version[of], version[of[again]]]).astype("<i4"),
-                    np.concatenate([place, place[again]]).astype("<i4"),
+                    np.concatenate([np.where(first, to, spot), spot[again]]),
+                    high=np.concatenate([np.where(first, value, 0), np.zeros(len(again), np.uint64)]).astype("<u8"),
+                    low=np.concatenate([np.where(first, low, 0), np.zeros(len(again), np.uint32)]).astype("<u4"),
+                    key=np.concatenate([key[of], key[of[again]]]),
+                    version=np.concatenate([version[of], version[of[again]]]).astype("<i4"),
+                    place=np.concatenate([place, place[again]]).astype("<i4"),
                 )
 
     return run
 
 
-def _send_suffixes(window: int, prefixes: list[np.ndarray]):
+def _send_suffixes(window: int, prefixes: list[np.ndarray], bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -283,8 +312,8 @@ def _send_suffixes(window: int, prefixes: list[np.ndarray]):
                 low = window_hashes(w.hash, window, _SECOND)[at] >> np.uint64(32)
                 branch = np.where(open_, high, branch)  # common down to the last prefix
                 of = w.text[at]
-                to = (mix(branch) >> np.uint64(55)).astype(np.int64)
-                yield _entries(high | np.uint64(1), low, to, of, at - w.first[of], key, version)
+                to = _part(mix(branch), bits)
+                yield _entries(high | np.uint64(1), low, of, at - w.first[of], key, version, to, bits)
 
     return run
 
