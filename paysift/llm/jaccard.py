@@ -250,13 +250,13 @@ def parity_sketch(tokens: np.ndarray) -> np.ndarray:
 
 
 def possible_partners(sketches: list[np.ndarray], size: np.ndarray, tile: np.ndarray | None, percent: int) -> np.ndarray:
-    """Which sets may have a similar one among the others.
+    """Groups of sets that may be similar: for each set the first one reachable over possible pairs.
 
     Two sets differ in at least as many tokens as their sketches differ in bits, so
     no similar pair is lost. Halving a sketch by exclusive or gives the
     sketch of half the length, which makes sets of different size comparable.
     """
-    some = np.zeros(len(size), bool)
+    group = np.arange(len(size))
     lengths = np.array([len(s) for s in sketches])
     for length in np.unique(lengths):
         base = np.flatnonzero(lengths == length)
@@ -268,43 +268,37 @@ def possible_partners(sketches: list[np.ndarray], size: np.ndarray, tile: np.nda
             part = base[at : at + step]
             apart = np.bitwise_count(own[at : at + step, None] ^ folded[None]).sum(2, dtype=np.int64)
             both = size[part, None] + size[None, near]
-            close = ((100 + percent) * apart <= (100 - percent) * both) & (part[:, None] != near[None])
+            close = ((100 + percent) * apart <= (100 - percent) * both) & (group[part, None] != group[None, near])
             close &= 100 * np.minimum(size[part, None], size[None, near]) >= percent * np.maximum(size[part, None], size[None, near])
             if tile is not None:
                 close &= tile[part, None] != tile[None, near]
-            some[part[close.any(1)]] = True
-            some[near[close.any(0)]] = True
-    return some
+            left, right = np.nonzero(close)
+            if len(left):
+                known = np.arange(len(size))
+                group = local_components(len(size), np.concatenate([known, part[left]]), np.concatenate([group, near[right]]))
+    return group
 
 
 def _verified_links(docs: DataFrame, profile: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the sets of every leader's group; returns links ``a, b`` that connect what is similar.
 
     Small sketches go to all groups first. Whole sets follow only for documents
-    that may have a partner there.
+    that may have a partner there. These are led by the smallest of their possible
+    partners, so sets that meet in many groups are sent and compared once.
     """
-    sizes = profile.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-    tiles = (
-        members.join(sizes, "doc_id").groupBy("leader").agg(
-            F.ceil(F.sum("n") / TILE_TOKENS).cast("int").alias("tiles"), F.count("n").alias("rows")
-        ).where("rows > 1").select("leader", "tiles")
-    )
-    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
-    visits = (
-        members.join(tiles, "leader")
-        .withColumn("tile", tile)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("doc_id", "leader", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile")
-    )
-    where = "leader long, low int, high int"
 
     def tiles_of(table: pa.Table) -> np.ndarray | None:
         return table.column("tile").to_numpy() if table.column("low")[0] != table.column("high")[0] else None
 
     def choose(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        ids, leader, high = (table.column(c).to_numpy() for c in ("doc_id", "leader", "high"))
         sketches = [np.frombuffer(t.as_py(), "<u8") for t in table.column("tokens")]
-        some = possible_partners(sketches, table.column("size").to_numpy(), tiles_of(table), percent)
-        return table.select(["doc_id", "leader", "low", "high", "tile"]).filter(pa.array(some))
+        first = possible_partners(sketches, table.column("size").to_numpy(), tiles_of(table), percent)
+        paired = np.bincount(first)[first] > 1
+        # A group of several tiles keeps its leader: a part of it doesn't show its smallest member.
+        led = np.where(high == 0, ids[first], leader)
+        return pa.table({"doc_id": ids[paired], "leader": led[paired]})
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -314,8 +308,26 @@ def _verified_links(docs: DataFrame, profile: DataFrame, members: DataFrame, wid
         moved = lowest != np.arange(len(ids))
         return pa.table({"a": ids[moved], "b": ids[lowest[moved]]})
 
-    likely = _sent(docs, visits, width, True).groupBy("leader", "low", "high").applyInArrow(choose, f"doc_id long, {where}, tile int")
-    return _sent(docs, likely, width, False).groupBy("leader", "low", "high").applyInArrow(compare, "a long, b long")
+    where = ["leader", "low", "high"]
+    sketched = _sent(docs, _visits(members, profile), width, True)
+    likely = materialize(sketched.groupBy(*where).applyInArrow(choose, "doc_id long, leader long").distinct())
+    return _sent(docs, _visits(likely, profile), width, False).groupBy(*where).applyInArrow(compare, "a long, b long")
+
+
+def _visits(members: DataFrame, profile: DataFrame) -> DataFrame:
+    """The pairs of tiles that each member of a leader's group takes part in."""
+    sizes = profile.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    tiles = (
+        members.join(sizes, "doc_id").groupBy("leader").agg(
+            F.ceil(F.sum("n") / TILE_TOKENS).cast("int").alias("tiles"), F.count("n").alias("rows")
+        ).where("rows > 1").select("leader", "tiles")
+    )
+    return (
+        members.join(tiles, "leader")
+        .withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("doc_id", "leader", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile")
+    )
 
 
 def _sent(docs: DataFrame, visits: DataFrame, width: int, sketch: bool) -> DataFrame:
