@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote what they answer.
 
 Replies carry earlier messages as lines that begin with ``>``, one more for each
-level. The passages quoted at the first level are normalised and hashed, and
-the message they came from is the nearest earlier one that wrote such a passage
-itself. Following these links upwards gives the conversation, its reply order,
+level. The quoted passages of every level are normalised and hashed, and the
+message they came from is the nearest earlier one that wrote such a passage
+itself. A message answers what it quotes at the shallowest level with a known
+origin, so a lost or empty message between two others doesn't part them. Following these links upwards gives the conversation, its reply order,
 and every message without its quotes. All steps are DataFrame operations.
 """
 
@@ -18,22 +19,35 @@ from paysift.session import materialize
 MARKS = r"^[ \t]*((?:>[ \t]?)*)"
 
 
-def quote_level(line: Column) -> Column:
-    """How many quote marks a line begins with."""
-    return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), "[^>]", ""))
+def _passages(text: Column) -> Column:
+    """The passages of a text, cut at empty lines and where the level changes.
 
-
-def _passages(text: Column, level: int) -> Column:
-    """The passages at one level, without marks, cut at empty lines and at lines of other levels."""
-    plain = F.transform(
+    Each line begins with its quote marks and one space, so a passage tells its own level.
+    """
+    marked = F.transform(
         F.split(text, "\r?\n"),
-        lambda line: F.when(quote_level(line) == level, F.regexp_replace(line, MARKS, "")).otherwise(""),
+        lambda line: F.when(line.rlike(MARKS + r"[ \t]*$"), "").otherwise(
+            F.concat(
+                F.regexp_replace(F.regexp_extract(line, MARKS, 1), "[^>]", ""), F.lit(" "), F.regexp_replace(line, MARKS, "")
+            )
+        ),
     )
-    return F.filter(F.split(F.array_join(plain, "\n"), r"\n[ \t]*(?:\n[ \t]*)+"), lambda p: F.trim(p) != "")
+    # An empty line after each line whose successor has other marks.
+    cut = F.regexp_replace(F.array_join(marked, "\n"), r"(?<![^\n])(>*+) [^\n]*+(?=\n(?!\1 ))", "$0\n")
+    return F.filter(F.transform(F.split(cut, r"\n\n+"), lambda p: F.btrim(p, F.lit("\n"))), lambda p: p != "")
+
+
+def _level(passage: Column) -> Column:
+    return F.length(F.regexp_extract(passage, "^>*", 0))
+
 
+def _plain(passage: Column) -> Column:
+    return F.regexp_replace(passage, r"(?<![^\n])>*+ ", "")
 
-def _normal(passage: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(passage), r"\s+", " "))
+
+def _fingerprint(passage: Column) -> Column:
+    normal = F.trim(F.regexp_replace(F.lower(_plain(passage)), r"\s+", " "))
+    return F.struct(_level(passage).alias("level"), F.xxhash64(normal).alias("hash"), F.length(normal).alias("chars"))
 
 
 def _answered(own: DataFrame, quoted: DataFrame, span: int) -> DataFrame:
@@ -43,8 +57,8 @@ def _answered(own: DataFrame, quoted: DataFrame, span: int) -> DataFrame:
     passage for the ranges after it, so even a passage that everybody writes is never
     sorted in one piece.
     """
-    events = own.select("hash", "message_id", F.lit(False).alias("asks"), F.lit(0).alias("chars")).union(
-        quoted.select("hash", "message_id", F.lit(True), "chars")
+    events = own.select("hash", "message_id", F.lit(False).alias("asks"), F.lit(0).alias("level"), F.lit(0).alias("chars")).union(
+        quoted.select("hash", "message_id", F.lit(True), "level", "chars")
     ).withColumn("range", F.floor(F.col("message_id") / span))
     writer = F.when(~F.col("asks"), F.col("message_id"))
     earlier = Window.partitionBy("hash", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
@@ -57,7 +71,7 @@ def _answered(own: DataFrame, quoted: DataFrame, span: int) -> DataFrame:
         .select("hash", "range", "last")
     )
     return near.where("asks").join(ranges, ["hash", "range"], "left").select(
-        "message_id", "chars", F.coalesce("parent", "last").alias("parent")
+        "message_id", "level", "chars", F.coalesce("parent", "last").alias("parent")
     )
 
 
@@ -67,34 +81,29 @@ def thread_messages(messages: DataFrame, span: int = 1 << 20) -> DataFrame:
     Returns one row per distinct id: ``message_id, parent_id`` (the message it answers, null for
     the first), ``conversation_id`` (its first message), ``depth`` (answers above it), ``position``
     (place in the conversation, from 0, answers after what they answer) and ``text`` without
-    quotes. If several earlier messages are quoted, the one with the most quoted characters is
-    answered. A message that quotes nothing known begins a conversation. Of
+    quotes. If several earlier messages are quoted, the one at the shallowest level is answered, and
+    of several there the one with the most quoted characters. A message that quotes nothing known begins a conversation. Of
     rows that share an id, the smallest text counts; a null text is empty; rows
     without an id are left out, as nothing can be ordered around them.
     """
+    cut = messages.where("message_id is not null").groupBy("message_id").agg(
+        F.coalesce(F.min("text"), F.lit("")).alias("text")
+    ).select("message_id", _passages(F.col("text")).alias("passages"))
     sent = materialize(
-        messages.where("message_id is not null").groupBy("message_id").agg(
-            F.coalesce(F.min("text"), F.lit("")).alias("text")
-        ).select(
+        cut.select(
             "message_id",
-            F.array_join(_passages(F.col("text"), 0), "\n\n").alias("text"),
-            F.transform(_passages(F.col("text"), 0), _normal).alias("own"),
-            F.transform(_passages(F.col("text"), 1), _normal).alias("quoted"),
+            F.array_join(F.transform(F.filter("passages", lambda p: p.startswith(" ")), _plain), "\n\n").alias("text"),
+            F.transform("passages", _fingerprint).alias("passages"),
         )
     )
-
-    def hashed(passages: str) -> DataFrame:
-        return sent.select("message_id", F.explode(passages).alias("passage")).select(
-            "message_id", F.xxhash64("passage").alias("hash"), F.length("passage").alias("chars")
-        )
-
+    passages = sent.select("message_id", F.inline("passages"))
     parents = (
-        _answered(hashed("own"), hashed("quoted"), span)
+        _answered(passages.where("level = 0"), passages.where("level > 0"), span)
         .where("parent is not null")
-        .groupBy("message_id", "parent")
+        .groupBy("message_id", "level", "parent")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("message_id")
-        .agg(F.max(F.struct("chars", "parent"))["parent"].alias("parent_id"))
+        .agg(F.max(F.struct(-F.col("level"), "chars", "parent"))["parent"].alias("parent_id"))
     )
     replies = sent.select("message_id").join(parents, "message_id", "left")
     up = materialize(

@@ -33,3 +33,15 @@ def test_a_long_chain_and_an_empty_table(spark):
     got = thread_messages(spark.createDataFrame(chain, SCHEMA)).collect()
     assert all(r.conversation_id == 0 and r.depth == r.message_id == r.position for r in got)
     assert thread_messages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_deeper_quotes_bridge_lost_and_empty_messages(spark):
+    mail = [
+        (1, "Who has the key?"),
+        (3, "It hangs by the door.\n\n> Ask Kim, maybe.\n> > Who has the key?"),  # what it answers is lost
+        (4, None),
+        (5, "Found it.\n\n> \n>> It hangs by the\n>> door.\n>>> Ask Kim, maybe.\n>>>> Who has the key?"),  # answers an empty message
+    ]
+    got = {r.message_id: r for r in thread_messages(spark.createDataFrame([(*m, "h", 9) for m in mail], SCHEMA)).collect()}
+    assert {i: r.parent_id for i, r in got.items()} == {1: None, 3: 1, 4: None, 5: 3}
+    assert [got[i].text for i in (1, 3, 5)] == ["Who has the key?", "It hangs by the door.", "Found it."]
