@@ -109,14 +109,20 @@ def thread_messages(messages: DataFrame, span: int = 1 << 20) -> DataFrame:
     up = materialize(
         replies.select(
             "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
-            F.col("parent_id").isNotNull().cast("int").alias("depth"),
+            F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNull().alias("ended"),
         )
     )
-    while True:  # each round doubles how far up every message sees
-        above = up.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        seen = materialize(up.join(above, "top"))
-        up = seen.select("message_id", "parent_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
-        if seen.where("top != higher").isEmpty():
-            break
+    done, climbing = up.where("ended"), up.where("not ended")
+    while not climbing.isEmpty():  # each round doubles how far up the messages below see
+        above = done.union(climbing).select(
+            F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), "ended"
+        )
+        seen = materialize(
+            climbing.drop("ended").join(above, "top").select(
+                "message_id", "parent_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "ended"
+            )
+        )
+        done, climbing = done.union(seen.where("ended")), seen.where("not ended")
+    up = done.drop("ended")
     placed = number_rows(up.withColumnRenamed("top", "conversation_id"), "conversation_id", ["depth", "message_id"], "position")
     return placed.join(sent.select("message_id", "text"), "message_id")
