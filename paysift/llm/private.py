@@ -53,7 +53,13 @@ DISGUISE = re.compile(
     rf"|(?P<digits>\b{_DIGIT}(?:[ \t-]{_DIGIT})*\b)",
     re.IGNORECASE,
 )
-HINT = re.compile(rf"[\[({{<][ \t]*(?:at|dot|@|\.)[ \t]*[\])}}>]|[ \t]dot[ \t]|\b{_DIGIT}[ \t-]{_DIGIT}\b", re.IGNORECASE)
+# Whatever a rewritten stretch could be part of: a spelled digit counts next to any other digit.
+_BETWEEN = r"[ \t().-]*+"
+HINT = re.compile(
+    rf"[\[({{<][ \t]*(?:at|dot|@|\.)[ \t]*[\])}}>]|[ \t]dot[ \t]|\bplus[ \t]+(?:{_DIGIT}\b|[0-9])"
+    rf"|\b{_DIGIT}\b{_BETWEEN}(?:[0-9]|{_DIGIT}\b)|[0-9]{_BETWEEN}\b{_DIGIT}\b",
+    re.IGNORECASE,
+)
 
 
 class _Fold(dict):

@@ -52,6 +52,10 @@ def test_plain_spans_match_the_patterns():
         ("write to jane at example dot org now", "jane at example dot org", "email"),
         ("mail jаne@example.org", "jаne@example.org", "email"),  # a Cyrillic letter
         ("call plus one five five five zero one zero nine nine nine nine ok", "plus one five five five zero one zero nine nine nine nine", "phone"),
+        ("call plus 44 20 7946 0958 now", "plus 44 20 7946 0958", "phone"),
+        ("call +44 20 7946 095 eight now", "+44 20 7946 095 eight", "phone"),
+        ("card 4111 1111 1111 111 one here", "4111 1111 1111 111 one", "card"),
+        ("host 10.0.0.seven here", "10.0.0.seven", "ip"),
         ("on １０.0.0.１ here", "１０.0.0.１", "ip"),
     ],
 )
