@@ -1,16 +1,15 @@
-"""Remove passages that already occur earlier, with prefix-partitioned suffix trees.
-
-The suffixes of all documents, one from each word on, form a suffix tree whose
-nodes of depth ``window`` or more are the repeated passages. The tree is
-never held as a whole. Suffixes are split by a prefix of variable length: one
-word, or more where the words so far are so common that their subtree would not
-fit a task. Each task sorts its suffixes by the fingerprint of their first
-``window`` words, which puts the leaves below one deep node side by side. The first
-leaf in document order is the original; the others repeat it.
-
-Most suffixes occur once and can't lie below a deep node. They are sorted out
-first by anchors: of every window, the smallest short run of words. Equal windows
-have equal anchors, so a window whose anchor occurs once is unique.
+"""Remove passages that already occur earlier, found as repeated windows of words.
+
+A repeated passage of ``window`` words or more is covered by its windows of exactly
+that many, each of which is repeated too, so no suffix tree is built. The
+windows that begin at each word are split by a prefix of variable length: one
+word, or more where the words so far are so common that their windows would not
+fit a task. Each task sorts its windows by fingerprint, which puts equal ones
+side by side. The first in document order is the original; the others repeat it.
+
+Most windows occur once. They are sorted out first by anchors: of every window,
+the smallest short run of words. Equal windows have equal anchors, so a window
+whose anchor occurs once is unique.
 """
 
 from __future__ import annotations
