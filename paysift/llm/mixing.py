@@ -1,13 +1,16 @@
 """Mix sources to target weights with a low-discrepancy schedule of equal-token blocks.
 
 Each source's documents are shuffled and laid end to end, and that stream of
-words is cut into blocks of equal size. A schedule of slots decides which
+words is cut into blocks of equal size; a source too small for many such blocks
+has smaller ones and more slots instead. A schedule of slots decides which
 source comes next: golden-ratio points, mapped through the cumulative targets,
 give every stretch of the schedule nearly the target shares. The n-th slot of
 a source takes its n-th block and starts over when the blocks run out.
 
 All work is DataFrame operations. The number of slots is a parameter, so the
-schedule stays small however large the corpus is; blocks grow instead.
+schedule stays small however large the corpus is; blocks grow instead. Every
+source still has at least ``SOURCE_BLOCKS`` blocks, or one per word, so what is
+taken of it stays near its target.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from paysift.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
 SLOTS = 500_000
+SOURCE_BLOCKS = 500
 
 
 def word_count(text: Column) -> Column:
@@ -63,16 +67,19 @@ def source_targets(sizes: DataFrame, repeat_limit: int = 3) -> DataFrame:
 
 
 def slot_schedule(
-    spark: SparkSession, targets: DataFrame, block: int, slots: int, n_sources: int, repeat_limit: int
+    spark: SparkSession, targets: DataFrame, slots: int, n_sources: int, repeat_limit: int
 ) -> DataFrame:
-    """Which block of which source fills each slot: ``slot, rank, pass, block``."""
+    """Which block of which source fills each slot: ``slot, rank, pass, block``.
+
+    ``targets`` has ``rank``, ``blocks`` and ``turns``, the number of slots each source should get.
+    """
     upto = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.try_divide(F.sum("target").over(upto), F.sum("target").over(everything))
+    share = F.try_divide(F.sum("turns").over(upto), F.sum("turns").over(everything))
     intervals = (
         targets.withColumn("hi", share)
         .withColumn("lo", F.coalesce(F.lag("hi").over(Window.orderBy("rank")), F.lit(0.0)))
-        .select("rank", "lo", "hi", F.ceil(F.col("source_size") / block).alias("blocks"))
+        .select("rank", "lo", "hi", "blocks")
     )
     points = spark.range(slots).select(
         F.col("id").alias("slot"), (F.col("id") * GOLDEN % 1.0).alias("point")
@@ -116,10 +123,15 @@ def mix_sources(
         )
     )
     total, n_sources = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.count("rank")).first()
-    block = max(1, -(-total // slots))
-    n_slots = -(-total // block)
+    width = F.least(F.lit(max(1, -(-total // slots))), F.ceil(F.col("source_size") / SOURCE_BLOCKS))
+    targets = (
+        targets.withColumn("width", F.greatest(width, F.lit(1)))
+        .withColumn("blocks", F.ceil(F.col("source_size") / F.col("width")))
+        .withColumn("turns", F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), "source_size"), F.lit(0.0)))
+    )
+    n_slots = round(targets.agg(F.coalesce(F.sum("turns"), F.lit(0.0))).first()[0])
 
-    named = targets.withColumnRenamed("source", "_source")
+    named = targets.drop("blocks", "turns").withColumnRenamed("source", "_source")
     tagged = join_small(
         sized, named, F.col("source").eqNullSafe(F.col("_source")), small_rows=n_sources
     ).drop("_source")
@@ -149,20 +161,20 @@ def mix_sources(
                 F.when(
                     F.col("size") > 0,
                     F.sequence(
-                        F.floor(F.col("first") / block),
-                        F.floor((F.col("first") + F.col("size") - 1) / block),
+                        F.floor(F.col("first") / F.col("width")),
+                        F.floor((F.col("first") + F.col("size") - 1) / F.col("width")),
                     ),
                 ).otherwise(F.array(F.lit(-1).cast("long")))
             ),
         )
         .withColumn(
             "words",
-            F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block)
-            - F.greatest("first", F.col("block") * block),
+            F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * F.col("width"))
+            - F.greatest(F.col("first"), F.col("block") * F.col("width")),
         )
     )
     times = (
-        slot_schedule(spark, targets, block, n_slots, n_sources, repeat_limit)
+        slot_schedule(spark, targets, n_slots, n_sources, repeat_limit)
         .groupBy("rank", "block")
         .agg(F.count("slot").alias("times"))
     )
@@ -170,7 +182,7 @@ def mix_sources(
         "times", F.coalesce("times", F.lit(0))
     )
     row = ["doc_id", "source", "text_hash", "size", "source_size", "target"]
-    holds_first = F.col("block") == F.floor(F.col("first") / block)
+    holds_first = F.col("block") == F.floor(F.col("first") / F.col("width"))
     some = (
         taken.where("size > 0")
         .groupBy(*row, "cum_size")

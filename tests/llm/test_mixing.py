@@ -52,6 +52,17 @@ def test_small_sources_stop_at_three_times_their_size(spark):
     assert sum(r.taken for r in by_source["s1"]) == pytest.approx(18, abs=3)
 
 
+def test_small_sources_keep_their_share_of_a_large_corpus(spark):
+    rows = [(i, "w " * (50 if i % 4 == 1 else 1500)) for i in range(30)]  # a block holds more words than source s1
+    taken, target = {}, {}
+    for r in mix_sources(as_docs(spark, rows), slots=40).collect():
+        taken[r.source] = taken.get(r.source, 0) + r.taken
+        target[r.source] = r.target
+    assert target["s1"] < 33_000 / 40 * 2
+    for source in target:
+        assert taken[source] == pytest.approx(target[source], rel=0.02)
+
+
 def test_texts_without_words_and_empty_table(spark):
     got = mix_sources(as_docs(spark, [(1, None), (2, ""), (2, "")])).collect()
     assert [(r["size"], r.taken, r.copies) for r in got] == [(0, 0, 0)] * 3
