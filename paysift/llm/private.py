@@ -37,26 +37,29 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(
     zip(
-        "АВЕКМНОРСТУХаеорсухіјѕԁһԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧορν",
-        "ABEKMHOPCTYXaeopcyxijsdhqwABEZHIKMNOPTYXopv",
+        "АВЕКМНОРСТУХаекмортсухіјѕԁһԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικοπρτυχν",
+        "ABEKMHOPCTYXaekmoptcyxijsdhqwABEZHIKMNOPTYXaikonptuxv",
         strict=True,
     )
 )
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_OPEN, _CLOSE = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
+# Leading spaces only belong to a match that begins where they do, which keeps long runs linear.
+_OPEN, _CLOSE = r"(?:(?<![ \t])[ \t]++)?+[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
+INVISIBLE = "\u00ad\u200b-\u200f\u2060\ufeff"  # soft hyphen, zero-width characters and marks
 # Bare "at" and "dot" only count together, as in "name at host dot org".
 DISGUISE = re.compile(
     rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=[a-z0-9])[ \t]+at[ \t]+(?=[a-z0-9-]+(?:[ \t]+dot[ \t]+|{_OPEN}dot{_CLOSE})[a-z0-9]))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=[a-z0-9])[ \t]+dot[ \t]+(?=[a-z0-9]))"
     rf"|(?P<plus>\bplus[ \t]+(?={_DIGIT}\b|[0-9]))"
-    rf"|(?P<digits>\b{_DIGIT}(?:[ \t-]{_DIGIT})*\b)",
+    rf"|(?P<digits>\b{_DIGIT}(?:[ \t-]{_DIGIT})*\b)"
+    rf"|(?P<nothing>[{INVISIBLE}]+)",
     re.IGNORECASE,
 )
 # Whatever a rewritten stretch could be part of: a spelled digit counts next to any other digit.
 _BETWEEN = r"[ \t().-]*+"
 HINT = re.compile(
-    rf"[\[({{<][ \t]*(?:at|dot|@|\.)[ \t]*[\])}}>]|[ \t]dot[ \t]|\bplus[ \t]+(?:{_DIGIT}\b|[0-9])"
+    rf"[{INVISIBLE}]|[\[({{<][ \t]*(?:at|dot|@|\.)[ \t]*[\])}}>]|[ \t]dot[ \t]|\bplus[ \t]+(?:{_DIGIT}\b|[0-9])"
     rf"|\b{_DIGIT}\b{_BETWEEN}(?:[0-9]|{_DIGIT}\b)|[0-9]{_BETWEEN}\b{_DIGIT}\b",
     re.IGNORECASE,
 )
@@ -137,7 +140,7 @@ def _rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
                 digit = str(DIGIT_WORDS.index(word[0].lower()))
                 put(digit, m.start() + word.start(), m.start() + word.end(), False)
         else:
-            put({"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], m.start(), m.end(), False)
+            put({"at": "@", "dot": ".", "plus": "+", "nothing": ""}[m.lastgroup], m.start(), m.end(), False)
     put(text[at:], at, len(text), True)
     return "".join(out), begins, sources
 

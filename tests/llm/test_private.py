@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -51,6 +52,8 @@ def test_plain_spans_match_the_patterns():
         ("write to jane [at] example [dot] org now", "jane [at] example [dot] org", "email"),
         ("write to jane at example dot org now", "jane at example dot org", "email"),
         ("mail jаne@example.org", "jаne@example.org", "email"),  # a Cyrillic letter
+        ("mail jane\u200b@example.org", "jane\u200b@example.org", "email"),
+        ("mail кim@exa\u00admple.org", "кim@exa\u00admple.org", "email"),
         ("call plus one five five five zero one zero nine nine nine nine ok", "plus one five five five zero one zero nine nine nine nine", "phone"),
         ("call plus 44 20 7946 0958 now", "plus 44 20 7946 0958", "phone"),
         ("call +44 20 7946 095 eight now", "+44 20 7946 095 eight", "phone"),
@@ -65,6 +68,15 @@ def test_disguised_data_is_found_in_place(text, hidden, kind):
     assert (start, start + len(hidden), kind) in spans
 
 
+@pytest.mark.parametrize("filler", [" ", "\t", "[", "(", "[ ", "at ", "dot ", "@", "1", "1 ", "one ", "+", "\u200b"])
+def test_long_fillers_take_linear_time(filler):
+    start = time.monotonic()
+    hidden = "jane [at] example [dot] org"
+    _, spans = find_private(f"x {hidden}, " + filler * 300_000 + f"x, {hidden}")
+    assert (2, 2 + len(hidden), "email") in spans
+    assert time.monotonic() - start < 20
+
+
 def test_ordinary_prose_is_left_alone():
     text = "We met at noon. One of two dots was red, at least one. See you at seven two doors down."
     assert find_private(text) == ([], [])
