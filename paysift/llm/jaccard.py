@@ -15,6 +15,7 @@ key, where the sets are compared exactly.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,6 @@ from paysift.session import materialize, spread
 from paysift.sources.tables import read_table
 
 COUNTER_BITS = 20
-PART_BITS = 16
 TILE_TOKENS = 2_000_000
 # Classes of frequent tokens for sets of at least so many tokens.
 CLASSES = ((1, 0), (2, 1), (32, 4), (128, 16), (512, 64), (2048, 256), (8192, 1024))
@@ -64,7 +64,10 @@ def _counter(tokens: np.ndarray) -> np.ndarray:
 
 
 def _profile(docs: DataFrame, width: int) -> DataFrame:
-    """Set size of every document, and token counts of every task in parts of an array of counters."""
+    """Set size and fingerprint of every document, and the tokens that are frequent in each task.
+
+    A task names only counters well above its average, so it writes little, whatever it reads.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -72,39 +75,46 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
             for part in slices(batch, "text"):
                 tokens, first = shingle_sets(part.column("text"), width)
                 counts += np.bincount(_counter(tokens), minlength=len(counts))
+                same = [hashlib.blake2b(tokens[a:b].tobytes(), digest_size=16).digest() for a, b in zip(first, first[1:])]
                 nothing = pa.nulls(part.num_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first)), nothing.cast(pa.int32()), nothing.cast(pa.binary())],
-                    ["doc_id", "n_shingles", "part", "counts"],
+                    [part.column("doc_id"), pa.array(np.diff(first)), pa.array(same, pa.binary()),
+                     nothing.cast(pa.int32()), nothing.cast(pa.int64())],
+                    ["doc_id", "n_shingles", "same", "counter", "count"],
                 )
-        for k, held in enumerate(counts.reshape(-1, 1 << PART_BITS)):
-            row = {"doc_id": [None], "n_shingles": [None], "part": [k], "counts": [held.astype("<i8").tobytes()]}
-            yield pa.RecordBatch.from_pydict(
-                row, pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
-            )
+        often = np.flatnonzero(counts > 3 * counts.mean() + 1)
+        nothing = pa.nulls(len(often))
+        yield pa.RecordBatch.from_arrays(
+            [nothing.cast(pa.int64()), nothing.cast(pa.int64()), nothing.cast(pa.binary()),
+             pa.array(often.astype("i4")), pa.array(counts[often])],
+            ["doc_id", "n_shingles", "same", "counter", "count"],
+        )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, part int, counts binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, same binary, counter int, count long")
 
 
-def _token_counts(profile: DataFrame) -> np.ndarray:
-    """Add up the counters of all tasks. Their number is fixed, whatever the corpus holds."""
+def _token_ranks(profile: DataFrame) -> tuple[np.ndarray, int]:
+    """The order of tokens by their counter, and the rank from which on they are frequent."""
+    mean = (profile.agg(F.sum("n_shingles")).first()[0] or 0) / (1 << COUNTER_BITS)
+    counts = np.zeros(1 << COUNTER_BITS)
+    named = profile.where("counter is not null").groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
+    counts[named.column("counter").to_numpy()] = named.column("count").to_numpy()  # one row per counter at most
+    return np.log2(counts + 1).astype(np.int8), int(np.log2(2 * mean + 16)) + 1
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column("part"), batch.column("counts"), strict=True):
-                key = part.as_py()
-                sums[key] = sums.get(key, 0) + np.frombuffer(counts.as_py(), "<i8")
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array(list(sums), pa.int32()), "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())}
-        )
 
-    parts = profile.where("part is not null").select("part", "counts").mapInArrow(add, "part int, counts binary")
-    summed = parts.repartition(1 << (COUNTER_BITS - PART_BITS), "part").mapInArrow(add, "part int, counts binary")
-    out = np.zeros((1 << (COUNTER_BITS - PART_BITS), 1 << PART_BITS), np.int64)
-    for part, counts in summed.collect():
-        out[part] = np.frombuffer(counts, "<i8")
-    return out.ravel()
+def _copies(profile: DataFrame) -> DataFrame:
+    """``doc_id, original``: documents whose set a document with a smaller id has too.
+
+    An id with several different texts isn't merged.
+    """
+    by_id = profile.where("doc_id is not null and n_shingles > 0").groupBy("doc_id").agg(
+        F.min("same").alias("same"), F.max("same").alias("other")
+    )
+    single = materialize(by_id.where("same = other").select("doc_id", "same"))
+    originals = materialize(
+        single.groupBy("same").agg(F.min("doc_id").alias("original"), F.count("doc_id").alias("n")).where("n > 1").drop("n")
+    )
+    return join_small(single, originals, "same").where("doc_id != original").select("doc_id", "original")
 
 
 def prefix_keys(
@@ -181,61 +191,45 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     Texts without words, null ones included, have no shingles and link with
     nothing, and so do rows with a null id. Rows that share an id are one vertex.
 
-    Copies within a slice of the input are linked to their first one there and not
-    indexed, which keeps groups of copies small. Groups whose sets would
-    not fit a task are compared tile by tile.
+    Documents with equal sets are linked to the first of them, and only that one is indexed
+    and compared. Groups whose sets would not fit a task are compared tile by tile.
+    ``percent`` must be above 50.
     """
+    if percent <= 50:
+        raise ValueError("sets can only be joined at more than 50 percent similarity")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profile = materialize(_profile(spread(docs), width))
-    counts = _token_counts(profile)
-    rank = np.log2(counts + 1).astype(np.int8)
-    frequent = int(np.log2(2 * counts.mean() + 16)) + 1
+    rank, frequent = _token_ranks(profile)
+    copies = materialize(_copies(profile))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = part.column("doc_id").to_numpy()
                 tokens, first = shingle_sets(part.column("text"), width)
-                seen: dict[bytes, int] = {}
-                keep = np.zeros(len(ids), bool)
-                copy, original = [], []
-                for i in np.argsort(ids, kind="stable"):
-                    if first[i + 1] > first[i]:
-                        known = seen.setdefault(tokens[first[i] : first[i + 1]].tobytes(), i)
-                        if known == i:
-                            keep[i] = True
-                        else:
-                            copy.append(ids[i])
-                            original.append(ids[known])
-                size = np.diff(first)
-                kept = np.concatenate([[0], np.cumsum(size * keep)])
-                key, of, pair = prefix_keys(tokens[np.repeat(keep, size)], kept, rank, frequent, percent)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "kind": pa.array(np.concatenate([pair.astype("i1"), np.full(len(copy), 2, "i1")])),
-                        "key": pa.array(np.concatenate([key.view("i8"), np.array(original, "i8")])),
-                        "doc_id": pa.array(np.concatenate([ids[of], np.array(copy, "i8")])),
-                    }
+                key, of, pair = prefix_keys(tokens, first, rank, frequent, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pair), pa.array(key.view("i8")), pa.array(ids[of])], ["pair", "key", "doc_id"]
                 )
 
     known = docs.where("doc_id is not null")
-    keys = materialize(spread(known).mapInArrow(index, "kind byte, key long, doc_id long"))
+    all_keys = spread(known).mapInArrow(index, "pair boolean, key long, doc_id long")
+    keys = materialize(join_small(all_keys, copies.select("doc_id"), "doc_id", "left_anti"))
     # A rare token has few holders, so a window is safe. Combinations may be shared by a large group of
     # near copies; their smallest holder is found by an aggregate and joined back.
     holders = Window.partitionBy("key")
     rare = (
-        keys.where("kind = 0").select("key", "doc_id", F.min("doc_id").over(holders).alias("leader"), F.count("key").over(holders).alias("n"))
+        keys.where("not pair").select("key", "doc_id", F.min("doc_id").over(holders).alias("leader"), F.count("key").over(holders).alias("n"))
     ).where("n > 1")
-    combined = keys.where("kind = 1").select("key", "doc_id")
+    combined = keys.where("pair").select("key", "doc_id")
     leaders = combined.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("key").alias("n")).where("n > 1")
     members = materialize(
         rare.select("doc_id", "leader").union(combined.join(leaders, "key").select("doc_id", "leader")).distinct()
     )
     links = materialize(_verified_links(known, profile, members, width, percent))
-    copies = keys.where("kind = 2").select(F.col("doc_id").alias("a"), F.col("key").alias("b"))
-    components = connected_components(links.union(copies))
+    components = connected_components(links.union(copies.select(F.col("doc_id").alias("a"), F.col("original").alias("b"))))
     return (
-        profile.where("part is null")
+        profile.where("counter is null")
         .select("doc_id", "n_shingles")
         .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from paysift.llm.ranges import unit
 from paysift.llm.vectors import finite, matrix
-from paysift.session import materialize
+from paysift.session import materialize, spread
 from paysift.sources.tables import read_table
 
 TRAINING_ROWS = 20_000  # vectors that the centroids are fitted on, at most
@@ -275,7 +275,7 @@ def _search(entries: DataFrame, n: int, queries: DataFrame, size: int, k: int, c
         "*", F.pmod(F.xxhash64("same"), of_shelf).cast("int").alias("tile"),
         F.explode(F.sequence(F.lit(0), F.lit(query_tiles - 1))).alias("query_tile"),
     )
-    routed = queries.mapInArrow(route, _with(queries, shelf="int", tile="int", wanted="binary")).withColumn(
+    routed = spread(queries).mapInArrow(route, _with(queries, shelf="int", tile="int", wanted="binary")).withColumn(
         "query_tile", F.pmod(F.xxhash64("same"), F.lit(query_tiles)).cast("int")
     )
     return placed.groupBy(*keys).cogroup(routed.groupBy(*keys)).applyInArrow(score, "same string, members array<long>, score double")

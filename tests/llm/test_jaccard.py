@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from paysift.llm.jaccard import jaccard_components
+from paysift.llm.jaccard import _copies, _profile, jaccard_components
 from tests.llm.made import as_docs, made_texts, smallest_reachable, words
 
 
@@ -44,3 +44,18 @@ def test_null_id_links_with_nothing_and_empty_table(spark):
     got = jaccard_components(as_docs(spark, [(None, "a b c d e f"), (2, "a b c d e f")])).collect()
     assert {(r.doc_id, r.component_id) for r in got} == {(None, None), (2, 2)}
     assert jaccard_components(as_docs(spark, [])).collect() == []
+
+
+def test_equal_texts_in_many_partitions_are_one_set(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(i, text.upper() if i % 3 else text) for i in range(5, 205)] + [(300, text + " end"), (300, "other"), (301, None)]
+    table = as_docs(spark, rows).repartition(40)
+    copies = _copies(_profile(table, 5)).collect()
+    assert {tuple(r) for r in copies} == {(i, 5) for i in range(6, 205)}
+    got = jaccard_components(table).collect()
+    assert {r.component_id for r in got if r.doc_id != 301} == {5}
+
+
+def test_low_similarity_is_refused(spark):
+    with pytest.raises(ValueError, match="50 percent"):
+        jaccard_components(as_docs(spark, []), percent=50)

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from paysift.llm.mixing import mix_sources
 from tests.llm.made import as_docs
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -18,7 +20,8 @@ def prose(i, n=120):
 def folder(spark, workdir):
     rows = [(i, prose(i)) for i in range(40)]
     rows += [(100, prose(3) + " end"), (101, prose(3)), (102, "too short"), (103, None), (104, prose(50) + " jane@example.org")]
-    as_docs(spark, rows).write.parquet(f"{workdir}/documents.parquet")
+    own_names = {"key": "_id", "size": "_source", "part": "row", "rank": "copies"}  # names that a stage might use itself
+    as_docs(spark, rows).withColumnsRenamed(own_names).write.parquet(f"{workdir}/documents.parquet")
     labels = [(i, 1, 0) for i in range(20)] + [(102, 0, 0)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
     return workdir
@@ -35,7 +38,10 @@ def test_stages_keep_columns_and_take_effect(spark, folder):
     assert [r.text[-8:] for r in masked.where("doc_id = 104").collect()] == [" <email>"]
     mixed = stages["source mixture"](spark, masked, folder)
     assert good.columns == single.columns == masked.columns == mixed.columns == docs.columns
-    assert mixed.count() > 0
+    wanted = {r.source: r.target for r in mix_sources(masked).collect()}
+    got = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert got.keys() == wanted.keys()
+    assert all(abs(got[s] - wanted[s]) <= 3 * 120 for s in wanted), (got, wanted)  # a document has 120 words
 
 
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no tokenizer files")
