@@ -43,19 +43,16 @@ def private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources does, whole."""
     taken = materialize(
-        mix_sources(docs).where("copies > 0").groupBy(
-            F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash")
-        ).agg(F.max("copies").alias("_copies"))
+        mix_sources(docs).where("copies > 0").groupBy("doc_id", "source", "text_hash").agg(F.max("copies").alias("copies"))
     )
+    whole = docs.select(F.struct("*").alias("row"))
     same = (
-        F.col("doc_id").eqNullSafe(F.col("_id"))
-        & F.col("source").eqNullSafe(F.col("_source"))
-        & (F.xxhash64("text") == F.col("_hash"))
+        F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+        & F.col("row.source").eqNullSafe(F.col("source"))
+        & (F.xxhash64("row.text") == F.col("text_hash"))
     )
-    repeated = join_small(docs, taken, same).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    )
-    return repeated.select(*docs.columns)
+    repeated = join_small(whole, taken, same).select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    return repeated.select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A window with no partition key moves every row into one task. Here the rows
 are range-partitioned on the ordering key (Spark samples the key to place the
 boundaries), each range is summed on its own, the range totals become
 offsets, and a window per range adds its offset. Every task holds about
-``rows_per_range`` rows, so the work spreads however many rows there are.
+``rows_per_range`` rows at most, and all cores take part unless the table is tiny.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from paysift.operators.joins import join_small
 from paysift.session import materialize
 
 ROWS_PER_RANGE = 2_000_000
+SMALLEST_RANGE = 20_000  # below this, more tasks cost more than they save
 
 
 def running_totals(
@@ -37,7 +38,8 @@ def running_totals(
     keys = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     base = df if materialized else materialize(df)
     n = base.count()
-    ranges = max(1, math.ceil(n / rows_per_range))
+    cores = base.sparkSession.sparkContext.defaultParallelism
+    ranges = max(1, math.ceil(n / rows_per_range), min(cores, n // SMALLEST_RANGE))
     if ranges == 1:
         ranged = base.withColumn("_range", F.lit(0))
     else:
