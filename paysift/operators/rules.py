@@ -273,6 +273,9 @@ def rule_three_sigma_global(raw: DataFrame, k: float = SIGMA_MULTIPLIER) -> Data
 # ---------------------------------------------------------------- all rules
 
 
+ALERT_COLUMNS = ("txn_id", "batch_id", "step", "nameOrig", "amount")
+
+
 def velocity_rows(raw: DataFrame, min_count: int = VELOCITY_MIN_COUNT) -> DataFrame:
     """Every transaction belonging to a qualifying (sender, hour) group.
 
@@ -288,9 +291,10 @@ def combined_alerts(
     min_amount: float = ZERO_BALANCE_MIN_AMOUNT,
     min_count: int = VELOCITY_MIN_COUNT,
     k: float = SIGMA_MULTIPLIER,
+    columns: tuple[str, ...] = ALERT_COLUMNS,
 ) -> DataFrame:
-    """One alert table: every row hit by any rule, once per rule that hits it."""
-    cols = ["txn_id", "batch_id", "step", "nameOrig", "amount"]
+    """One alert table: every row hit by any rule, once per rule that hits it, with ``columns`` of the row."""
+    cols = list(columns)
     zero = raw.filter(zero_balance_condition(min_amount)).select(
         F.lit("zero_balance").alias("rule"), *cols
     )

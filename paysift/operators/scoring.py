@@ -9,9 +9,9 @@ rows it stops before producing or writing anything.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions import round_half_even
@@ -30,7 +30,7 @@ from paysift.schema import (
     SCORING_MIN_ROWS,
 )
 from paysift.session import materialize, spread
-from paysift.sources.tables import replace_rows
+from paysift.sources.tables import read_any, replace_rows
 
 SCORED_OUTPUT = (
     "txn_id",
@@ -58,6 +58,8 @@ class ScoringRun:
     space: FeatureSpace
     forest: IsolationForest
     offset: float
+    lowest: float  # decisions of the fitted rows
+    highest: float
     scored: DataFrame
 
 
@@ -83,6 +85,15 @@ def risk_from_decision(decision: str, lo: float, hi: float):
     return round_half_even(F.lit(100.0) * (F.lit(hi) - F.col(decision)) / F.lit(hi - lo), 2)
 
 
+def scored_columns(lo: float, hi: float) -> list[Column]:
+    """The outlier flag and the risk, limited to 0-100, of rows with a ``decision``."""
+    risk = risk_from_decision("decision", lo, hi)
+    return [
+        F.when(F.col("decision") < 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("ml_fraud_flag"),
+        F.when(risk.isNotNull(), F.least(F.greatest(risk, F.lit(0.0)), F.lit(100.0))).alias("ml_risk_score"),
+    ]
+
+
 def score_transactions(
     raw: DataFrame,
     contamination: float = FOREST_CONTAMINATION,
@@ -90,8 +101,9 @@ def score_transactions(
     sample_size: int = FOREST_SAMPLE_SIZE,
     seed: int = FOREST_SEED,
     min_rows: int = SCORING_MIN_ROWS,
+    also: tuple[str, ...] = (),
 ) -> ScoringRun:
-    """Fit and score; ``scored`` has the columns of :data:`SCORED_OUTPUT`.
+    """Fit and score; ``scored`` has the columns of :data:`SCORED_OUTPUT` and those of ``raw`` named in ``also``.
 
     Raises :class:`NotEnoughRows` below ``min_rows`` scoring rows.
     """
@@ -105,10 +117,10 @@ def score_transactions(
     bounds = with_decision.agg(F.min("decision").alias("lo"), F.max("decision").alias("hi")).first()
     scored = with_decision.select(
         *[c for c in SCORED_OUTPUT if c not in ("ml_fraud_flag", "ml_risk_score")],
-        F.when(F.col("decision") < 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("ml_fraud_flag"),
-        risk_from_decision("decision", bounds["lo"], bounds["hi"]).alias("ml_risk_score"),
+        *scored_columns(bounds["lo"], bounds["hi"]),
+        *also,
     )
-    return ScoringRun(space, forest, offset, scored)
+    return ScoringRun(space, forest, offset, bounds["lo"], bounds["hi"], scored)
 
 
 def run_scoring_job(raw: DataFrame, output_path: str, **params) -> ScoringRun:
@@ -120,4 +132,4 @@ def run_scoring_job(raw: DataFrame, output_path: str, **params) -> ScoringRun:
     """
     run = score_transactions(raw, **params)
     replace_rows(run.scored, output_path)
-    return ScoringRun(run.space, run.forest, run.offset, raw.sparkSession.read.parquet(output_path))
+    return replace(run, scored=read_any(raw.sparkSession, output_path))

@@ -12,7 +12,7 @@ every candidate's counts, and an empty table still yields seven rows of zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions import half_even_percent_label, is_number, valid_label
@@ -124,6 +124,69 @@ def best_threshold_exhaustive(
     return scored.orderBy(F.asc("total_cost"), F.asc("threshold")).limit(1)
 
 
+def cutoff_costs(rows: DataFrame, score: str, cutoffs) -> DataFrame:
+    """Cost of alerting on ``score`` above each cutoff, and whether it is the cheapest; the smallest wins a tie."""
+    counts = confusion_counts(rows.select(F.col(score).alias("amount"), "isFraud"), sorted(cutoffs))
+    costs = counts.withColumn("total_cost", cost(F.col("fp"), F.col("fn")))
+    cheapest = F.min(F.struct("total_cost", "threshold")).over(Window.partitionBy(F.lit(0)))  # one row per cutoff
+    return costs.select(
+        F.col("threshold").alias("cutoff"), "tp", "fp", "fn", "total_cost",
+        (cheapest["threshold"] == F.col("threshold")).alias("recommended"),
+    )
+
+
+def threshold_backtest(
+    raw: DataFrame,
+    thresholds=THRESHOLD_CANDIDATES,
+    fp_cost: float = FALSE_ALARM_COST,
+    fn_cost: float = MISSED_FRAUD_COST,
+) -> DataFrame:
+    """What each day would have cost with the threshold that was cheapest on all days before it.
+
+    A day is 24 hours of ``step``, numbered from 1. One row per day with usable rows that has an earlier such
+    day: the chosen ``threshold`` (the smallest on a tie), its counts and cost on the day, and
+    ``best_cost``, the lowest cost of any candidate on the day. The table is reduced to one vector of counts
+    per day, and running totals of these vectors give the counts of all earlier days.
+    """
+    fraud, legit = _labelled(raw)
+    candidates = sorted(thresholds)
+    amount = F.col("amount")
+    counts = {}
+    for i, t in enumerate(candidates):
+        counts[f"tp{i}"] = F.count_if(fraud & (amount > F.lit(t)))
+        counts[f"fp{i}"] = F.count_if(legit & (amount > F.lit(t)))
+        counts[f"fn{i}"] = F.count_if(fraud & (amount <= F.lit(t)))
+    daily = (
+        raw.where(fraud | legit)
+        .groupBy((F.floor((F.col("step") - 1) / 24) + 1).cast("bigint").alias("day"))
+        .agg(F.count(F.lit(1)).alias("used"), *[c.alias(name) for name, c in counts.items()])
+    )
+    known = running_totals(daily, "day", ["used", *counts])
+
+    def before(name: str) -> Column:
+        return F.col(f"cum_{name}") - F.col(name)
+
+    def options(value) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    cost(value(f"fp{i}"), value(f"fn{i}"), fp_cost, fn_cost).alias("total_cost"),
+                    F.lit(t).cast("bigint").alias("threshold"),
+                    *[F.col(f"{name}{i}").alias(name) for name in ("tp", "fp", "fn")],
+                )
+                for i, t in enumerate(candidates)
+            ]
+        )
+
+    chosen = known.where(before("used") > 0).select(
+        "day", F.array_min(options(before)).alias("then"), F.array_min(options(F.col))["total_cost"].alias("best_cost")
+    )
+    return chosen.select(
+        "day", "then.threshold", "then.tp", "then.fp", "then.fn",
+        cost(F.col("then.fp"), F.col("then.fn"), fp_cost, fn_cost).alias("total_cost"), "best_cost",
+    )
+
+
 # DuckDB statements stating the sweep over the stored table.
 THRESHOLD_REPORT_SQL = """
 WITH c(position, threshold) AS (
@@ -186,3 +249,27 @@ FROM c
 ORDER BY total_cost, threshold
 LIMIT 1
 """
+
+THRESHOLD_BACKTEST_SQL = """
+WITH r AS (
+  SELECT CAST(floor((step - 1) / 24.0) + 1 AS BIGINT) AS day, amount, isFraud FROM txn_feed
+  WHERE amount IS NOT NULL AND NOT isnan(amount) AND isFraud IN (0, 1)
+), c(threshold) AS (
+  VALUES (10000), (50000), (100000), (250000), (500000), (1000000), (2000000)
+), d AS (
+  SELECT day, threshold,
+         count(*) FILTER (WHERE amount > threshold AND isFraud = 1) AS tp,
+         count(*) FILTER (WHERE amount > threshold AND isFraud = 0) AS fp,
+         count(*) FILTER (WHERE amount <= threshold AND isFraud = 1) AS fn
+  FROM r, c GROUP BY day, threshold
+), e AS (
+  SELECT t.day, p.threshold, sum(20 * p.fp + 500 * p.fn) AS earlier
+  FROM (SELECT DISTINCT day FROM d) t JOIN d p ON p.day < t.day GROUP BY t.day, p.threshold
+), f AS (
+  SELECT day, threshold FROM e QUALIFY row_number() OVER (PARTITION BY day ORDER BY earlier, threshold) = 1
+)
+SELECT d.day, CAST(d.threshold AS BIGINT) AS threshold, CAST(d.tp AS BIGINT) AS tp, CAST(d.fp AS BIGINT) AS fp,
+       CAST(d.fn AS BIGINT) AS fn, CAST(20 * d.fp + 500 * d.fn AS DOUBLE) AS total_cost,
+       CAST((SELECT min(20 * b.fp + 500 * b.fn) FROM d b WHERE b.day = d.day) AS DOUBLE) AS best_cost
+FROM f JOIN d USING (day, threshold)
+"""

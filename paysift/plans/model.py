@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysift.operators import features, forest, scoring
+from paysift.operators import features, forest, scoring, stored_model, thresholds
 from paysift.session import scratch_path
 from paysift.sources.tables import read_transactions
 
+LAST_FIT = "2026-03-31 00:00:00"  # when the model was last fitted, in the ingestion host's local time
+RISK_CUTOFFS = tuple(range(10, 100, 10))
+
 
 def type_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normalized type, its code-point rank and whether it is the dropped reference."""
@@ -50,3 +54,32 @@ def decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scored table, every scoring row with its outlier flag and 0-100 risk, and read it back."""
     return scoring.run_scoring_job(read_transactions(spark, data_dir), scratch_path(spark, "scored")).scored
+
+
+def score_new_transactions(spark: SparkSession, data_dir: str, last_fit: str = LAST_FIT) -> DataFrame:
+    """Rows ingested since the last fit, scored by the stored model and appended to the scored table.
+
+    The nightly part fits on the rows before ``last_fit``, writes the scored table and stores the model. With too few rows
+    there is no model, and no row is scored.
+    """
+    raw = read_transactions(spark, data_dir)
+    since = F.lit(last_fit).cast("timestamp_ntz")
+    scored, models = scratch_path(spark, "scored"), scratch_path(spark, "models")
+    try:
+        run = scoring.run_scoring_job(raw.where(F.col("ingested_at") < since), scored)
+    except scoring.NotEnoughRows:
+        empty = scoring.prepare_scoring_rows(raw).limit(0).withColumn("decision", F.lit(0.0))
+        return empty.select(*stored_model.ROW_COLUMNS, *scoring.scored_columns(0.0, 1.0))
+    stored_model.save_model(spark, run, models)
+    stored_model.score_appended(raw, stored_model.load_model(spark, models), scored, since=last_fit)
+    return spark.read.parquet(scored).where(F.col("ingested_at") >= since)
+
+
+def risk_cutoff_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of alerting above each of nine risk scores, and which one is cheapest."""
+    raw = read_transactions(spark, data_dir)
+    try:
+        scored = scoring.score_transactions(raw, also=("isFraud",)).scored
+    except scoring.NotEnoughRows:
+        return thresholds.cutoff_costs(raw.withColumn("ml_risk_score", F.lit(0.0)), "ml_risk_score", RISK_CUTOFFS).limit(0)
+    return thresholds.cutoff_costs(scored, "ml_risk_score", RISK_CUTOFFS)

@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import rules
+from paysift.operators import alerts, networks, rules
 from paysift.schema import RULES_MIN_ROWS, SCORING_MIN_ROWS
 from paysift.sources.tables import read_transactions
 
 log = logging.getLogger(__name__)
 
+LAST_RUN = "2026-03-31 00:00:00"  # when the rules last ran, in the ingestion host's local time
+
 
 def rule_zero_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 1: the five largest zero-balance transfers."""
@@ -75,6 +77,21 @@ def combined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.combined_alerts(read_transactions(spark, data_dir))
 
 
+def alert_precision_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule: hits, hits labelled fraud and not fraud, and the precision."""
+    return alerts.alert_precision_by_rule(read_transactions(spark, data_dir))
+
+
+def alert_changes(spark: SparkSession, data_dir: str, last_run: str = LAST_RUN) -> DataFrame:
+    """Alerts that are new since the last run, and earlier ones that no longer hold."""
+    return alerts.alert_changes(read_transactions(spark, data_dir), last_run)
+
+
+def mule_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts tied together by fraudulent transfers, with their network and number of senders."""
+    return networks.mule_networks(read_transactions(spark, data_dir))
+
+
 def volume_guard_frame(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """One row: the row count and whether it suffices for the rules and for scoring."""
     return raw.agg(F.count(F.lit(1)).alias("row_count")).select(

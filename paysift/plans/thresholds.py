@@ -32,3 +32,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_threshold_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed amount that, used as the threshold, gives the lowest total cost."""
     return thresholds.best_threshold_exhaustive(read_transactions(spark, data_dir))
+
+
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's cost with the threshold that was cheapest on the days before it."""
+    return thresholds.threshold_backtest(read_transactions(spark, data_dir))
