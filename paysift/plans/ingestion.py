@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import enrich, ledger
 from paysift.functions import balance_anomaly_flag
-from paysift.schema import FEED_COLUMNS
-from paysift.session import materialize
+from paysift.operators import enrich, ledger, rules
+from paysift.schema import FEED_COLUMNS, MONEY_FIELDS, TRANSACTION_FIELDS, WHOLE_FIELDS
+from paysift.session import materialize, scratch_path
 from paysift.sources import feed, landing
 from paysift.sources.tables import read_feed_batches, read_landed_lines, read_transactions
 
@@ -27,10 +27,20 @@ def balance_mismatch_tolerant(spark: SparkSession, data_dir: str, tolerance: flo
     )
 
 
+def conform_into(raw: DataFrame, valid_path: str, quarantine_path: str) -> None:
+    """Append valid rows to one table and the others, with a reason, to the quarantine."""
+    valid, quarantined = enrich.split_valid(raw)
+    quarantined.write.mode("append").parquet(quarantine_path)
+    valid.write.mode("append").parquet(valid_path)
+
+
 def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored row checked against the ten-field schema, with a reason when invalid."""
-    raw = read_transactions(spark, data_dir)
-    return enrich.conform_transactions(raw).select("txn_id", "batch_id", "valid", "reason")
+    """Split the stored rows by the ten-field schema into two tables; returns the verdict on each row from them."""
+    valid, quarantine = scratch_path(spark, "conformed"), scratch_path(spark, "quarantine")
+    conform_into(read_transactions(spark, data_dir), valid, quarantine)
+    keys = ["txn_id", "batch_id"]
+    good = spark.read.parquet(valid).select(*keys, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    return good.union(spark.read.parquet(quarantine).select(*keys, F.lit(False), "reason"))
 
 
 def dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,24 +68,19 @@ def bad_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.bad_feed_payloads(read_feed_batches(spark, data_dir))
 
 
-def _landed(spark: SparkSession, data_dir: str):
-    lines = landing.attach_headers(read_landed_lines(spark, data_dir))
-    return landing.parse_landed_lines(lines)
-
-
 def load_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, enriched rows of the landed CSV files, bound by header name."""
-    loaded, _ = _landed(spark, data_dir)
-    return loaded.select(*landing.LOADED_COLUMNS)
+    """Load the landed CSV files into a raw table, and return its rows: valid, enriched, bound by header name."""
+    raw = scratch_path(spark, "raw")
+    load_csv_into(landing.attach_headers(read_landed_lines(spark, data_dir)), raw, scratch_path(spark, "quarantine"))
+    return spark.read.parquet(raw)
 
 
 def reject_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV data lines that fail validation, with the reason."""
-    _, rejected = _landed(spark, data_dir)
-    return rejected
+    return landing.parse_landed_lines(landing.attach_headers(read_landed_lines(spark, data_dir)))[1]
 
 
-def load_csv_into(spark: SparkSession, lines: DataFrame, raw_path: str, quarantine_path: str) -> int:
+def load_csv_into(lines: DataFrame, raw_path: str, quarantine_path: str) -> int:
     """Append valid landed rows to the raw table and rejected lines to the quarantine.
 
     Both outputs come from one materialized check, so every data line lands in
@@ -84,11 +89,62 @@ def load_csv_into(spark: SparkSession, lines: DataFrame, raw_path: str, quaranti
     checked = materialize(landing.check_landed_lines(lines))
     good = checked.filter(F.col("reason").isNull()).select(*landing.LOADED_COLUMNS)
     bad = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    good.write.mode("append").parquet(raw_path)
     bad.write.mode("append").parquet(quarantine_path)
+    good.write.mode("append").parquet(raw_path)
     return good.count()
 
 
+LOAD_COLUMNS = ("source", "origin", "position", *TRANSACTION_FIELDS, "balance_anomaly_flag", "ingested_at", "reason", "line")
+
+
+def load_sources(lines: DataFrame, responses: DataFrame, path: str) -> None:
+    """Load landed CSV lines and feed responses into one table, in one commit.
+
+    ``lines`` come from :func:`paysift.sources.landing.read_landed_files` or ``attach_headers``. The table is partitioned by
+    ``outcome``: ``valid`` rows are the raw transactions, ``rejected`` are lines and records that failed validation, and
+    ``undecodable`` are responses without a readable body, the last two with a ``reason``. All are
+    written by one job, so a load that fails leaves nothing behind.
+
+    ``source`` is ``file`` or ``feed``, ``origin`` the file's name or the fetch's batch id, and ``position`` the
+    line number or the place in the response.
+    """
+    stamp = F.localtimestamp()
+    nothing = F.lit(None).cast("string")
+    checked = landing.check_landed_lines(lines, stamp)
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
+    from_files = checked.select(
+        outcome.alias("outcome"), F.lit("file").alias("source"), F.col("file_name").alias("origin"),
+        F.col("line_no").alias("position"), *TRANSACTION_FIELDS, "balance_anomaly_flag", "ingested_at", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    )
+    decoded = feed.decode_responses(responses).withColumnRenamed("reason", "fault")
+    records = enrich.enrich_transactions(enrich.conform_transactions(decoded), ingested_at=stamp)
+    undecodable = F.col("kind") == "bad"
+    from_feed = records.select(
+        F.when(undecodable, "undecodable").when(F.col("valid"), "valid").otherwise("rejected").alias("outcome"),
+        F.lit("feed").alias("source"), F.col("batch_id").cast("string").alias("origin"), "position",
+        *TRANSACTION_FIELDS, "balance_anomaly_flag", "ingested_at",
+        F.when(undecodable, F.col("fault")).otherwise(F.col("reason")).alias("reason"), nothing.alias("line"),
+    )
+    from_files.unionByName(from_feed).write.mode("append").partitionBy("outcome").parquet(path)
+
+
+def loaded(spark: SparkSession, path: str, outcome: str = "valid") -> DataFrame:
+    """Rows of one outcome in a table that :func:`load_sources` wrote."""
+    whole = {name: "bigint" for name in ("position", *WHOLE_FIELDS, "balance_anomaly_flag")}
+    kinds = whole | {name: "double" for name in MONEY_FIELDS} | {"ingested_at": "timestamp_ntz"}
+    schema = ", ".join(f"{name} {kinds.get(name, 'string')}" for name in (*LOAD_COLUMNS, "outcome"))
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome).drop("outcome")
+
+
+def load_sources_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed files and feed responses into one raw table and raise all fraud alerts over it."""
+    path = scratch_path(spark, "loaded")
+    load_sources(landing.attach_headers(read_landed_lines(spark, data_dir)), read_feed_batches(spark, data_dir), path)
+    columns = ("source", "origin", "position", "step", "nameOrig", "amount")
+    return rules.combined_alerts(loaded(spark, path), columns=columns)
+
+
 _FLAG_SQL = """CASE WHEN oldbalanceOrg IS NOT NULL AND amount IS NOT NULL AND newbalanceOrig IS NOT NULL
             AND NOT isnan(oldbalanceOrg) AND NOT isnan(amount) AND NOT isnan(newbalanceOrig)
             AND {test} THEN 0 ELSE 1 END"""

@@ -8,18 +8,19 @@ header. Lines that fail go to a quarantine with the reason, so together the
 loaded and rejected lines cover every data line.
 
 The parser works on rows of ``(file_name, line_no, line)``. Such rows come
-either from a stored table of landed lines or from files on disk through
-:func:`read_landed_files`, which reads each file whole and splits it.
+either from a stored table of landed lines or from files on disk. Large files are
+read in byte ranges by :func:`read_landed_files`; streams take small files whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.functions import balance_anomaly_flag, normalize_type
+from paysift.operators.joins import join_small
 from paysift.schema import MONEY_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS, WHOLE_FIELDS
-from paysift.session import spread
+from paysift.session import materialize, spread
 
 # One CSV field: a double-quoted run (quotes doubled inside) or a run without commas,
 # starting at the line start or right after a comma (a lookbehind, so an empty field
@@ -43,11 +44,34 @@ LOADED_COLUMNS = (
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files under ``path`` as data lines with their file's header.
 
-    Each file is read whole (landed files are small) and split on line feeds;
+    Spark cuts large files into byte ranges, so many tasks read one file. A first pass counts the lines of
+    every range and keeps its first line. Running counts then give each line its number in the file, and the first
+    line of the first range is the header. Returns ``(file_name, line_no, line, header)`` for lines 2 onward;
     a carriage return stays on its line for the parser to drop.
     """
-    files = spark.read.text(path, wholetext=True)
-    return lines_of_files(files.select(F.input_file_name().alias("file_name"), "value"))
+    # Both passes plan the same ranges, and rows of a range stay together and in order.
+    rows = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    ranges = rows.groupBy("file_name", "_start").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"), F.min_by("line", "_row").alias("_line")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("_start")
+    placed = materialize(
+        ranges.select(
+            "file_name",
+            "_start",
+            (F.sum("_n").over(in_file) - F.col("_n") - F.col("_first") + 1).alias("_shift"),
+            header_fields(F.first("_line").over(in_file)).alias("header"),
+        )
+    )
+    numbered = join_small(rows, placed, ["file_name", "_start"])
+    return numbered.select("file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line", "header").filter(
+        F.col("line_no") > 1
+    )
 
 
 def lines_of_files(files: DataFrame, content_col: str = "value") -> DataFrame:
@@ -171,8 +195,12 @@ def check_landed_lines(lines: DataFrame, ingested_at: Column | None = None) -> D
             num = F.when(t.rlike(_NUMBER), t.try_cast("double"))
             finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
             if name in WHOLE_FIELDS:
+                # Plain digits convert directly: a double would change large numbers.
+                digits = F.regexp_replace(t, r"\.0*\z", "")
                 whole = finite & (num == F.floor(num)) & (F.abs(num) < F.lit(9.2e18))
-                typed[name] = F.when(whole, num.cast("bigint"))
+                typed[name] = F.when(digits.rlike(r"^[+-]?[0-9]+\z"), digits.try_cast("bigint")).when(
+                    whole, num.cast("bigint")
+                )
             else:
                 typed[name] = F.when(finite, num)
     values = texts.select(

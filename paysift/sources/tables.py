@@ -57,18 +57,32 @@ def append_rows(df: DataFrame, name_or_path: str) -> None:
         writer.saveAsTable(name_or_path)
 
 
+def _replace_table(df: DataFrame, name: str, new: str, kept: str) -> None:
+    spark = df.sparkSession
+    df.write.saveAsTable(new)
+    had_rows = spark.catalog.tableExists(name)
+    if had_rows:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {kept}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        if had_rows:
+            spark.sql(f"ALTER TABLE {kept} RENAME TO {name}")
+        raise
+
+
 def replace_rows(df: DataFrame, name_or_path: str) -> None:
     """Replace a catalog table's or Parquet folder's rows and schema with ``df``.
 
     A folder is written in full under a new name beside the old one, and the two then
     change names, so a failed write leaves the old rows in place and ``df`` may read them.
-    The old folder stays as ``<path>-replaced-<id>`` until its owner removes it.
-    Materialize ``df`` first when it reads the catalog table it replaces.
+    The old folder stays as ``<path>-replaced-<id>`` until its owner removes it. Catalog tables are
+    replaced in the same way, and the old one stays as ``<name>_replaced_<id>``.
     """
+    run = uuid.uuid4().hex
     if "/" not in name_or_path:
-        df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(name_or_path)
+        _replace_table(df, name_or_path, f"{name_or_path}_new_{run}", f"{name_or_path}_replaced_{run}")
         return
-    run = uuid.uuid4().hex
     target = name_or_path.rstrip("/")
     df.write.parquet(f"{target}-new-{run}")
     spark = df.sparkSession

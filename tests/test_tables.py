@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,3 +27,14 @@ def test_failed_replacement_leaves_the_old_rows(spark, workdir):
     assert spark.read.parquet(path).count() == 10
     tables.replace_rows(spark.read.parquet(path).where("id < 3"), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_failed_replacement_leaves_the_old_catalog_table(spark):
+    name = f"scored_{uuid.uuid4().hex}"
+    tables.replace_rows(spark.range(10), name)
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        tables.replace_rows(broken, name)
+    assert tables.read_any(spark, name).count() == 10
+    tables.replace_rows(spark.table(name).where("id < 3").withColumn("more", F.lit("x")), f"default.{name}")
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(0, "x"), (1, "x"), (2, "x")]
