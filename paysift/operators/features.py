@@ -51,15 +51,27 @@ def categories(df: DataFrame) -> list[str]:
     return [r["type"] for r in rows][1:]
 
 
-def one_hot_vector(cats: list[str], c: Column | str = "type") -> Column:
-    """An array with 1.0 where the (already upper-cased) type equals each category, else 0.0.
+def _indicators(cats: list[str], t: Column, absent: list[float], present: list[float]) -> Column:
+    """``absent``, with the entry of the row's type replaced by that of ``present``.
 
-    Built from one comparison per category, so it stays in generated code.
+    The type's position is looked up once, so the expression stays small however many types there are.
     """
-    t = F.col(c) if isinstance(c, str) else c
     if not cats:
         return F.array().cast("array<double>")
-    return F.array(*[F.when(t == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in cats])
+    at = F.coalesce(F.array_position(F.lit(cats), t), F.lit(0)).cast("int")
+    others = F.lit(absent)
+    one = F.concat(
+        F.slice(others, F.lit(1), at - 1),
+        F.array(F.element_at(F.lit(present), at)),
+        F.slice(others, at + 1, F.lit(len(cats))),
+    )
+    return F.when(at == 0, others).otherwise(one)
+
+
+def one_hot_vector(cats: list[str], c: Column | str = "type") -> Column:
+    """An array with 1.0 where the (already upper-cased) type equals each category, else 0.0."""
+    t = F.col(c) if isinstance(c, str) else c
+    return _indicators(cats, t, [0.0] * len(cats), [1.0] * len(cats))
 
 
 def one_hot_type(df: DataFrame, cats: list[str] | None = None) -> DataFrame:
@@ -130,30 +142,24 @@ def fit_feature_space(rows: DataFrame) -> FeatureSpace:
     return FeatureSpace(cats, feature_names(cats), means, stds, n)
 
 
-def _z(x: Column, mean: float, std: float) -> Column:
-    if std == 0:
-        return F.lit(0.0)
-    return (x - F.lit(mean)) / F.lit(std)
+def _z(x, mean: float, std: float):
+    """``x`` (a number or column) less the mean, in deviations; 0 if there are none."""
+    return (x - mean) / std if std else 0.0
 
 
 def standardized_vector(space: FeatureSpace) -> Column:
     """Each feature as (x - mean) / stddev, or 0 where the deviation is 0.
 
-    One plain expression per feature; an indicator takes one of two constant
-    values, so no per-row lambda runs.
+    An indicator takes one of two constant values, so these are computed once for each type.
     """
-    parts = [
-        _z(F.col(c).cast("double"), space.means[i], space.stddevs[i])
-        for i, c in enumerate(BASE_FEATURES)
-    ]
     base = len(BASE_FEATURES)
-    for j, cat in enumerate(space.categories):
-        mean, std = space.means[base + j], space.stddevs[base + j]
-        hit = F.col("type") == F.lit(cat)
-        parts.append(
-            F.when(hit, _z(F.lit(1.0), mean, std)).otherwise(_z(F.lit(0.0), mean, std))
-        )
-    return F.array(*parts)
+    scales = list(zip(space.means, space.stddevs, strict=True))
+    numbers = [
+        _z(F.col(c).cast("double"), *scale) if scale[1] else F.lit(0.0)
+        for c, scale in zip(BASE_FEATURES, scales)
+    ]
+    absent, present = ([_z(x, *scale) for scale in scales[base:]] for x in (0.0, 1.0))
+    return F.concat(F.array(*numbers), _indicators(space.categories, F.col("type"), absent, present))
 
 
 def standardize(rows: DataFrame, space: FeatureSpace, out_col: str = "features") -> DataFrame:

@@ -4,12 +4,10 @@ Fitting:
 
 1. Every row gets a uniform draw from a 64-bit hash of its key and the seed,
    so the model does not depend on partitioning or retries.
-2. A pool of ``n_trees * sample_size`` rows (or all rows, if fewer) is taken:
-   rows whose draw falls under a threshold sized from the row count, then the
-   lowest draws among those. Only the pool is ever moved.
-3. With at least ``n_trees * sample_size`` rows the pool is dealt, in draw
-   order, into disjoint per-tree subsamples. With fewer, each pool row is
-   offered to every tree with a second hash and each tree keeps its
+2. A pool of ``n_trees * sample_size`` rows (or all rows, if fewer) is taken: the
+   lowest draws under a threshold sized from the row count. Only keys are
+   shuffled to count copies, and only the drawn rows are moved whole.
+3. Each pool row is offered to every tree with a second hash, and each tree keeps its
    ``sample_size`` lowest, a bounded top-k per tree.
 4. Trees grow on executors, one group per tree (``applyInPandas``): a node
    picks a random non-constant feature and a uniform cut between its minimum
@@ -102,27 +100,40 @@ class IsolationForest:
 
 
 def _sample_pool(rows: DataFrame, n: int, pool_size: int, seed: int, key_cols=("txn_id", "batch_id")) -> DataFrame:
-    """``pool_size`` rows drawn from all ``n``, without sorting the table.
+    """``pool_size`` rows drawn from all ``n``, moving only keys and the drawn rows.
 
-    Copies of a row are counted and numbered, and each number has a draw of its own. So
+    Copies of a key are counted and numbered, and each number has a draw of its own. So
     copies are sampled in proportion, whatever the partitioning. Numbers are dealt in
-    two steps, because one row may have more copies than an array can hold.
+    two steps, because one row may have more copies than an array can hold. The features
+    of the drawn numbers are then looked up in a second pass.
     """
     first = F.col("_part") * COPIES_PER_STEP
     drawn = (
-        rows.groupBy(*rows.columns)
+        rows.groupBy(*key_cols)
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPIES_PER_STEP))))
         .withColumn("_copy", F.explode(F.sequence(first, F.least(F.col("_n"), first + COPIES_PER_STEP) - 1)))
-        .select(*rows.columns, "_copy", uniform_draw(seed, *key_cols, "_copy").alias("_u"))
+        .select(F.struct(*key_cols).alias("_key"), "_copy", uniform_draw(seed, *key_cols, "_copy").alias("_u"))
     )
     fraction = min(1.0, 3.0 * pool_size / n + 1e-9)
     while fraction < 1.0:
         candidates = materialize(drawn.filter(F.col("_u") < F.lit(fraction)))
         if candidates.count() >= pool_size:
-            return candidates.orderBy("_u").limit(pool_size)
+            drawn = candidates
+            break
         fraction = min(1.0, fraction * 2.0)
-    return drawn.orderBy("_u").limit(pool_size)
+    chosen = materialize(drawn.orderBy("_u").limit(pool_size))
+    keyed = rows.withColumn("_key", F.struct(*key_cols))
+    found = keyed.join(F.broadcast(chosen.select("_key").distinct()), "_key", "left_semi")
+    # Rows that share a key may still differ; each kind of them takes a run of its copy numbers.
+    kinds = found.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("_key").orderBy(*[c for c in rows.columns if c not in key_cols]))
+    runs = kinds.withColumn("_end", upto)
+    return (
+        runs.join(chosen, "_key")
+        .where((F.col("_copy") < F.col("_end")) & (F.col("_copy") >= F.col("_end") - F.col("_n")))
+        .select(*rows.columns, "_copy", "_u")
+    )
 
 
 def fit_isolation_forest(
@@ -148,7 +159,8 @@ def fit_isolation_forest(
     pool_size = min(n, n_trees * psi)
     pool = _sample_pool(rows.select(*key_cols, features_col), n, pool_size, seed, key_cols)
     # The pool is bounded by n_trees * sample_size rows, so numbering it in one
-    # task, writing it once and broadcasting it are all safe at any table size.
+    # task is safe at any table size. Rows are as wide as there are types, though, so
+    # whether it is broadcast is left to the planner, which knows its size.
     pool = materialize(
         pool.withColumn("_pid", F.row_number().over(Window.orderBy("_u", *key_cols, "_copy")))
     )
@@ -162,9 +174,7 @@ def fit_isolation_forest(
         .filter(F.col("_r") <= psi)
         .select("tree_id", "_pid", "_v")
     )
-    sample = chosen.join(
-        F.broadcast(pool.select("_pid", F.col(features_col).alias("x"))), "_pid"
-    ).select("tree_id", "_v", "x")
+    sample = chosen.join(pool.select("_pid", F.col(features_col).alias("x")), "_pid").select("tree_id", "_v", "x")
 
     depth_limit = max_depth
     base_seed = int(seed)

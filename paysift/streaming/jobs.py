@@ -21,6 +21,8 @@ from paysift.streaming.sources import parquet_stream
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 # Staged files that one micro-batch of an append stage takes.
 STAGED_FILES = 4
+# Micro-batches of changes that are kept between two snapshots of a state.
+SNAPSHOT_EVERY = 50
 
 FEED_RECORD_COLUMNS = ("batch_id", "position", *TRANSACTION_FIELDS)
 
@@ -137,11 +139,34 @@ def start_csv_landing(
 # ---------------------------------------------------------------- stateful jobs
 
 
-def _publish_changes(stateful: DataFrame, changelog: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending changed groups with the batch id."""
+def _folders(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """Folders ``<name>=<number>`` under ``path`` that hold a finished write, by number."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(root):
+        return {}
+    found = [f.getPath() for f in store.listStatus(root) if f.getPath().getName().startswith(f"{name}=")]
+    done = [p for p in found if store.exists(hadoop.Path(p, "_SUCCESS"))]
+    return {int(p.getName().split("=")[1]): p.toString() for p in done}
+
+
+def _publish_changes(
+    stateful: DataFrame, keys: list[str], changelog: str, checkpoint: str, trigger: dict
+) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, appending changed groups with the batch id.
+
+    Changes are kept in spans of ``SNAPSHOT_EVERY`` micro-batches. When a span begins, the state before it is
+    written as a snapshot, so a reader never needs more than one snapshot and the changes since.
+    Older spans and snapshots are not read any more and may be removed.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changelog)
+        spark, span = batch.sparkSession, batch_id // SNAPSHOT_EVERY
+        if span and batch_id % SNAPSHOT_EVERY == 0 and span not in _folders(spark, f"{changelog}/snapshots", "before"):
+            _latest(spark, changelog, keys, span).write.mode("append").parquet(f"{changelog}/snapshots/before={span}")
+        changes = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        changes.write.mode("append").parquet(f"{changelog}/changes/span={span}")
 
     return (
         stateful.writeStream.outputMode("update")
@@ -152,12 +177,21 @@ def _publish_changes(stateful: DataFrame, changelog: str, checkpoint: str, trigg
     )
 
 
+def _latest(spark: SparkSession, changelog: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The last change of every key, up to the beginning of span ``before`` if given."""
+    snapshots = {k: p for k, p in _folders(spark, f"{changelog}/snapshots", "before").items() if before is None or k < before}
+    since = max(snapshots, default=0)
+    spans = _folders(spark, f"{changelog}/changes", "span")
+    parts = [p for k, p in sorted(spans.items()) if k >= since and (before is None or k < before)]
+    log = spark.read.parquet(*[snapshots[since]] if snapshots else [], *parts)
+    values = [c for c in log.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, "_v.*")
+
+
 def current_state(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
     """The latest published values per key of a change log (replays rewrite equal values)."""
-    log = spark.read.parquet(changelog)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _latest(spark, changelog, keys).drop("_batch")
 
 
 def start_velocity_state(
@@ -169,7 +203,7 @@ def start_velocity_state(
     hour, so state grows with the number of (sender, hour) groups. Use the
     RocksDB state store provider for large state.
     """
-    return _publish_changes(rules.sender_step_velocity(stream), changelog, checkpoint, trigger)
+    return _publish_changes(rules.sender_step_velocity(stream), ["nameOrig", "step"], changelog, checkpoint, trigger)
 
 
 def velocity_alerts(spark: SparkSession, changelog: str, min_count: int = rules.VELOCITY_MIN_COUNT) -> DataFrame:
@@ -197,7 +231,7 @@ def start_threshold_counts(
             F.count_if(fraud & ~above).alias(f"fn{i}"),
         ]
     counts = stream.groupBy(F.lit(0).alias("_all")).agg(*aggs)
-    return _publish_changes(counts, changelog, checkpoint, trigger)
+    return _publish_changes(counts, ["_all"], changelog, checkpoint, trigger)
 
 
 def threshold_report_from_counts(
@@ -240,7 +274,7 @@ def start_ingest_progress(
 ) -> StreamingQuery:
     """Keep a live row count per ingestion stamp."""
     counts = stream.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("batch_rows"))
-    return _publish_changes(counts, changelog, checkpoint, trigger)
+    return _publish_changes(counts, ["ingested_at"], changelog, checkpoint, trigger)
 
 
 def ingest_progress_now(spark: SparkSession, changelog: str) -> DataFrame:

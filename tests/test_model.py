@@ -173,3 +173,20 @@ def test_copies_are_sampled_in_proportion(spark):
     pool = forest._sample_pool(own.union(copies), 60_000, 25_600, seed=1)
     assert pool.count() == 25_600
     assert 8_000 < pool.where("txn_id = -1").count() < 9_100
+
+
+def test_two_thousand_types_are_scored(spark):
+    types = [f"T{i % 2000:04}" for i in range(4000)]
+    df = _scoring_frame(spark, [(i % 50, i % 50 + 3, 3) for i in range(4000)], types)
+    run = scoring.score_transactions(df)
+    assert len(run.space.names) == 4 + 1999
+    assert run.scored.count() == 4000
+    vector = features.one_hot_type(df.where("txn_id = 7"), run.space.categories).first().type_vector
+    assert sum(vector) == vector[6] == 1.0
+
+
+def test_rows_that_share_a_key_are_sampled_with_their_own_features(spark):
+    rows = spark.range(1000).selectExpr("id % 10 as txn_id", "0L as batch_id", "array(double(id % 20)) as features")
+    pool = forest._sample_pool(rows, 1000, 1000, seed=1)
+    assert sorted(r.features[0] for r in pool.collect()) == sorted(float(i % 20) for i in range(1000))
+
