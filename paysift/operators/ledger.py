@@ -40,7 +40,21 @@ def feed_page(raw: DataFrame, offset: int, limit: int, columns=FEED_COLUMNS) ->
     """Rows at positions ``offset + 1`` to ``offset + limit`` in (ingested_at, batch_id, txn_id) order.
 
     Positions are 1-based over the whole table, repeated rows taking separate
-    positions. Nothing sorts the table: rows are counted per key (copies of a
+    positions. Row counts per ingestion stamp tell which stamps the page touches, and a
+    filter on them reaches the scan. Only their rows are placed exactly.
+    """
+    first, last = offset + 1, offset + limit
+    stamps = ingest_progress(raw).select("ingested_at", "rows_so_far", (F.col("rows_so_far") - F.col("batch_rows")).alias("before"))
+    touched = stamps.where((F.col("before") < F.lit(last)) & (F.col("rows_so_far") >= F.lit(first)))
+    start, end, before = touched.agg(F.min("ingested_at"), F.max("ingested_at"), F.min("before")).first()
+    near = raw.where(F.col("ingested_at").between(F.lit(start), F.lit(end)))
+    before = before or 0
+    page = _page(near, offset - before, limit, columns)
+    return page.withColumn("position", F.col("position") + F.lit(before))
+
+
+def _page(raw: DataFrame, offset: int, limit: int, columns) -> DataFrame:
+    """One page of a table. Nothing sorts it: rows are counted per key (copies of a
     row share a key and are identical), a distributed running total places
     each key's block of positions, only the keys overlapping the page are
     fetched, one copy each, and each copy is expanded to its positions. A key

@@ -148,6 +148,9 @@ def rolling_transfer_velocity(
     rows can see, so the window runs per (account, slot) and a busy account
     spreads over many tasks. Raising ``slices_per_span`` makes slots smaller
     at the cost of more context copies.
+
+    Copies of a row are counted before the window and written out after it, so
+    a row stored very often does not fill a slot.
     """
     span_us = int(span_seconds) * 1_000_000
     k = max(1, int(slices_per_span))
@@ -162,6 +165,7 @@ def rolling_transfer_velocity(
         "amount",
         F.unix_micros(F.col("event_ts").cast("timestamp")).alias("_t"),
     )
+    considered = considered.groupBy(*considered.columns).agg(F.count(F.lit(1)).alias("_copies"))
     slot = F.floor(F.col("_t") / F.lit(width)).cast("bigint")
     # One scan: each row yields itself in its own slot and context copies in the next k.
     placed = considered.withColumn(
@@ -176,8 +180,9 @@ def rolling_transfer_velocity(
         ),
     ).select("*", F.col("_place.slot").alias("_slot"), F.col("_place.own").alias("_own")).drop("_place")
     w = Window.partitionBy("nameOrig", "_slot").orderBy("_t").rangeBetween(-span_us, 0)
-    counted = placed.withColumn("tx_count", F.count(F.lit(1)).over(w))
-    return counted.filter(F.col("_own") & (F.col("tx_count") >= min_count)).select(
+    counted = placed.withColumn("tx_count", F.sum("_copies").over(w))
+    hits = counted.filter(F.col("_own") & (F.col("tx_count") >= min_count))
+    return hits.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).select(
         "txn_id", "batch_id", "nameOrig", "event_ts", "amount", "tx_count"
     )
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions import balance_anomaly_flag
-from paysift.operators import enrich, ledger, rules
+from paysift.operators import clean, enrich, ledger, rules
 from paysift.schema import FEED_COLUMNS, MONEY_FIELDS, TRANSACTION_FIELDS, WHOLE_FIELDS
 from paysift.session import materialize, scratch_path
 from paysift.sources import feed, landing
 from paysift.sources.tables import read_feed_batches, read_landed_lines, read_transactions
 
+LAST_RUN = "2026-03-31 00:00:00"  # when the clean table was last refreshed, in the ingestion host's local time
+
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with ``type`` upper-cased and the exact balance flag added."""
@@ -43,6 +45,18 @@ def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.union(spark.read.parquet(quarantine).select(*keys, F.lit(False), "reason"))
 
 
+def refresh_clean_transactions(spark: SparkSession, data_dir: str, last_run: str = LAST_RUN) -> DataFrame:
+    """The clean transactions table after adding what arrived since the last run; ``added`` marks what is new."""
+    raw = read_transactions(spark, data_dir)
+    table, quarantine = scratch_path(spark, "clean"), scratch_path(spark, "quarantine")
+    late = F.col("ingested_at") >= F.lit(last_run).cast("timestamp_ntz")
+    clean.add_to_clean(raw.where(~late), table, quarantine)
+    added = clean.add_to_clean(raw.where(late), table, quarantine).withColumn("added", F.lit(True))
+    return clean.read_clean(spark, table).join(added, "txn_id", "left").select(
+        "day", *FEED_COLUMNS, F.coalesce("added", F.lit(False)).alias("added")
+    )
+
+
 def dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with each transaction's first delivery only."""
     return ledger.dedup_redelivered(read_transactions(spark, data_dir))
@@ -184,3 +198,13 @@ FROM feed_batches
 WHERE http_status = 200
   AND (payload IS NULL OR NOT json_valid(payload) OR json_type(payload) <> 'ARRAY')
 """
+
+REFRESH_CLEAN_SQL = f"""
+WITH v AS (
+  SELECT t.* FROM txn_feed t WHERE (txn_id, batch_id) IN (SELECT (txn_id, batch_id) FROM ({CONFORM_VALIDITY_SQL}) WHERE valid)
+)
+SELECT CAST(floor((step - 1) / 24.0) + 1 AS BIGINT) AS day, txn_id, step, upper(type) AS type, amount, nameOrig, oldbalanceOrg,
+       newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud, event_ts, ingested_at, batch_id,
+       ingested_at >= TIMESTAMP '2026-03-31 00:00:00' AS added
+FROM v QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at, batch_id) = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import features, forest, scoring, stored_model, thresholds
+from paysift.operators import drift, features, forest, scoring, stored_model, thresholds
 from paysift.session import scratch_path
 from paysift.sources.tables import read_transactions
 
@@ -75,6 +75,11 @@ def score_new_transactions(spark: SparkSession, data_dir: str, last_fit: str = L
     return spark.read.parquet(scored).where(F.col("ingested_at") >= since)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, last_fit: str = LAST_FIT) -> DataFrame:
+    """How far each feature of the rows since the last fit has moved from the fitted ones."""
+    return drift.feature_drift(read_transactions(spark, data_dir), last_fit)
+
+
 def risk_cutoff_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of alerting above each of nine risk scores, and which one is cheapest."""
     raw = read_transactions(spark, data_dir)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import alerts, networks, rules
+from paysift.operators import alerts, networks, rules, trail
 from paysift.schema import RULES_MIN_ROWS, SCORING_MIN_ROWS
 from paysift.sources.tables import read_transactions
 
@@ -92,6 +92,21 @@ def mule_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.mule_networks(read_transactions(spark, data_dir))
 
 
+def rule_mix_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every combination of the three rules, and the cheapest one."""
+    return alerts.rule_mix_costs(read_transactions(spark, data_dir))
+
+
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases for investigators: one per account and spell of alerts."""
+    return alerts.alert_cases(read_transactions(spark, data_dir))
+
+
+def stolen_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraudulent transfers and what may have carried their money on, hop by hop."""
+    return trail.stolen_money_trail(read_transactions(spark, data_dir))
+
+
 def volume_guard_frame(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """One row: the row count and whether it suffices for the rules and for scoring."""
     return raw.agg(F.count(F.lit(1)).alias("row_count")).select(

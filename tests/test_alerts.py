@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from paysift.operators import alerts, networks, thresholds
-from paysift.plans import rules
+from paysift.operators import alerts, drift, ledger, networks, thresholds, trail
+from paysift.plans import model, rules
 from paysift.plans import thresholds as threshold_plans
 from tests.compare import assert_matches_duckdb
 
@@ -17,6 +17,9 @@ def test_reports_match_sql(spark, data, request):
     d = request.getfixturevalue(data)
     assert_matches_duckdb(rules.alert_precision_by_rule(spark, d), d, alerts.ALERT_PRECISION_SQL)
     assert_matches_duckdb(rules.alert_changes(spark, d), d, alerts.ALERT_CHANGES_SQL)
+    assert_matches_duckdb(rules.rule_mix_costs(spark, d), d, alerts.RULE_MIX_COSTS_SQL)
+    assert_matches_duckdb(rules.alert_cases(spark, d), d, alerts.ALERT_CASES_SQL, places=2)
+    assert_matches_duckdb(model.feature_drift(spark, d), d, drift.FEATURE_DRIFT_SQL)
     assert_matches_duckdb(threshold_plans.threshold_backtest(spark, d), d, thresholds.THRESHOLD_BACKTEST_SQL)
 
 
@@ -68,3 +71,26 @@ def test_long_chain_and_hub_are_one_network(spark):
 
 def test_no_fraudulent_transfers(spark):
     assert networks.mule_networks(spark.createDataFrame([], LINKS)).collect() == []
+
+
+def test_trail_matches_plain_search(spark, sf_mid):
+    raw = spark.read.parquet(f"{sf_mid}/txn_feed.parquet")
+    rows = [r for r in ledger.dedup_redelivered(raw).collect() if r.event_ts and (r.type or "").upper() in ("TRANSFER", "CASH_OUT")]
+    leaving = {}
+    for r in rows:
+        leaving.setdefault(r.nameOrig, []).append(r)
+    hops = {r.txn_id: 0 for r in rows if r.type.upper() == "TRANSFER" and r.isFraud == 1}
+    latest = [r for r in rows if r.txn_id in hops]
+    while latest:
+        following = []
+        for a in latest:
+            for b in leaving.get(a.nameDest, []) if a.type.upper() == "TRANSFER" else []:
+                if b.txn_id not in hops and 0 < (b.event_ts - a.event_ts).total_seconds() <= 86_400:
+                    hops[b.txn_id] = hops[a.txn_id] + 1
+                    following.append(b)
+        latest = following
+    got = trail.stolen_money_trail(raw)
+    assert got.columns == list(trail.TRAIL_COLUMNS)
+    got = [(r.txn_id, r.hop) for r in got.collect()]
+    assert len(got) == len(hops) and dict(got) == hops
+    assert max(hops.values()) > 0

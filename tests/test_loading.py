@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators import rules
+from paysift.operators import clean, rules
 from paysift.plans import ingestion
 from paysift.schema import TRANSACTION_FIELDS
 from paysift.sources import landing
 from paysift.sources.tables import read_feed_batches, read_landed_lines
+from tests.compare import assert_matches_duckdb
 
 HEADER = ",".join(TRANSACTION_FIELDS)
 
@@ -93,3 +94,28 @@ def test_alerts_span_both_sources(spark, sf_small, workdir):
     busy = Counter((r[4], r[3]) for r in rows)
     expected = {r[:3] for r in rows if busy[r[4], r[3]] >= rules.VELOCITY_MIN_COUNT}
     assert {(r.source, r.origin, r.position) for r in got if r.rule == "velocity"} == expected
+
+
+@pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
+def test_clean_table_equals_one_built_at_once(spark, data, request):
+    d = request.getfixturevalue(data)
+    assert_matches_duckdb(ingestion.refresh_clean_transactions(spark, d), d, ingestion.REFRESH_CLEAN_SQL)
+
+
+def test_refresh_touches_only_days_that_gain_rows(spark, sf_small, workdir):
+    def files():
+        return {os.path.join(folder, f) for folder, _, names in os.walk(f"{workdir}/clean") for f in names if f.endswith(".parquet")}
+
+    raw = spark.read.parquet(f"{sf_small}/txn_feed.parquet")
+    clean.add_to_clean(raw.where("step <= 480"), f"{workdir}/clean", f"{workdir}/quarantine")
+    before = files()
+    late = raw.where("step between 481 and 504")
+    added = clean.add_to_clean(raw.where("step <= 504"), f"{workdir}/clean", f"{workdir}/quarantine").count()
+    assert 0 < added <= late.count()
+    assert before < files() and all("day=21/" in f for f in files() - before)
+    assert clean.add_to_clean(late, f"{workdir}/clean", f"{workdir}/quarantine").isEmpty()
+    broken = late.withColumns({"txn_id": -F.col("txn_id"), "nameDest": F.raise_error(F.lit("made to fail")).cast("string")})
+    after = files()
+    with pytest.raises(Exception, match="made to fail"):
+        clean.add_to_clean(broken, f"{workdir}/clean", f"{workdir}/quarantine")
+    assert files() == after
