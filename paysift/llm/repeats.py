@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.llm.ranges import unit
 from paysift.llm.words import Words, mix, slices, split_words, window_hashes
 from paysift.operators.joins import join_small
 from paysift.session import materialize, spread
@@ -149,16 +150,23 @@ def common_prefixes(docs: DataFrame, parts: int, window: int) -> list[np.ndarray
 
     Estimated on about ``SAMPLED_DOCUMENTS`` documents; it only balances the tasks.
     """
-    n = docs.count()
-    share = int(min(1.0, SAMPLED_DOCUMENTS / max(n, 1)) * 1_000_000)
-    texts = docs.where(F.pmod(F.xxhash64("key", F.lit("prefix")), F.lit(1_000_000)) < share).select("text").toArrow()
-    w = split_words(texts.column("text").combine_chunks())
-    at = _windows(w, window)
-    found = []
-    for words in PREFIX_WORDS:
-        prefixes, counts = np.unique(window_hashes(w.hash, words)[at], return_counts=True)
-        found.append(prefixes[counts > max(2.0, len(at) / (4 * parts))])
-    return found
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                w = split_words(part.column("text"))
+                at = _windows(w, window)
+                for words in PREFIX_WORDS:
+                    prefixes, counts = np.unique(window_hashes(w.hash, words)[at], return_counts=True)
+                    length = pa.array(np.full(len(counts), words, "i4"))
+                    yield pa.RecordBatch.from_arrays([length, pa.array(prefixes.view("i8")), pa.array(counts)], ["words", "prefix", "n"])
+
+    drawn = docs.where(unit(F.xxhash64("key", F.lit("prefix"))) < SAMPLED_DOCUMENTS / max(docs.count(), 1)).select("text")
+    counts = materialize(drawn.mapInArrow(count, "words int, prefix long, n long").groupBy("words", "prefix").agg(F.sum("n").alias("n")))
+    windows = counts.where(F.col("words") == PREFIX_WORDS[0]).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Each holds a set share of the windows, so they are few.
+    common = counts.where(F.col("n") > max(2.0, windows / (4 * parts))).select("words", "prefix").collect()
+    return [np.array([p for length, p in common if length == words], np.int64).view("u8") for words in PREFIX_WORDS]
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
