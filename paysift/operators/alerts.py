@@ -181,7 +181,7 @@ SELECT rule, txn_id, batch_id, 'withdrawn', step, nameOrig, amount
 FROM earlier ANTI JOIN now USING (rule, txn_id, batch_id)
 """
 
-# Copies of a row are told apart by their number, as each counts.
+# Every stored row counts, copies too; the rules that hit it are looked up by its key.
 RULE_MIX_COSTS_SQL = f"""
 WITH m(mix, rules, size) AS (VALUES
   (0, 'none', 0), (1, 'zero_balance', 1), (2, 'velocity', 1), (3, 'zero_balance+velocity', 2), (4, 'three_sigma', 1),
