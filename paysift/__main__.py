@@ -56,6 +56,7 @@ JOBS = {
     "score_new_transactions": model.score_new_transactions,
     "risk_cutoff_costs": model.risk_cutoff_costs,
     "feature_drift": model.feature_drift,
+    "fraud_classifier": model.fraud_classifier,
     "type_values": model.type_values,
     "one_hot_type": model.one_hot_type,
     "feature_moments": model.feature_moments,

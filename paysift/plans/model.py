@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import drift, features, forest, scoring, stored_model, thresholds
-from paysift.session import scratch_path
+from paysift.operators import classifier, drift, features, forest, ledger, scoring, stored_model, thresholds
+from paysift.session import materialize, scratch_path
 from paysift.sources.tables import read_transactions
 
 LAST_FIT = "2026-03-31 00:00:00"  # when the model was last fitted, in the ingestion host's local time
+INVESTIGATED_UNTIL = "2026-03-25 00:00:00"  # labels of rows ingested before are final
 RISK_CUTOFFS = tuple(range(10, 100, 10))
 
 
@@ -88,3 +89,17 @@ def risk_cutoff_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     except scoring.NotEnoughRows:
         return thresholds.cutoff_costs(raw.withColumn("ml_risk_score", F.lit(0.0)), "ml_risk_score", RISK_CUTOFFS).limit(0)
     return thresholds.cutoff_costs(scored, "ml_risk_score", RISK_CUTOFFS)
+
+
+def fraud_classifier(spark: SparkSession, data_dir: str, investigated_until: str = INVESTIGATED_UNTIL) -> DataFrame:
+    """Fraud probability and alert of every transaction that arrived after the last investigated one.
+
+    Learns from the investigated transactions and stores the model. Without both labels among them, no row is returned.
+    """
+    columns = (*classifier.INPUT_COLUMNS, "isFraud", "ingested_at", "batch_id")
+    first = materialize(ledger.dedup_redelivered(read_transactions(spark, data_dir), columns))
+    until = F.lit(investigated_until).cast("timestamp_ntz")
+    path = scratch_path(spark, "fraud-classifier")
+    if not classifier.fit_fraud_classifier(first.where(F.col("ingested_at") < until), path):
+        return spark.createDataFrame([], "txn_id bigint, fraud_probability double, alert boolean")
+    return classifier.fraud_probabilities(first.where(F.col("ingested_at") >= until), path)
