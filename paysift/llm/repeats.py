@@ -1,15 +1,15 @@
-"""Remove passages that already occur earlier, found as repeated windows of words.
+"""Remove passages that already occur earlier, found in suffix trees over the words.
 
 A repeated passage of ``window`` words or more is covered by its windows of exactly
-that many, each of which is repeated too, so no suffix tree is built. The
-windows that begin at each word are split by a prefix of variable length: one
-word, or more where the words so far are so common that their windows would not
-fit a task. Each task sorts its windows by fingerprint, which puts equal ones
-side by side. The first in document order is the original; the others repeat it.
-
-Most windows occur once. They are sorted out first by anchors: of every window,
-the smallest short run of words. Equal windows have equal anchors, so a window
-whose anchor occurs once is unique.
+that many. Of every window, the smallest short run of words is its anchor. Equal windows have equal
+anchors, so a window whose anchor occurs once is unique; most are sorted out by this.
+
+The other anchors are where suffixes begin. Suffixes are dealt to tasks by their first words: by the anchor, or
+by a whole window where the anchor is so common that its suffixes would not fit a task. Each task puts its
+suffixes in order. What neighbours have in common gives the inner nodes of their suffix tree. A window that begins
+``k`` words before its anchor is repeated if another suffix below the same inner node, ``window - k`` words
+deep, also has the same ``k`` words before it. The first in document order is the original. Repeated windows side by
+side make up the maximal repeats. No task needs text further from an anchor than a window reaches.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +32,12 @@ from paysift.sources.tables import read_table
 ANCHOR_WORDS = 8
 TASK_SUFFIXES = 1_500_000
 SAMPLED_DOCUMENTS = 1_000
-PREFIX_WORDS = (1, 2, 4, 8)
 BROADCAST_BYTES = 64 << 20
 MIN_PART_BITS = 9
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACES = "key long, version int, places binary"
 _PACKED = "part int, high binary, low binary, key binary, version binary, place binary"
+_SUFFIXES = "part int, head binary, words binary, most binary, least binary, key binary, version binary, place binary"
 _FOUND = "part int, key binary, version binary, place binary"
 
 
@@ -62,7 +63,7 @@ def _pack(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per part with all its entries side by side, which keeps rows few."""
     order = np.lexsort((columns["place"], columns["key"], part))
     parts, starts = np.unique(part[order], return_index=True)
-    ends = np.append(starts[1:], len(part))
+    ends = np.append(starts, len(part))[1:]
     cut = [
         pa.array([c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
         for c in (c[order] for c in columns.values())
@@ -83,11 +84,14 @@ def _part(value: np.ndarray, bits: int) -> np.ndarray:
     return (value >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _repeated(keep_first: bool, bits: int):
-    """A task over packed entries that returns the places whose fingerprint occurs at several places, packed by document.
+def _for_documents(key: np.ndarray, version: np.ndarray, place: np.ndarray, bits: int) -> pa.RecordBatch:
+    return _pack(_part(mix(key.view("<u8")), bits), key=key, version=version, place=place)
 
-    Without ``keep_first`` the earliest one is left out. Entries with the fingerprint 0
-    are known to be repeated.
+
+def _repeated(bits: int):
+    """A task over packed anchors that returns the places of those that occur at several places, packed by document.
+
+    Entries with the fingerprint 0 are known to be repeated.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +106,63 @@ def _repeated(keep_first: bool, bits: int):
         first = np.repeat(start, np.diff(np.append(start, len(key))))
         # A row that repeats an id and its text is the same document at the same place.
         later = (key != key[first]) | (version != version[first]) | (place != place[first])
-        if keep_first:
-            later |= np.repeat(np.logical_or.reduceat(later, start), np.diff(np.append(start, len(key))))
-        later |= (high == 0) & (low == 0)
-        key, version, place = key[later], version[later], place[later]
-        yield _pack(_part(mix(key.view("<u8")), bits), key=key, version=version, place=place)
+        again = np.repeat(np.logical_or.reduceat(later, start), np.diff(np.append(start, len(key))))
+        again |= (high == 0) & (low == 0)
+        yield _for_documents(key[again], version[again], place[again], bits)
+
+    return run
+
+
+def _search_trees(window: int, bits: int):
+    """A task over packed suffixes that returns where windows begin that also begin earlier, packed by document.
+
+    A suffix stands for the windows that begin ``least`` to ``most`` words before it. Those without words are
+    known to be repeated.
+    """
+    reach = window - ANCHOR_WORDS
+    of_place = {"most": "u1", "least": "u1", "key": "<i8", "version": "<i4", "place": "<i4"}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, leaves = [], []
+        for batch in batches:
+            bare = pc.equal(pc.binary_length(batch.column("head")), 0)
+            known.append(batch.filter(bare))
+            leaves.append(batch.filter(pc.invert(bare)))
+        most, least, key, version, place = _unpack(known, **of_place)
+        for k in range(reach + 1):
+            some = (least <= k) & (k <= most)
+            if some.any():
+                yield _for_documents(key[some], version[some], place[some] - np.int32(k), bits)
+        head, words, most, least, key, version, place = _unpack(leaves, head="<u8", words="<u8", **of_place)
+        if not len(head):
+            return
+        words = words.reshape(len(head), 2 * reach)
+        order = np.lexsort((*words[:, :reach].T[::-1], head))
+        head, words, most, least, key, version, place = (c[order] for c in (head, words, most, least, key, version, place))
+        after, before = words[:, :reach], words[:, reach:]
+        # Words that each suffix has in common with the one above it.
+        shared = np.zeros(len(head), np.int64)
+        shared[1:] = np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(1) + ANCHOR_WORDS
+        shared[1:][head[1:] != head[:-1]] = 0
+        rank = np.empty(len(head), np.int64)
+        rank[np.lexsort((place, version, key))] = np.arange(len(head))
+        left = np.zeros(len(head), np.uint64)
+        for k in range(reach + 1):
+            if k:
+                left = mix(left * _SECOND + before[:, k - 1])
+            node = np.cumsum(shared < window - k)
+            inner = np.bincount(node)[node] > 1
+            at = np.flatnonzero(inner & (least <= k) & (k <= most))
+            if not len(at):
+                continue
+            at = at[np.lexsort((rank[at], left[at], node[at]))]
+            new = np.ones(len(at), bool)
+            new[1:] = (node[at][1:] != node[at][:-1]) | (left[at][1:] != left[at][:-1])
+            start = np.flatnonzero(new)
+            first = at[np.repeat(start, np.diff(np.append(start, len(at))))]
+            # A row that repeats an id and its text is the same document at the same place.
+            at = at[(key[at] != key[first]) | (version[at] != version[first]) | (place[at] != place[first])]
+            yield _for_documents(key[at], version[at], place[at] - np.int32(k), bits)
 
     return run
 
@@ -145,8 +201,8 @@ def _first_here(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return first, once
 
 
-def common_prefixes(docs: DataFrame, parts: int, window: int) -> list[np.ndarray]:
-    """For each length in ``PREFIX_WORDS``, the prefixes too common for one task.
+def common_anchors(docs: DataFrame, parts: int, window: int) -> np.ndarray:
+    """The anchors with too many suffixes for one task.
 
     Estimated on about ``SAMPLED_DOCUMENTS`` documents; it only balances the tasks.
     """
@@ -155,18 +211,16 @@ def common_prefixes(docs: DataFrame, parts: int, window: int) -> list[np.ndarray
         for batch in batches:
             for part in slices(batch, "text"):
                 w = split_words(part.column("text"))
-                at = _windows(w, window)
-                for words in PREFIX_WORDS:
-                    prefixes, counts = np.unique(window_hashes(w.hash, words)[at], return_counts=True)
-                    length = pa.array(np.full(len(counts), words, "i4"))
-                    yield pa.RecordBatch.from_arrays([length, pa.array(prefixes.view("i8")), pa.array(counts)], ["words", "prefix", "n"])
+                grams = window_hashes(w.hash, ANCHOR_WORDS)
+                heads, counts = np.unique(grams[_anchors(grams, _windows(w, window), window)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(heads.view("i8")), pa.array(counts)], ["head", "n"])
 
     drawn = docs.where(unit(F.xxhash64("key", F.lit("prefix"))) < SAMPLED_DOCUMENTS / max(docs.count(), 1)).select("text")
-    counts = materialize(drawn.mapInArrow(count, "words int, prefix long, n long").groupBy("words", "prefix").agg(F.sum("n").alias("n")))
-    windows = counts.where(F.col("words") == PREFIX_WORDS[0]).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = materialize(drawn.mapInArrow(count, "head long, n long").groupBy("head").agg(F.sum("n").alias("n")))
+    windows = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # Each holds a set share of the windows, so they are few.
-    common = counts.where(F.col("n") > max(2.0, windows / (4 * parts))).select("words", "prefix").collect()
-    return [np.array([p for length, p in common if length == words], np.int64).view("u8") for words in PREFIX_WORDS]
+    common = counts.where(F.col("n") > max(2.0, windows / (4 * parts))).select("head").collect()
+    return np.array([r[0] for r in common], np.int64).view("u8")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -194,15 +248,16 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     # About one anchor per 7 words and 6 bytes per word.
     tasks, bits = _tasks(docs.sparkSession, size // 40)
-    hits = _gather(spread(keyed).mapInArrow(_send_anchors(window, bits), _PACKED), tasks, bits, True)
+    hits = _gather(spread(keyed).mapInArrow(_send_anchors(window, bits), _PACKED), tasks, _repeated(bits))
     held = hits.agg(F.count("key"), F.coalesce(F.sum(F.octet_length("places")), F.lit(0))).first()
     small = held[0] if held[1] <= BROADCAST_BYTES else 1 << 62
     suffixes = held[1] // 4 * (window - ANCHOR_WORDS + 1) // 2
     parts = max(1, math.ceil(suffixes / TASK_SUFFIXES))
-    prefixes = common_prefixes(keyed, max(parts, 16), window)
+    common = common_anchors(keyed, max(parts, 16), window)
     sought = join_small(keyed, hits, ["key", "version"], small_rows=small).select("key", "version", "text", "places")
     tasks, bits = _tasks(docs.sparkSession, suffixes)
-    later = _gather(sought.mapInArrow(_send_suffixes(window, prefixes, bits), _PACKED), tasks, bits, False)
+    suffixes = sought.mapInArrow(_send_suffixes(window, common, bits), _SUFFIXES)
+    later = _gather(suffixes, tasks, _search_trees(window, bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,9 +292,9 @@ def _tasks(session: SparkSession, entries: int) -> tuple[int, int]:
     return tasks, max(MIN_PART_BITS, (4 * tasks).bit_length())
 
 
-def _gather(packed: DataFrame, tasks: int, bits: int, keep_first: bool) -> DataFrame:
-    """Bring equal fingerprints together; returns the repeated places of every document."""
-    found = packed.repartition(tasks, "part").mapInArrow(_repeated(keep_first, bits), _FOUND)
+def _gather(packed: DataFrame, tasks: int, search) -> DataFrame:
+    """Bring the entries of each part together and search them; returns the places found in every document."""
+    found = packed.repartition(tasks, "part").mapInArrow(search, _FOUND)
     return materialize(found.repartition(tasks, "part").mapInArrow(_by_document, _PLACES))
 
 
@@ -253,22 +308,6 @@ def _ordered(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.RecordBat
     return key[order], version[order], part.take(pa.array(order))
 
 
-def _entries(high, low, of, place, key, version, part, bits) -> pa.RecordBatch:
-    """Pack entries given in document order. Only the first with a fingerprint in this slice is
-    compared with other slices, so a very common passage costs one entry per slice."""
-    first, _ = _first_here(high, low)
-    high, low = np.where(first, high, 0), np.where(first, low, 0)
-    part = np.where(first, part, (of + place) % (1 << bits))
-    return _pack(
-        part,
-        high=high.astype("<u8"),
-        low=low.astype("<u4"),
-        key=key[of],
-        version=version[of].astype("<i4"),
-        place=place.astype("<i4"),
-    )
-
-
 def _send_anchors(window: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -298,7 +337,10 @@ def _send_anchors(window: int, bits: int):
     return run
 
 
-def _send_suffixes(window: int, prefixes: list[np.ndarray], bits: int):
+def _send_suffixes(window: int, common: np.ndarray, bits: int):
+    reach = window - ANCHOR_WORDS
+    steps = np.arange(reach)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -307,20 +349,45 @@ def _send_suffixes(window: int, prefixes: list[np.ndarray], bits: int):
                 hit = np.zeros(len(w.hash) + 1, bool)
                 for i, places in enumerate(rows.column("places").to_pylist()):
                     hit[w.first[i] + _places(places)] = True
-                at = _windows(w, window)
-                at = at[hit[_anchors(window_hashes(w.hash, ANCHOR_WORDS), at, window)]]
-                branch = np.zeros(len(at), np.uint64)
-                open_ = np.ones(len(at), bool)
-                for words, common in zip(PREFIX_WORDS, prefixes, strict=True):
-                    prefix = window_hashes(w.hash, words)[at]
-                    branch = np.where(open_, prefix, branch)
-                    open_ &= np.isin(prefix, common)
-                high = window_hashes(w.hash, window)[at]
-                low = window_hashes(w.hash, window, _SECOND)[at] >> np.uint64(32)
-                branch = np.where(open_, high, branch)  # common down to the last prefix
+                grams = window_hashes(w.hash, ANCHOR_WORDS)
+                starts = _windows(w, window)
+                anchors = _anchors(grams, starts, window)
+                starts, anchors = starts[hit[anchors]], anchors[hit[anchors]]
+                # Windows with one anchor begin side by side; those of a common anchor go their own ways.
+                alone = np.isin(grams[anchors], common)
+                opens = np.ones(len(anchors), bool)
+                opens[1:] = (anchors[1:] != anchors[:-1]) | alone[1:]
+                opens = np.flatnonzero(opens)
+                closes = np.append(opens, len(anchors))[1:] - 1
+                at, alone = anchors[opens], alone[opens]
+                most, least = at - starts[opens], at - starts[closes]
+                end = len(w.hash) - 1
+                after = w.hash[np.minimum(at[:, None] + ANCHOR_WORDS + steps, end)] if len(at) else np.zeros((0, reach), np.uint64)
+                before = w.hash[np.maximum(at[:, None] - 1 - steps, 0)] if len(at) else after
+                after = np.where(steps < reach - least[:, None], after, 0)
+                before = np.where(steps < most[:, None], before, 0)
+                words = np.hstack([after, before])
+                head = grams[at] | np.uint64(1)
+                high, low = head + (most * window + least).astype(np.uint64), head.copy()
+                for column in words.T:
+                    high, low = mix(high * _SECOND + column), low * _SECOND + column
                 of = w.text[at]
-                to = _part(mix(branch), bits)
-                yield _entries(high | np.uint64(1), low, of, at - w.first[of], key, version, to, bits)
+                # Only the first of equal suffixes in this slice is compared with other slices,
+                # so a very common passage costs one entry per slice.
+                first, _ = _first_here(high, low)
+                place = at - w.first[of]
+                to = np.where(first, _part(np.where(alone, high, mix(head)), bits), (of + place) % (1 << bits))
+                columns = {
+                    "most": most.astype("u1"),
+                    "least": least.astype("u1"),
+                    "key": key[of],
+                    "version": version[of].astype("<i4"),
+                    "place": place.astype("<i4"),
+                }
+                sent = {"head": head.astype("<u8"), "words": words.astype("<u8"), **columns}
+                yield _pack(to[first], **{name: c[first] for name, c in sent.items()})
+                nothing = np.zeros((len(at), 0), "<u8")
+                yield _pack(to[~first], **{name: c[~first] for name, c in {"head": nothing, "words": nothing, **columns}.items()})
 
     return run
 
