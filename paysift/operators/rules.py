@@ -18,7 +18,7 @@ back with a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions import is_number, normalize_type, number_or_null, round_half_away
@@ -190,10 +190,11 @@ def rolling_transfer_velocity(
 # ---------------------------------------------------------------- rule 3
 
 
-def type_amount_stats(raw: DataFrame) -> DataFrame:
+def type_amount_stats(raw: DataFrame, *also: Column) -> DataFrame:
     """Per upper-cased type (NULL its own group): rows, numeric amounts, mean, sample deviation.
 
-    ``sigma_amount`` is 0 with fewer than two numeric amounts. Outliers stay in.
+    ``sigma_amount`` is 0 with fewer than two numeric amounts. Outliers stay in. The aggregates ``also``
+    are computed in the same scan.
     """
     amount = number_or_null("amount")
     return raw.groupBy(normalize_type("type").alias("type")).agg(
@@ -201,19 +202,20 @@ def type_amount_stats(raw: DataFrame) -> DataFrame:
         F.count(amount).alias("amount_count"),
         F.avg(amount).alias("mu_amount"),
         F.coalesce(F.stddev_samp(amount), F.lit(0.0)).alias("sigma_amount"),
+        *also,
     )
 
 
-def _sigma_outliers(raw: DataFrame, k: float) -> DataFrame:
+def _sigma_outliers(raw: DataFrame, k: float, type_stats: DataFrame | None = None) -> DataFrame:
     """Rows above their type's mean plus ``k`` deviations, with ``_stat_type`` and ``mu_amount``.
 
     The per-type statistics are materialized once; only types with a positive
     deviation can produce hits, and that side is broadcast when it is small.
     """
-    stats = materialize(
-        type_amount_stats(raw)
-        .filter(F.col("type").isNotNull() & (F.col("sigma_amount") > 0))
-        .select(F.col("type").alias("_stat_type"), "mu_amount", "sigma_amount")
+    if type_stats is None:
+        type_stats = materialize(type_amount_stats(raw))
+    stats = type_stats.filter(F.col("type").isNotNull() & (F.col("sigma_amount") > 0)).select(
+        F.col("type").alias("_stat_type"), "mu_amount", "sigma_amount"
     )
     rows = raw.withColumn("_stat_type", normalize_type("type")).filter(
         is_number("amount") & F.col("_stat_type").isNotNull()
@@ -223,9 +225,14 @@ def _sigma_outliers(raw: DataFrame, k: float) -> DataFrame:
     )
 
 
-def three_sigma_hits(raw: DataFrame, k: float = SIGMA_MULTIPLIER) -> DataFrame:
-    """Every rule 3 hit: amount above its type's mean plus ``k`` sample deviations."""
-    return _sigma_outliers(raw, k).select(
+def three_sigma_hits(
+    raw: DataFrame, k: float = SIGMA_MULTIPLIER, type_stats: DataFrame | None = None
+) -> DataFrame:
+    """Every rule 3 hit: amount above its type's mean plus ``k`` sample deviations.
+
+    ``type_stats`` are the stored results of :func:`type_amount_stats`, if the caller has them already.
+    """
+    return _sigma_outliers(raw, k, type_stats).select(
         "step",
         F.col("_stat_type").alias("type"),
         "amount",

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import alerts, networks, rules, trail
 from paysift.schema import RULES_MIN_ROWS, SCORING_MIN_ROWS
+from paysift.session import materialize
 from paysift.sources.tables import read_transactions
 
 log = logging.getLogger(__name__)
@@ -138,18 +139,22 @@ def run_rules(spark: SparkSession, raw: DataFrame) -> RulesRun:
 
     Below ``RULES_MIN_ROWS`` rows the job logs a warning and still runs. The
     summary has one row per rule with every hit counted before any top-five
-    limit; each rule's own top five comes back in its own order.
+    limit; each rule's own top five comes back in its own order. One scan gives the row count, the
+    zero-balance hits and the amounts' statistics; the other two rules read the table once each.
     """
-    total = raw.count()
+    zero_hits = F.count_if(rules.zero_balance_condition()).alias("zero_hits")
+    by_type = materialize(rules.type_amount_stats(raw, zero_hits))
+    total = by_type.agg(F.coalesce(F.sum("tx_count"), F.lit(0))).first()[0]
     enough = total >= RULES_MIN_ROWS
     if not enough:
         log.warning("only %d transactions; rule statistics are unreliable below %d", total, RULES_MIN_ROWS)
     zero_all = rules.zero_balance_hits(raw)
     velocity_all = rules.velocity_groups(raw)
-    sigma_all = rules.three_sigma_hits(raw)
+    sigma_all = rules.three_sigma_hits(raw, type_stats=by_type)
 
-    def hits(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("hits")).select(
+    def hits(name: str, df: DataFrame, number: Column | None = None) -> DataFrame:
+        counted = F.count(F.lit(1)) if number is None else number
+        return df.agg(counted.alias("hits")).select(
             F.lit(name).alias("rule"),
             "hits",
             F.lit(total).cast("bigint").alias("total_rows"),
@@ -157,7 +162,7 @@ def run_rules(spark: SparkSession, raw: DataFrame) -> RulesRun:
         )
 
     summary = (
-        hits("zero_balance", zero_all)
+        hits("zero_balance", by_type, F.coalesce(F.sum("zero_hits"), F.lit(0)))
         .unionByName(hits("velocity", velocity_all))
         .unionByName(hits("three_sigma", sigma_all))
     )
