@@ -2,25 +2,21 @@
 
 Time is cut into slots as long as the window. Every transfer goes to its account's own slot and, as context, to
 the next one, so a slot holds all that its own transfers can see, and a busy account is spread over many
-groups. The state of a slot is the number of transfers at each instant.
+groups. The state of a slot is the instants of its transfers.
 
-A late transfer can only raise counts. So a slot appends the raised counts to a log, and the highest one for an
+A late transfer can only raise counts. So a slot that changes appends its counts to a log, and the highest one for an
 instant is its present count, in whatever order and however often the log's rows are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paysift.functions import normalize_type
 from paysift.schema import VELOCITY_MIN_COUNT
+from paysift.session import state_on_disk
 from paysift.streaming.jobs import read_appended
 
 TRANSFER_COLUMNS = ("txn_id", "batch_id", "nameOrig", "event_ts", "amount")
@@ -40,42 +36,36 @@ def start_rolling_velocity(
 ) -> list[StreamingQuery]:
     """Append considered transfers to ``transfers`` and raised counts to the log ``counts``.
 
-    Both outputs are exactly-once file sinks with their own folder under ``checkpoint``. No transfer is dropped,
-    however late, so the state keeps one entry for every account and instant with a transfer.
+    The transfers go to an exactly-once file sink. Counts that a replayed micro-batch reports again change nothing,
+    as the highest one holds. Each query has its own folder under ``checkpoint``. No transfer is dropped,
+    however late, so the state keeps the instant of every transfer.
     """
     span = span_seconds * 1_000_000
     rows = considered_transfers(stream)
-
-    def revise(key: tuple, arrivals: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        account, slot = key
-        instants, held = (np.array(part, np.int64) for part in (state.get if state.exists else ([], [])))
-        new = np.concatenate([a["instant"].to_numpy(np.int64) for a in arrivals])
-        instants, place = np.unique(np.concatenate([instants, new]), return_inverse=True)
-        held = np.bincount(place, np.concatenate([held, np.ones(len(new))])).astype(np.int64)
-        state.update((instants.tolist(), held.tolist()))
-        upto = np.concatenate([[0], np.cumsum(held)])
-        new = np.sort(new)
-        begins = instants - span
-        count = upto[1:] - upto[np.searchsorted(instants, begins)]
-        raised = np.searchsorted(new, instants, "right") > np.searchsorted(new, begins)
-        report = raised & (instants // span == slot) & (count >= min_count)
-        yield pd.DataFrame({"nameOrig": account, "instant": instants[report], "tx_count": count[report]})
-
     instant = F.unix_micros(F.col("event_ts").cast("timestamp"))
     own = F.floor(instant / F.lit(span)).cast("bigint")
-    revised = (
+    slots = (
         rows.select("nameOrig", instant.alias("instant"), F.explode(F.array(own, own + 1)).alias("slot"))
         .groupBy("nameOrig", "slot")
-        .applyInPandasWithState(
-            revise, COUNTS, "instants array<bigint>, held array<bigint>", "append", GroupStateTimeout.NoTimeout
-        )
+        .agg(F.collect_list("instant").alias("instants"))
     )
 
-    def start(output: DataFrame, path: str, name: str) -> StreamingQuery:
-        writer = output.writeStream.format("parquet").outputMode("append").option("path", path)
-        return writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger).start()
-
-    return [start(rows, transfers, "transfers"), start(revised, counts, "counts")]
+    def report(changed: DataFrame, _: int) -> None:
+        held = changed.select("nameOrig", "slot", F.explode("instants").alias("instant"))
+        held = held.groupBy("nameOrig", "slot", "instant").agg(F.count(F.lit(1)).alias("held"))
+        trailing = Window.partitionBy("nameOrig", "slot").orderBy("instant").rangeBetween(-span, 0)
+        counted = held.withColumn("tx_count", F.sum("held").over(trailing))
+        own_slot = F.floor(F.col("instant") / F.lit(span)) == F.col("slot")
+        revised = counted.where(own_slot & (F.col("tx_count") >= min_count))
+        revised.select("nameOrig", "instant", "tx_count").write.mode("append").parquet(counts)
+
+    kept = rows.writeStream.format("parquet").outputMode("append").option("path", transfers)
+    revised = slots.writeStream.outputMode("update").foreachBatch(report)
+    with state_on_disk(stream.sparkSession):
+        return [
+            writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger).start()
+            for writer, name in ((kept, "transfers"), (revised, "slots"))
+        ]
 
 
 def rolling_velocity_now(spark: SparkSession, transfers: str, counts: str) -> DataFrame:
