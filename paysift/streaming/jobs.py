@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysift.functions import half_even_percent_label, is_number, valid_label
 from paysift.operators import enrich, rules, thresholds
 from paysift.schema import THRESHOLD_CANDIDATES, TRANSACTION_FIELDS
+from paysift.session import state_on_disk
 from paysift.sources import feed, landing
 from paysift.streaming.sources import parquet_stream
 
@@ -200,10 +201,10 @@ def start_velocity_state(
     """Keep per (sender, hour) counts, volumes and latest stamps as streaming state.
 
     No watermark: a row arriving days after its hour still counts in that
-    hour, so state grows with the number of (sender, hour) groups. Use the
-    RocksDB state store provider for large state.
+    hour, so state grows with the number of (sender, hour) groups. It is kept on disk.
     """
-    return _publish_changes(rules.sender_step_velocity(stream), ["nameOrig", "step"], changelog, checkpoint, trigger)
+    with state_on_disk(stream.sparkSession):
+        return _publish_changes(rules.sender_step_velocity(stream), ["nameOrig", "step"], changelog, checkpoint, trigger)
 
 
 def velocity_alerts(spark: SparkSession, changelog: str, min_count: int = rules.VELOCITY_MIN_COUNT) -> DataFrame:
