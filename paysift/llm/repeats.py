@@ -34,6 +34,7 @@ TASK_SUFFIXES = 1_500_000
 SAMPLED_DOCUMENTS = 1_000
 BROADCAST_BYTES = 64 << 20
 MIN_PART_BITS = 9
+PACKED_PLACES = 2_000_000
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACES = "key long, version int, places binary"
 _PACKED = "part int, high binary, low binary, key binary, version binary, place binary"
@@ -88,6 +89,18 @@ def _for_documents(key: np.ndarray, version: np.ndarray, place: np.ndarray, bits
     return _pack(_part(mix(key.view("<u8")), bits), key=key, version=version, place=place)
 
 
+def _pack_found(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], bits: int) -> Iterator[pa.RecordBatch]:
+    """Found places packed by document, many at a time, so that a task sends few rows to each part."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for entries in found:
+        held.append(entries)
+        if sum(len(e[0]) for e in held) >= PACKED_PLACES:
+            yield _for_documents(*map(np.concatenate, zip(*held, strict=True)), bits)
+            held = []
+    if held:
+        yield _for_documents(*map(np.concatenate, zip(*held, strict=True)), bits)
+
+
 def _repeated(bits: int):
     """A task over packed anchors that returns the places of those that occur at several places, packed by document.
 
@@ -122,7 +135,7 @@ def _search_trees(window: int, bits: int):
     reach = window - ANCHOR_WORDS
     of_place = {"most": "u1", "least": "u1", "key": "<i8", "version": "<i4", "place": "<i4"}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         known, leaves = [], []
         for batch in batches:
             bare = pc.equal(pc.binary_length(batch.column("head")), 0)
@@ -132,7 +145,7 @@ def _search_trees(window: int, bits: int):
         for k in range(reach + 1):
             some = (least <= k) & (k <= most)
             if some.any():
-                yield _for_documents(key[some], version[some], place[some] - np.int32(k), bits)
+                yield key[some], version[some], place[some] - np.int32(k)
         head, words, most, least, key, version, place = _unpack(leaves, head="<u8", words="<u8", **of_place)
         if not len(head):
             return
@@ -162,7 +175,10 @@ def _search_trees(window: int, bits: int):
             first = at[np.repeat(start, np.diff(np.append(start, len(at))))]
             # A row that repeats an id and its text is the same document at the same place.
             at = at[(key[at] != key[first]) | (version[at] != version[first]) | (place[at] != place[first])]
-            yield _for_documents(key[at], version[at], place[at] - np.int32(k), bits)
+            yield key[at], version[at], place[at] - np.int32(k)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack_found(find(batches), bits)
 
     return run
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from paysift.llm import repeats
 from paysift.llm.repeats import remove_repeats
 from tests.llm.made import as_docs, made_texts, words
@@ -88,3 +90,16 @@ def test_common_anchors_change_nothing(spark, monkeypatch):
     got = remove_repeats(as_docs(spark, rows).repartition(20)).collect()
     assert len(seen[0]) > 10
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == plain_removal(rows, 20)
+
+
+def test_places_found_before_an_anchor_travel_together(monkeypatch):
+    def found():
+        for k in range(12):
+            yield np.arange(100, dtype=np.int64), np.zeros(100, np.int32), np.full(100, k, np.int32)
+
+    together = list(repeats._pack_found(found(), 4))
+    assert sum(b.num_rows for b in together) <= 16
+    monkeypatch.setattr(repeats, "PACKED_PLACES", 300)
+    for packed in (together, list(repeats._pack_found(found(), 4))):
+        key, place = repeats._unpack(packed, key="<i8", place="<i4")
+        assert sorted(zip(key.tolist(), place.tolist(), strict=True)) == [(i, k) for i in range(100) for k in range(12)]
