@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from paysift.llm import quality
 from paysift.llm.quality import calibrate, features, fit_quality, grow_forest, judge_quality, keep_quality, text_statistics
 from tests.llm.made import as_docs, made_texts, words
 
@@ -82,3 +83,40 @@ def test_a_few_symbols_stand_out_beside_many():
     kept = forest.paths(points[held_out]) >= forest.threshold
     assert kept[~good[held_out]].sum() == 0
     assert (~kept[good[held_out]]).sum() <= 3
+
+
+def test_threshold_comes_from_every_labelled_document(spark, monkeypatch):
+    """The trees take few rows, but ranges and threshold are those of all labelled documents. All texts are made up for the test."""
+    draw = random.Random(9)
+
+    def text(i):
+        own = ["".join(draw.choices("abcdefgh", k=draw.randrange(2, 9))) for _ in range(draw.randrange(60, 90))]
+        return " ".join(x + "#" * (i % 7 == 0 and k % 3) for k, x in enumerate(own))
+
+    rows = [(i, text(i)) for i in range(700)]
+    docs = as_docs(spark, rows).repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i, _ in rows], "doc_id long, quality int")
+    seen = []
+
+    def grow(points, low, high):
+        seen.append((len(points), low, high))
+        return grow_forest(points, low, high, trees=20, tree_rows=10)
+
+    monkeypatch.setattr(quality, "grow_forest", grow)
+    monkeypatch.setattr(quality, "TREES", 20)
+    monkeypatch.setattr(quality, "TREE_ROWS", 10)
+    forest = fit_quality(docs, labels)
+    points = features(text_statistics(pa.array([t for _, t in rows])))
+    assert seen[0][0] == 200
+    assert np.array_equal(seen[0][1], points.min(0)) and np.array_equal(seen[0][2], points.max(0))
+    assert forest.threshold == calibrate(forest.paths(points), np.arange(700) % 7 > 0) > 0
+
+
+def test_best_cut_against_all_cuts():
+    draw = np.random.default_rng(3)
+    for share in (0.0, 0.02, 0.1):
+        good = draw.random(400) < 0.7
+        paths = np.round(np.where(good, draw.normal(10, 2, 400), draw.normal(5, 2, 400)), 1)
+        gains = {t: (~good & (paths < t)).sum() - 10 * (good & (paths < t)).sum() for t in np.unique(paths) if (good & (paths < t)).sum() <= share * good.sum()}
+        cut = calibrate(paths, good, share)
+        assert (~good & (paths < cut)).sum() - 10 * (good & (paths < cut)).sum() == max(gains.values())
