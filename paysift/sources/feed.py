@@ -118,15 +118,17 @@ def decode_responses(feed: DataFrame) -> DataFrame:
     """
     parsed = parsed_payload(feed)
     is_array = F.coalesce(_kind(F.col("body")).startswith("ARRAY"), F.lit(False))
-    exploded = parsed.select(
+    # What holds for a whole body is found before its records are dealt out, so no record carries the body along.
+    bodies = parsed.select(
         "batch_id",
         "fetched_at",
         F.length("payload").cast("bigint").alias("payload_chars"),
         F.col("payload").isNull().alias("_missing"),
         is_array.alias("_is_array"),
-        F.posexplode_outer(
-            F.when(is_array, F.try_variant_get(F.col("body"), "$", "array<variant>"))
-        ).alias("_pos", "_obj"),
+        F.when(is_array, F.try_variant_get(F.col("body"), "$", "array<variant>")).alias("_objs"),
+    )
+    exploded = bodies.select(
+        "batch_id", "fetched_at", "payload_chars", "_missing", "_is_array", F.posexplode_outer("_objs").alias("_pos", "_obj")
     )
     is_record = F.col("_is_array") & F.coalesce(
         _kind(F.col("_obj")).startswith("OBJECT"), F.lit(False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysift.operators import ledger
 from paysift.plans import ingestion
-from paysift.sources import landing
+from paysift.sources import feed, landing
 from tests.compare import assert_matches_duckdb, duck_rows
 
 
@@ -355,3 +355,14 @@ def test_payload_must_be_one_array_and_keeps_repeated_keys(spark):
     got = sorted((r.batch_id, r.step, r.amount) for r in decode_feed_batches(feed).select("batch_id", "step", "amount").collect())
     assert got == [(0, 1, None), (5, 1, None), (6, None, None)]
     assert sorted(r.batch_id for r in bad_feed_payloads(feed).collect()) == [1, 2, 3, 4, 8, 9]
+
+
+def _left_behind(df, array):
+    """Positions of the columns that are not copied onto each element when ``array`` is dealt out."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return re.search(rf"posexplode\({array}#\d+\), \[([\d, ]*)\]", plan).group(1)
+
+
+def test_records_do_not_carry_their_payload(spark, sf_small):
+    decoded = feed.decode_responses(spark.read.parquet(f"{sf_small}/feed_batches.parquet"))
+    assert _left_behind(decoded, "_objs")
