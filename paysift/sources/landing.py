@@ -85,11 +85,9 @@ def lines_of_files(files: DataFrame, content_col: str = "value") -> DataFrame:
     # A final line feed ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col(content_col), r"\n\z", "")
     parts = files.select("file_name", F.split(body, "\n", -1).alias("_lines"))
-    lines = parts.select(
-        "file_name",
-        header_fields(F.element_at("_lines", 1)).alias("header"),
-        F.posexplode("_lines").alias("_i", "line"),
-    ).filter(F.col("_i") > 0).select(
+    # The header is taken before the lines are dealt out. In one step, every line would carry the whole file along.
+    parts = parts.select("file_name", header_fields(F.element_at("_lines", 1)).alias("header"), "_lines")
+    lines = parts.select("file_name", "header", F.posexplode("_lines").alias("_i", "line")).filter(F.col("_i") > 0).select(
         "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line", "header"
     )
     return spread(lines)

@@ -363,6 +363,11 @@ def _left_behind(df, array):
     return re.search(rf"posexplode\({array}#\d+\), \[([\d, ]*)\]", plan).group(1)
 
 
+def test_lines_do_not_carry_their_file(spark):
+    files = spark.range(1).selectExpr("'a.csv' as file_name", "concat('step,type\\n', id, ',DEBIT') as value")
+    assert _left_behind(landing.lines_of_files(files), "_lines")
+
+
 def test_records_do_not_carry_their_payload(spark, sf_small):
     decoded = feed.decode_responses(spark.read.parquet(f"{sf_small}/feed_batches.parquet"))
     assert _left_behind(decoded, "_objs")
