@@ -147,19 +147,27 @@ def _z(x, mean: float, std: float):
     return (x - mean) / std if std else 0.0
 
 
+def _numbers(space: FeatureSpace) -> list[Column]:
+    """The standardized features that are not indicators."""
+    scales = zip(space.means, space.stddevs)
+    return [
+        _z(F.col(c).cast("double"), *scale) if scale[1] else F.lit(0.0)
+        for c, scale in zip(BASE_FEATURES, scales)
+    ]
+
+
+def indicator_values(space: FeatureSpace) -> tuple[list[float], list[float]]:
+    """Each indicator's standardized value when it is not set, and when it is."""
+    scales = list(zip(space.means, space.stddevs, strict=True))[len(BASE_FEATURES):]
+    return [_z(0.0, *scale) for scale in scales], [_z(1.0, *scale) for scale in scales]
+
+
 def standardized_vector(space: FeatureSpace) -> Column:
     """Each feature as (x - mean) / stddev, or 0 where the deviation is 0.
 
     An indicator takes one of two constant values, so these are computed once for each type.
     """
-    base = len(BASE_FEATURES)
-    scales = list(zip(space.means, space.stddevs, strict=True))
-    numbers = [
-        _z(F.col(c).cast("double"), *scale) if scale[1] else F.lit(0.0)
-        for c, scale in zip(BASE_FEATURES, scales)
-    ]
-    absent, present = ([_z(x, *scale) for scale in scales[base:]] for x in (0.0, 1.0))
-    return F.concat(F.array(*numbers), _indicators(space.categories, F.col("type"), absent, present))
+    return F.concat(F.array(*_numbers(space)), _indicators(space.categories, F.col("type"), *indicator_values(space)))
 
 
 def standardize(rows: DataFrame, space: FeatureSpace, out_col: str = "features") -> DataFrame:
@@ -167,6 +175,20 @@ def standardize(rows: DataFrame, space: FeatureSpace, out_col: str = "features")
     return rows.withColumn(out_col, standardized_vector(space))
 
 
+def standardize_compact(rows: DataFrame, space: FeatureSpace, out_col: str = "features") -> DataFrame:
+    """Add the standardized numbers and, as the last entry, which indicator is set.
+
+    At most one indicator of a row is set, so its size and cost do not depend on the number of types. Indicators are
+    counted from the last one, and 0 is none: rows sort by these arrays as by the whole ones. :func:`indicator_values`
+    has what each indicator is when set or not.
+    """
+    n = len(space.categories)
+    places = [(c, float(n - i)) for i, c in enumerate(space.categories)]
+    known = F.broadcast(rows.sparkSession.createDataFrame(places, "type string, _place double"))
+    placed = rows.join(known, "type", "left").select(*rows.columns, "_place")
+    return placed.withColumn(out_col, F.array(*_numbers(space), F.coalesce("_place", F.lit(0.0)))).drop("_place")
+
+
 FEATURE_MOMENTS_SQL = """
 WITH r AS (
   SELECT amount, oldbalanceOrg, newbalanceOrig, upper(type) AS t,

@@ -144,9 +144,13 @@ def fit_isolation_forest(
     sample_size: int = FOREST_SAMPLE_SIZE,
     seed: int = FOREST_SEED,
     n_rows: int | None = None,
+    indicators: tuple[list[float], list[float]] | None = None,
 ) -> IsolationForest:
     """Fit an isolation forest on the array column ``features_col`` of ``rows``.
 
+    With ``indicators`` (their values when not set, and when set), an array holds the other features and, last, which
+    indicator is set, counted from the last one, or 0. Only a tree's own sample is then written out in full.
+
     The trees draw their subsamples from a pool of at most ``n_trees * sample_size``
     rows. Draws are hashes of ``key_cols`` and a copy's number, so the same
     rows give the same forest however they are partitioned.
@@ -184,6 +188,13 @@ def fit_isolation_forest(
         pdf = pdf.sort_values("_v", kind="mergesort")
         tree = int(pdf["tree_id"].iloc[0])
         x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
+        if indicators is not None:
+            absent, present = (np.array(v, dtype=np.float64) for v in indicators)
+            place = x[:, -1].astype(np.int64)
+            full = np.tile(absent, (len(x), 1))
+            is_set = np.flatnonzero(place)
+            full[is_set, len(absent) - place[is_set]] = present[len(absent) - place[is_set]]
+            x = np.hstack([x[:, :-1], full])
         rng = np.random.default_rng([base_seed, tree])
         out = []
         stack = [(1, np.arange(len(x)), 0)]
@@ -213,12 +224,25 @@ def fit_isolation_forest(
 
     nodes = sample.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     width = int(pool.select(F.size(features_col).alias("d")).first()["d"])
+    if indicators is not None:
+        width += len(indicators[0]) - 1
     return IsolationForest(nodes, psi, n_trees, max_depth, width)
 
 
-def anomaly_score_udf(forest: IsolationForest, spark) -> callable:
-    """A pandas UDF mapping a feature array to ``-(2 ** (-mean_path / c(psi)))``."""
-    bc = spark.sparkContext.broadcast(forest.arrays())
+def anomaly_score_udf(forest: IsolationForest, spark, indicators=None) -> callable:
+    """A pandas UDF mapping a feature array to ``-(2 ** (-mean_path / c(psi)))``.
+
+    ``indicators`` are as in :func:`fit_isolation_forest`.
+    """
+    arrays = forest.arrays() | {"compact": indicators is not None}
+    if indicators is not None:
+        # A cut on an indicator parts the rows that have it set from the rest. So such a node looks at the last entry and
+        # holds, in place of the cut, what that entry is when its indicator is set.
+        last = forest.n_features - len(indicators[0])
+        on_indicator = arrays["feature"] >= last
+        arrays["threshold"] = np.where(on_indicator, forest.n_features - arrays["feature"], arrays["threshold"])
+        arrays["feature"] = np.minimum(arrays["feature"], last)
+    bc = spark.sparkContext.broadcast(arrays)
 
     @F.pandas_udf(T.DoubleType())
     def score(features: pd.Series) -> pd.Series:
@@ -235,8 +259,10 @@ def anomaly_score_udf(forest: IsolationForest, spark) -> callable:
         for _ in range(model["max_depth"]):
             f = feat[tree_idx, node]
             internal = f >= 0
-            xv = x[row_idx, np.where(internal, f, 0)]
-            right = xv > thr[tree_idx, node]
+            xv, cut = x[row_idx, np.where(internal, f, 0)], thr[tree_idx, node]
+            right = xv > cut
+            if model["compact"]:
+                right = np.where(f == x.shape[1] - 1, xv == cut, right)
             node = np.where(internal, 2 * node + right, node)
         mean_path = val[tree_idx, node].mean(axis=1)
         norm = model["norm"]
@@ -311,6 +337,7 @@ def decision_scores(
     features_col: str = "features",
     contamination: float = FOREST_CONTAMINATION,
     count: int | None = None,
+    indicators: tuple[list[float], list[float]] | None = None,
 ):
     """Add ``decision`` to ``rows``; return (scored rows, offset).
 
@@ -318,7 +345,7 @@ def decision_scores(
     actions; the raw anomaly scores are materialized here so the forest walks
     each row once.
     """
-    score = anomaly_score_udf(forest, rows.sparkSession)
+    score = anomaly_score_udf(forest, rows.sparkSession, indicators)
     raw = materialize(rows.withColumn("_raw", score(F.col(features_col))).drop(features_col))
     n = raw.count() if count is None else count
     offset = quantile_interpolated(raw, "_raw", contamination, n)

@@ -18,8 +18,10 @@ from paysift.functions import round_half_even
 from paysift.operators.features import (
     FeatureSpace,
     fit_feature_space,
+    indicator_values,
     prepare_scoring_rows,
     standardize,
+    standardize_compact,
 )
 from paysift.operators.forest import IsolationForest, decision_scores, fit_isolation_forest
 from paysift.schema import (
@@ -63,9 +65,12 @@ class ScoringRun:
     scored: DataFrame
 
 
-def featurize(raw: DataFrame) -> tuple[FeatureSpace, DataFrame]:
+def featurize(raw: DataFrame, compact: bool = False) -> tuple[FeatureSpace, DataFrame]:
     """Scoring rows with their standardized ``features``, and the feature space.
 
+    A whole array has an entry for every type, and types grow in number with the table. The forest needs only the
+    ``compact`` ones of :func:`standardize_compact`.
+
     The moments come from two aggregates over the source. The scoring rows
     are then written once to the checkpoint folder, because sampling and
     scoring each read them again; only the plain columns are written, and the
@@ -75,7 +80,7 @@ def featurize(raw: DataFrame) -> tuple[FeatureSpace, DataFrame]:
     rows = prepare_scoring_rows(raw)
     space = fit_feature_space(rows)
     base = materialize(spread(rows))
-    return space, standardize(base, space)
+    return space, (standardize_compact if compact else standardize)(base, space)
 
 
 def risk_from_decision(decision: str, lo: float, hi: float):
@@ -107,13 +112,15 @@ def score_transactions(
 
     Raises :class:`NotEnoughRows` below ``min_rows`` scoring rows.
     """
-    space, rows = featurize(raw)
+    space, rows = featurize(raw, compact=True)
     if space.rows < min_rows:
         raise NotEnoughRows(f"{space.rows} scoring rows; at least {min_rows} are needed")
     forest = fit_isolation_forest(
-        rows, n_trees=n_trees, sample_size=sample_size, seed=seed, n_rows=space.rows
+        rows, n_trees=n_trees, sample_size=sample_size, seed=seed, n_rows=space.rows, indicators=indicator_values(space)
+    )
+    with_decision, offset = decision_scores(
+        rows, forest, contamination=contamination, count=space.rows, indicators=indicator_values(space)
     )
-    with_decision, offset = decision_scores(rows, forest, contamination=contamination, count=space.rows)
     bounds = with_decision.agg(F.min("decision").alias("lo"), F.max("decision").alias("hi")).first()
     scored = with_decision.select(
         *[c for c in SCORED_OUTPUT if c not in ("ml_fraud_flag", "ml_risk_score")],

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators.features import FeatureSpace, prepare_scoring_rows, standardize
+from paysift.operators.features import FeatureSpace, indicator_values, prepare_scoring_rows, standardize_compact
 from paysift.operators.forest import NODE_SCHEMA, IsolationForest, anomaly_score_udf
 from paysift.operators.scoring import SCORED_OUTPUT, ScoringRun, scored_columns
 from paysift.session import materialize, spread
@@ -75,8 +75,8 @@ def apply_model(rows: DataFrame, model: ScoringModel) -> DataFrame:
 
     A type that the fit did not see has all indicators 0, and risks are limited to 0-100.
     """
-    score = anomaly_score_udf(model.forest, rows.sparkSession)
-    decided = standardize(rows, model.space).withColumn("decision", score("features") - F.lit(model.percentile))
+    score = anomaly_score_udf(model.forest, rows.sparkSession, indicator_values(model.space))
+    decided = standardize_compact(rows, model.space).withColumn("decision", score("features") - F.lit(model.percentile))
     return decided.select(*ROW_COLUMNS, *scored_columns(model.lowest, model.highest))
 
 

@@ -39,16 +39,16 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted forest's nodes: one row per node of each of the 100 trees."""
-    space, rows = scoring.featurize(read_transactions(spark, data_dir))
-    model = forest.fit_isolation_forest(rows, n_rows=space.rows)
+    space, rows = scoring.featurize(read_transactions(spark, data_dir), compact=True)
+    model = forest.fit_isolation_forest(rows, n_rows=space.rows, indicators=features.indicator_values(space))
     return spark.createDataFrame(model.nodes, forest.NODE_SCHEMA)
 
 
 def decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring row's decision value; negative for the most isolated one percent."""
-    space, rows = scoring.featurize(read_transactions(spark, data_dir))
-    model = forest.fit_isolation_forest(rows, n_rows=space.rows)
-    scored, _ = forest.decision_scores(rows, model, count=space.rows)
+    space, rows = scoring.featurize(read_transactions(spark, data_dir), compact=True)
+    model = forest.fit_isolation_forest(rows, n_rows=space.rows, indicators=features.indicator_values(space))
+    scored, _ = forest.decision_scores(rows, model, count=space.rows, indicators=features.indicator_values(space))
     return scored.select("txn_id", "batch_id", "decision")
 
 

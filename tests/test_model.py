@@ -190,3 +190,21 @@ def test_rows_that_share_a_key_are_sampled_with_their_own_features(spark):
     pool = forest._sample_pool(rows, 1000, 1000, seed=1)
     assert sorted(r.features[0] for r in pool.collect()) == sorted(float(i % 20) for i in range(1000))
 
+
+def test_compact_features_give_the_same_forest_and_decisions(spark, sf_mid):
+    raw = spark.read.parquet(f"{sf_mid}/txn_feed.parquet")
+    found = []
+    for compact in (False, True):
+        space, rows = scoring.featurize(raw, compact)
+        known = features.indicator_values(space) if compact else None
+        model = forest.fit_isolation_forest(rows, n_rows=space.rows, indicators=known)
+        scored, offset = forest.decision_scores(rows, model, count=space.rows, indicators=known)
+        nodes = sorted(model.nodes.itertuples(index=False, name=None))
+        found.append((nodes, model.n_features, offset, sorted(scored.select("txn_id", "batch_id", "decision").collect())))
+    assert found[0] == found[1]
+
+
+def test_scored_rows_do_not_widen_with_the_types(spark):
+    types = [f"T{i % 700:04}" for i in range(1400)]
+    _, rows = scoring.featurize(_scoring_frame(spark, [(i, i + 3, 3) for i in range(1400)], types), compact=True)
+    assert rows.selectExpr("max(size(features)) as n").first().n == len(features.BASE_FEATURES) + 1
