@@ -14,6 +14,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A cluster that starts small may grow later, but a state keeps its number of parts.
+LEAST_STATE_PARTS = 8
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, setting one only where unset."""
@@ -40,6 +43,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for what is started within."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streaming queries started within keep their state in RocksDB, so it may outgrow the executors' memory.
@@ -52,17 +71,22 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.boundedMemoryUsage": "true",
     }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+    with _settings(spark, settings):
+        yield
+
+
+@contextmanager
+def state_in_parts(spark: SparkSession, most: int | None = None) -> Iterator[None]:
+    """Streaming queries started within keep their state in one part per core, or in at most ``most`` parts.
+
+    Every micro-batch loads and commits each part, however little it holds, so more parts than cores only cost time.
+    There are never more than the session's shuffle partitions. A query that resumes from a checkpoint keeps
+    the number of parts it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    parts = max(LEAST_STATE_PARTS, spark.sparkContext.defaultParallelism) if most is None else most
+    with _settings(spark, {name: str(min(parts, int(spark.conf.get(name))))}):
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysift.functions import half_even_percent_label, is_number, valid_label
 from paysift.operators import enrich, rules, thresholds
 from paysift.schema import THRESHOLD_CANDIDATES, TRANSACTION_FIELDS
-from paysift.session import state_on_disk
+from paysift.session import state_in_parts, state_on_disk
 from paysift.sources import feed, landing
 from paysift.streaming.sources import parquet_stream
 
@@ -153,10 +153,12 @@ def _folders(spark: SparkSession, path: str, name: str) -> dict[int, str]:
 
 
 def _publish_changes(
-    stateful: DataFrame, keys: list[str], changelog: str, checkpoint: str, trigger: dict
+    stateful: DataFrame, keys: list[str], changelog: str, checkpoint: str, trigger: dict, groups: int | None = None
 ) -> StreamingQuery:
     """Run a streaming aggregate in update mode, appending changed groups with the batch id.
 
+    The state has one part per core, or one per group if there are only so many ``groups``.
+
     Changes are kept in spans of ``SNAPSHOT_EVERY`` micro-batches. When a span begins, the state before it is
     written as a snapshot, so a reader never needs more than one snapshot and the changes since.
     Older spans and snapshots are not read any more and may be removed.
@@ -169,13 +171,9 @@ def _publish_changes(
         changes = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         changes.write.mode("append").parquet(f"{changelog}/changes/span={span}")
 
-    return (
-        stateful.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stateful.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    with state_in_parts(stateful.sparkSession, groups):
+        return writer.trigger(**trigger).start()
 
 
 def _latest(spark: SparkSession, changelog: str, keys: list[str], before: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysift.functions import normalize_type
 from paysift.schema import VELOCITY_MIN_COUNT
-from paysift.session import state_on_disk
+from paysift.session import state_in_parts, state_on_disk
 from paysift.streaming.jobs import read_appended
 
 TRANSFER_COLUMNS = ("txn_id", "batch_id", "nameOrig", "event_ts", "amount")
@@ -61,7 +61,7 @@ def start_rolling_velocity(
 
     kept = rows.writeStream.format("parquet").outputMode("append").option("path", transfers)
     revised = slots.writeStream.outputMode("update").foreachBatch(report)
-    with state_on_disk(stream.sparkSession):
+    with state_on_disk(stream.sparkSession), state_in_parts(stream.sparkSession):
         return [
             writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger).start()
             for writer, name in ((kept, "transfers"), (revised, "slots"))

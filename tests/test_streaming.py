@@ -159,3 +159,22 @@ def test_threshold_report_of_an_empty_stream_is_seven_zero_rows(spark, workdir):
     rows = jobs.threshold_report_from_counts(spark, f"{workdir}/thr").orderBy("position").collect()
     assert [r.threshold for r in rows] == [10000, 50000, 100000, 250000, 500000, 1000000, 2000000]
     assert all((r.tp, r.fp, r.fn, r.false_alarm_pct, r.total_cost) == (0, 0, 0, "0.00%", 0.0) for r in rows)
+
+
+def test_state_has_no_more_parts_than_cores_or_groups(spark, workdir):
+    land = f"{workdir}/landing"
+    rows = _txn_rows(spark, [_txn(1, 5, "C1", 150000.0, 1, 1, 1)])
+    rows.coalesce(1).write.parquet(land)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        for start, name in ((jobs.start_ingest_progress, "progress"), (jobs.start_threshold_counts, "thresholds")):
+            jobs.drain(start(parquet_stream(spark, land, rows.schema), f"{workdir}/{name}", f"{workdir}/ck-{name}", DRAIN))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+    def parts(name):
+        return sum(p.isdigit() for p in os.listdir(f"{workdir}/ck-{name}/state/0"))
+
+    assert parts("progress") == min(60, max(8, spark.sparkContext.defaultParallelism))
