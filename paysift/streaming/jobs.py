@@ -230,7 +230,7 @@ def start_threshold_counts(
             F.count_if(fraud & ~above).alias(f"fn{i}"),
         ]
     counts = stream.groupBy(F.lit(0).alias("_all")).agg(*aggs)
-    return _publish_changes(counts, ["_all"], changelog, checkpoint, trigger)
+    return _publish_changes(counts, ["_all"], changelog, checkpoint, trigger, groups=1)
 
 
 def threshold_report_from_counts(

@@ -178,3 +178,4 @@ def test_state_has_no_more_parts_than_cores_or_groups(spark, workdir):
         return sum(p.isdigit() for p in os.listdir(f"{workdir}/ck-{name}/state/0"))
 
     assert parts("progress") == min(60, max(8, spark.sparkContext.defaultParallelism))
+    assert parts("thresholds") == 1
