@@ -20,8 +20,8 @@ from paysift.sources import feed, landing
 from paysift.streaming.sources import parquet_stream
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
-# Staged files that one micro-batch of an append stage takes.
-STAGED_FILES = 4
+# Staged files that one micro-batch of an append stage takes. It only splits rows that are ready, so it takes many at once.
+STAGED_FILES = 1000
 # Micro-batches of changes that are kept between two snapshots of a state.
 SNAPSHOT_EVERY = 50
 
@@ -73,28 +73,25 @@ def start_feed_ingest(
     undecodable bodies to a staging table under ``checkpoint_root`` through
     an exactly-once file sink. Three light queries read the staging table as
     a stream (only committed files) and split it: valid records (ten fields
-    present, money not NaN) enriched with one local ingestion stamp per
-    micro-batch go to ``raw_target``, invalid records with a reason to
-    ``quarantine_target``, bad bodies to ``bad_payload_target``. Nothing is
+    present, money not NaN) are enriched and go to ``raw_target``, invalid
+    records with a reason to ``quarantine_target``, bad bodies to
+    ``bad_payload_target``. All records decoded in one micro-batch share one local ingestion stamp. Nothing is
     deduplicated: a resent payload is appended again. With an
     ``availableNow`` trigger the decode is drained before the split starts.
     """
     spark = stream.sparkSession
     staging = f"{checkpoint_root}/decoded"
-    decoded = feed.decode_responses(stream)
+    decoded = feed.decode_responses(stream).withColumn("ingested_at", F.localtimestamp())
     first = _append(decoded, staging, f"{checkpoint_root}/decode", trigger)
     if trigger.get("availableNow"):
         drain(first)
     staged = parquet_stream(spark, staging, decoded.schema, max_files=staged_files_per_trigger)
-    records = staged.filter(F.col("kind") == "record").select(*FEED_RECORD_COLUMNS)
+    records = staged.filter(F.col("kind") == "record").select(*FEED_RECORD_COLUMNS, "ingested_at")
     checked = enrich.conform_transactions(records)
-    stamp = F.localtimestamp()
-    valid = enrich.enrich_transactions(
-        checked.filter(F.col("valid")).select(*FEED_RECORD_COLUMNS), ingested_at=stamp
-    ).select(*FEED_RECORD_COLUMNS, "balance_anomaly_flag", "ingested_at")
-    invalid = checked.filter(~F.col("valid")).select(
-        *FEED_RECORD_COLUMNS, "reason", stamp.alias("ingested_at")
+    valid = enrich.enrich_transactions(checked.filter(F.col("valid"))).select(
+        *FEED_RECORD_COLUMNS, "balance_anomaly_flag", "ingested_at"
     )
+    invalid = checked.filter(~F.col("valid")).select(*FEED_RECORD_COLUMNS, "reason", "ingested_at")
     bad = staged.filter(F.col("kind") == "bad").select("batch_id", "fetched_at", "reason", "payload_chars")
     return [
         first,

@@ -179,3 +179,21 @@ def test_state_has_no_more_parts_than_cores_or_groups(spark, workdir):
 
     assert parts("progress") == min(60, max(8, spark.sparkContext.defaultParallelism))
     assert parts("thresholds") == 1
+
+
+def test_decoded_records_are_split_in_one_micro_batch_and_keep_their_stamps(spark, workdir):
+    # Made-up feed responses.
+    record = (
+        '{"step":1,"type":"DEBIT","amount":1,"nameOrig":"C1","oldbalanceOrg":1,"newbalanceOrig":0,'
+        '"nameDest":"C2","oldbalanceDest":0,"newbalanceDest":1,"isFraud":0}'
+    )
+    at = dt.datetime(2026, 3, 1)
+    schema = "batch_id bigint, fetched_at timestamp_ntz, requested_size bigint, http_status bigint, payload string"
+    land = f"{workdir}/landing"
+    for i in range(6):
+        spark.createDataFrame([(i, at, 15, 200, f"[{record}, {{}}]")], schema).coalesce(1).write.mode("append").parquet(land)
+    stream = parquet_stream(spark, land, spark.read.parquet(land).schema, max_files=1)
+    jobs.drain(jobs.start_feed_ingest(stream, f"{workdir}/raw", f"{workdir}/q", f"{workdir}/bad", f"{workdir}/ck", DRAIN))
+    stamps = [{r.batch_id: r.ingested_at for r in spark.read.parquet(f"{workdir}/{t}").collect()} for t in ("raw", "q")]
+    assert stamps[0] == stamps[1] and len(set(stamps[0].values())) == 6
+    assert [f for f in os.listdir(f"{workdir}/ck/raw/commits") if f.isdigit()] == ["0"]
