@@ -24,6 +24,8 @@ from paysift.operators.enrich import scoring_rows
 from paysift.operators.prefix import running_totals
 
 BASE_FEATURES = ("amount", "oldbalanceOrg", "newbalanceOrig", "balance_anomaly_flag")
+# Indicator arrays that are made once and sent to every executor hold so many entries together (64 MB).
+READY_ENTRIES = 8_000_000
 
 
 def type_counts(df: DataFrame) -> DataFrame:
@@ -45,10 +47,13 @@ def type_values(df: DataFrame) -> DataFrame:
     return ranked.select("type", "position", (F.col("position") == 1).alias("dropped"), "tx_count")
 
 
+def _category_counts(df: DataFrame) -> dict[str, int]:
+    return dict([(r["type"], r["tx_count"]) for r in type_counts(df).orderBy("type").collect()][1:])
+
+
 def categories(df: DataFrame) -> list[str]:
     """Indicator categories in order: distinct upper-cased types less the first."""
-    rows = type_counts(df).select("type").orderBy("type").collect()
-    return [r["type"] for r in rows][1:]
+    return list(_category_counts(df))
 
 
 def _indicators(cats: list[str], t: Column, absent: list[float], present: list[float]) -> Column:
@@ -74,11 +79,23 @@ def one_hot_vector(cats: list[str], c: Column | str = "type") -> Column:
     return _indicators(cats, t, [0.0] * len(cats), [1.0] * len(cats))
 
 
+def _with_ready(df: DataFrame, shares: dict[str, float], indicators: Column) -> DataFrame:
+    """Add ``_ready``, the ``indicators`` of a row's type: looked up for common types, worked out for the others.
+
+    An array has an entry per type, so making it anew for every row would take most of the time. ``shares`` says how
+    common each type is; as many arrays are made ahead as fit into :data:`READY_ENTRIES`.
+    """
+    common = sorted(shares, key=lambda c: (-shares[c], c))[: READY_ENTRIES // max(1, len(shares))]
+    types = df.sparkSession.createDataFrame([(c,) for c in common], "type string")
+    ready = F.broadcast(types.withColumn("_made", indicators))
+    return df.join(ready, "type", "left").select(*df.columns, F.coalesce("_made", indicators).alias("_ready"))
+
+
 def one_hot_type(df: DataFrame, cats: list[str] | None = None) -> DataFrame:
     """Add ``type`` upper-cased and ``type_vector``, one entry per category."""
-    cats = categories(df) if cats is None else cats
+    shares = _category_counts(df) if cats is None else dict.fromkeys(cats, 0)
     out = df.withColumn("type", normalize_type("type"))
-    return out.withColumn("type_vector", one_hot_vector(cats))
+    return _with_ready(out, shares, one_hot_vector(list(shares))).withColumnRenamed("_ready", "type_vector")
 
 
 def feature_names(cats: list[str]) -> list[str]:
