@@ -179,17 +179,16 @@ def indicator_values(space: FeatureSpace) -> tuple[list[float], list[float]]:
     return [_z(0.0, *scale) for scale in scales], [_z(1.0, *scale) for scale in scales]
 
 
-def standardized_vector(space: FeatureSpace) -> Column:
-    """Each feature as (x - mean) / stddev, or 0 where the deviation is 0.
+def standardize(rows: DataFrame, space: FeatureSpace, out_col: str = "features") -> DataFrame:
+    """Add the standardized feature array to prepared scoring rows.
 
-    An indicator takes one of two constant values, so these are computed once for each type.
+    Each feature becomes (x - mean) / stddev, or 0 where the deviation is 0. An indicator takes one of two constant
+    values, so these are computed once for each type.
     """
-    return F.concat(F.array(*_numbers(space)), _indicators(space.categories, F.col("type"), *indicator_values(space)))
-
-
-def standardize(rows: DataFrame, space: FeatureSpace, out_col: str = "features") -> DataFrame:
-    """Add the standardized feature array to prepared scoring rows."""
-    return rows.withColumn(out_col, standardized_vector(space))
+    shares = dict(zip(space.categories, space.means[len(BASE_FEATURES):], strict=True))
+    indicators = _indicators(space.categories, F.col("type"), *indicator_values(space))
+    out = _with_ready(rows, shares, indicators)
+    return out.withColumn(out_col, F.concat(F.array(*_numbers(space)), "_ready")).drop("_ready")
 
 
 def standardize_compact(rows: DataFrame, space: FeatureSpace, out_col: str = "features") -> DataFrame:

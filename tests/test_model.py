@@ -208,3 +208,12 @@ def test_scored_rows_do_not_widen_with_the_types(spark):
     types = [f"T{i % 700:04}" for i in range(1400)]
     _, rows = scoring.featurize(_scoring_frame(spark, [(i, i + 3, 3) for i in range(1400)], types), compact=True)
     assert rows.selectExpr("max(size(features)) as n").first().n == len(features.BASE_FEATURES) + 1
+
+
+def test_indicator_arrays_are_equal_whether_made_ahead_or_not(spark, sf_small, monkeypatch):
+    found = []
+    for entries in (features.READY_ENTRIES, 200, 0):
+        monkeypatch.setattr(features, "READY_ENTRIES", entries)
+        tables = model.one_hot_type(spark, sf_small), model.standardized_features(spark, sf_small)
+        found.append([sorted(map(repr, t.collect())) for t in tables])
+    assert found[0] == found[1] == found[2]
