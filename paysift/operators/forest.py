@@ -234,38 +234,44 @@ def anomaly_score_udf(forest: IsolationForest, spark, indicators=None) -> callab
 
     ``indicators`` are as in :func:`fit_isolation_forest`.
     """
-    arrays = forest.arrays() | {"compact": indicators is not None}
+    arrays = forest.arrays()
+    feat, low = arrays["feature"], arrays["threshold"]
+    # A row goes right if its entry is above ``low`` and at most ``high``. From a leaf it goes left down to the last level.
+    high = np.full(low.shape, np.inf)
     if indicators is not None:
-        # A cut on an indicator parts the rows that have it set from the rest. So such a node looks at the last entry and
-        # holds, in place of the cut, what that entry is when its indicator is set.
+        # A cut on an indicator parts the rows that have it set from the rest. So such a node looks at the last entry,
+        # for what that is when its indicator is set.
         last = forest.n_features - len(indicators[0])
-        on_indicator = arrays["feature"] >= last
-        arrays["threshold"] = np.where(on_indicator, forest.n_features - arrays["feature"], arrays["threshold"])
-        arrays["feature"] = np.minimum(arrays["feature"], last)
-    bc = spark.sparkContext.broadcast(arrays)
+        on_indicator = feat >= last
+        place = forest.n_features - feat
+        low, high = np.where(on_indicator, place - 0.5, low), np.where(on_indicator, place + 0.5, high)
+        feat = np.minimum(feat, last)
+    low = np.where(feat < 0, np.inf, low)
+    value, first_leaf = arrays["value"].copy(), 1 << forest.max_depth
+    for node in range(1, first_leaf):
+        leaf = feat[:, node] < 0
+        value[leaf, 2 * node] = value[leaf, node]
+    model = (np.maximum(feat, 0), low, high, value, forest.max_depth, arrays["norm"])
+    bc = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(T.DoubleType())
     def score(features: pd.Series) -> pd.Series:
         # Self-contained: executors need only numpy and pandas.
-        model = bc.value
-        feat, thr, val = model["feature"], model["threshold"], model["value"]
+        feat, low, high, value, depth, norm = bc.value
         if len(features) == 0:
             return pd.Series([], dtype="float64")
         x = np.stack(features.to_numpy()).astype(np.float64)
-        m, trees = x.shape[0], feat.shape[0]
-        tree_idx = np.arange(trees)[None, :]
-        row_idx = np.arange(m)[:, None]
-        node = np.ones((m, trees), dtype=np.int64)
-        for _ in range(model["max_depth"]):
-            f = feat[tree_idx, node]
-            internal = f >= 0
-            xv, cut = x[row_idx, np.where(internal, f, 0)], thr[tree_idx, node]
-            right = xv > cut
-            if model["compact"]:
-                right = np.where(f == x.shape[1] - 1, xv == cut, right)
-            node = np.where(internal, 2 * node + right, node)
-        mean_path = val[tree_idx, node].mean(axis=1)
-        norm = model["norm"]
+        m, width = x.shape
+        entries, begin = x.ravel(), np.arange(m) * width
+        paths = np.empty((m, len(feat)))
+        # Tree by tree, so that what a step reads and writes stays small.
+        for t in range(len(feat)):
+            node = np.ones(m, dtype=np.int64)
+            for _ in range(depth):
+                at = entries.take(begin + feat[t].take(node))
+                node = 2 * node + ((at > low[t].take(node)) & (at <= high[t].take(node)))
+            paths[:, t] = value[t].take(node)
+        mean_path = paths.mean(axis=1)
         scaled = mean_path / norm if norm > 0 else np.zeros(m)
         return pd.Series(-np.power(2.0, -scaled))
 

@@ -1,6 +1,8 @@
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,3 +219,17 @@ def test_indicator_arrays_are_equal_whether_made_ahead_or_not(spark, sf_small, m
         tables = model.one_hot_type(spark, sf_small), model.standardized_features(spark, sf_small)
         found.append([sorted(map(repr, t.collect())) for t in tables])
     assert found[0] == found[1] == found[2]
+
+
+def test_scoring_a_batch_needs_little_memory(spark):
+    rows = spark.range(2000).selectExpr("id as txn_id", "0L as batch_id", "array(double(id), double(id % 7)) as features")
+    score = forest.anomaly_score_udf(forest.fit_isolation_forest(rows, n_rows=2000), spark).func
+    batch = pd.Series([np.array([float(i), float(i % 7)]) for i in range(10_000)])
+    score(batch[:10])
+    tracemalloc.start()
+    try:
+        score(batch)
+        # A number per row and tree takes 8 MB.
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
