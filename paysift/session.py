@@ -89,6 +89,14 @@ def state_in_parts(spark: SparkSession, most: int | None = None) -> Iterator[Non
         yield
 
 
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """File streams loaded or started within list many folders in one task per core, not in one task per folder."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with _settings(spark, {name: str(spark.sparkContext.defaultParallelism)}):
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
 

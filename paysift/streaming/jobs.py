@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysift.functions import half_even_percent_label, is_number, valid_label
 from paysift.operators import enrich, rules, thresholds
 from paysift.schema import THRESHOLD_CANDIDATES, TRANSACTION_FIELDS
-from paysift.session import state_in_parts, state_on_disk
+from paysift.session import listing_per_core, state_in_parts, state_on_disk
 from paysift.sources import feed, landing
 from paysift.streaming.sources import parquet_stream
 
@@ -38,7 +38,8 @@ def _append(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with listing_per_core(df.sparkSession):
+        return writer.start()
 
 
 # ---------------------------------------------------------------- stateless jobs

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from pyspark.sql import functions as F
 
+from paysift.session import listing_per_core
 from paysift.sources.landing import lines_of_files
 
 
@@ -35,6 +36,7 @@ def csv_landing_stream(
     if name_col:
         # Declared, so the partition column exists even before any file lands.
         reader = reader.schema(f"value string, `{name_col}` string")
-    files = reader.load(path)
+    with listing_per_core(spark):
+        files = reader.load(path)
     name = F.col(name_col) if name_col else F.input_file_name()
     return lines_of_files(files.select(name.alias("file_name"), "value"))

@@ -197,3 +197,17 @@ def test_decoded_records_are_split_in_one_micro_batch_and_keep_their_stamps(spar
     stamps = [{r.batch_id: r.ingested_at for r in spark.read.parquet(f"{workdir}/{t}").collect()} for t in ("raw", "q")]
     assert stamps[0] == stamps[1] and len(set(stamps[0].values())) == 6
     assert [f for f in os.listdir(f"{workdir}/ck/raw/commits") if f.isdigit()] == ["0"]
+
+
+def test_many_folders_are_listed_in_one_task_per_core(spark, workdir):
+    # Made-up landed files, each in a folder of its own.
+    for i in range(40):
+        _write(f"{workdir}/landing/file_name=f{i}", "part.txt", HEADER + "\n1,DEBIT,7.5,C5,10,2.5,C6,0,0,0\n")
+    tracker, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
+    earlier = set(tracker.getJobIdsForGroup(None))
+    lines = csv_landing_stream(spark, f"{workdir}/landing", max_files=40, name_col="file_name")
+    listings = set(tracker.getJobIdsForGroup(None)) - earlier
+    tasks = [tracker.getStageInfo(s).numTasks for j in listings for s in tracker.getJobInfo(j).stageIds]
+    assert tasks and max(tasks) <= cores
+    jobs.drain(jobs.start_csv_landing(lines, f"{workdir}/raw", f"{workdir}/rej", f"{workdir}/ck", DRAIN))
+    assert spark.read.parquet(f"{workdir}/raw").count() == 40
