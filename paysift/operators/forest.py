@@ -261,15 +261,26 @@ def anomaly_score_udf(forest: IsolationForest, spark, indicators=None) -> callab
         if len(features) == 0:
             return pd.Series([], dtype="float64")
         x = np.stack(features.to_numpy()).astype(np.float64)
-        m, width = x.shape
-        entries, begin = x.ravel(), np.arange(m) * width
+        m = len(x)
+        # Column by column, so a node's feature and a row's number give the place of an entry.
+        entries, begin, column = x.T.ravel(), np.arange(m), feat.astype(np.int64) * m
         paths = np.empty((m, len(feat)))
-        # Tree by tree, so that what a step reads and writes stays small.
+        node, place = np.empty(m, dtype=np.int64), np.empty(m, dtype=np.int64)
+        at, cut = np.empty(m), np.empty(m)
+        above, right = np.empty(m, dtype=bool), np.empty(m, dtype=bool)
+        # Tree by tree into the same few arrays, so that what a step reads and writes stays small. All numbers are
+        # within their arrays; "clip" only spares numpy a copy.
         for t in range(len(feat)):
-            node = np.ones(m, dtype=np.int64)
+            node.fill(1)
             for _ in range(depth):
-                at = entries.take(begin + feat[t].take(node))
-                node = 2 * node + ((at > low[t].take(node)) & (at <= high[t].take(node)))
+                column[t].take(node, out=place, mode="clip")
+                place += begin
+                entries.take(place, out=at, mode="clip")
+                np.greater(at, low[t].take(node, out=cut, mode="clip"), out=above)
+                np.less_equal(at, high[t].take(node, out=cut, mode="clip"), out=right)
+                right &= above
+                node += node
+                node += right
             paths[:, t] = value[t].take(node)
         mean_path = paths.mean(axis=1)
         scaled = mean_path / norm if norm > 0 else np.zeros(m)
