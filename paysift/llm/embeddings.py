op4_embedding_duplicates: compare a vector only with those in reach

Symptom: Finding near-duplicate vectors spends most of its CPU time in the Python code that compares the vectors of a cell.
Evidence: That stage took 21 task seconds for 51,282 vectors: visitors were also compared with each other, every pair was compared twice, and each distance took several passes over a large matrix.
Fix: Vectors are compared in the order of the block's leading axis and only with those in reach on it; one matrix product gives the distances, and a pair that an earlier block finds is dropped before its full vectors are read.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 299 -> 218 s, shuffle 0.88 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 105 -> 38 MB; at 6 GB of input CPU 10440 -> 878 s, shuffle 47.49 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.59 GB, longest task 216 -> 12 s, peak JVM execution memory of a task 604 -> 109 MB; with hot keys, at 0.6 GB of input CPU 434 -> 224 s, shuffle 0.68 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.14 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 105 -> 36 MB.

@@ -50,41 +50,68 @@ def fit_rotation(vectors: DataFrame, n: int, size: int, max_rows: int = ROTATION
     return np.linalg.eigh(rows.T @ rows)[1][:, ::-1]
 
 
+def _first_met(
+    turned: np.ndarray, a: np.ndarray, b: np.ndarray, block: int, blocks: int, budget: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs ``a[k], b[k]`` that are within the budget in ``block``, but in no earlier one."""
+    for m in range(block + 1):
+        apart = turned[a, m::blocks].astype(float) - turned[b, m::blocks]
+        within = (apart * apart).sum(1) <= budget + 1e-6
+        kept = within if m == block else ~within
+        a, b = a[kept], b[kept]
+    return a, b
+
+
 def _block_pairs(table: pa.Table, blocks: int, budget: float, min_cosine: float) -> pa.Table:
     """Links among one cell's vectors that no earlier block finds.
 
     Returns for every linked vector how many others it is linked with here, each
     counted with its copies, and the smallest vertex it reaches here.
+
+    Visitors are not compared with each other, and a home vector only with those
+    in reach on the block's leading axis.
     """
     ids = table.column("id").to_numpy()
     copies = table.column("copies").to_numpy()
     home = table.column("home").to_numpy(zero_copy_only=False)
     tile = table.column("tile").to_numpy()
     block = table.column("block")[0].as_py()
-    one_tile = table.column("low")[0].as_py() == table.column("high")[0].as_py()
+    low, high = (table.column(c)[0].as_py() for c in ("low", "high"))
     units = _unit_rows(table.column("embedding"))
-    turned = table.column("turned").combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(float)
-    own = turned[:, block::blocks]
-    square = (own * own).sum(1)
+    turned = table.column("turned").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    own = turned[:, block::blocks].astype(float)
+    square = (own * own).sum(1, keepdims=True)
+    # One product of these gives the squared distances.
+    left = np.hstack([-2 * own, square, np.ones_like(square)])
+    right = np.hstack([own, np.ones_like(square), square])
+    lead, most = own[:, 0], budget * 1.001 + 1e-6
+    reach = np.sqrt(most)
+    order = np.argsort(lead)
+    at_home, visiting = order[home[order]], order[~home[order]]
+    if low == high:
+        compared = [(at_home, at_home), (at_home, visiting)]  # the first holds every pair twice
+    else:
+        compared = [
+            (rows[tile[rows] == low], others[tile[others] == high])
+            for rows, others in ((at_home, at_home), (at_home, visiting), (visiting, at_home))
+        ]
     found = [np.zeros((2, 0), int)]
-    for at in range(0, len(ids), 512):
-        part = slice(at, at + 512)
-        near = square[part, None] + square[None] - 2 * own[part] @ own.T <= budget * 1.001 + 1e-6
-        near &= home[part, None] | home[None]
-        near &= np.arange(len(ids))[part, None] < np.arange(len(ids))[None]
-        if not one_tile:
-            near &= tile[part, None] != tile[None]
-        i, j = np.nonzero(near)
-        i += at
-        for k in range(0, len(i), 100_000):
-            a, b = i[k : k + 100_000], j[k : k + 100_000]
-            linked = (units[a] * units[b]).sum(1) >= min_cosine
-            a, b = a[linked], b[linked]
-            # The same pair may meet in several blocks; only the first one counts it.
-            apart = (turned[a] - turned[b]) ** 2
-            within = np.stack([apart[:, m::blocks].sum(1) for m in range(blocks)], 1) <= budget + 1e-6
-            first = within.argmax(1) == block
-            found.append(np.stack([a[first], b[first]]))
+    for rows, others in compared:
+        place = lead[others]
+        for at in range(0, len(rows), 256):
+            part = rows[at : at + 256]
+            start = at if rows is others else np.searchsorted(place, lead[part[0]] - reach)
+            near = others[start : np.searchsorted(place, lead[part[-1]] + reach, "right")]
+            if not len(near):
+                continue
+            i, j = np.divmod(np.flatnonzero(left[part] @ right[near].T <= most), len(near))
+            if rows is others:
+                i, j = i[i < j], j[i < j]
+            for k in range(0, len(i), 100_000):
+                # The same pair may meet in several blocks; only the first one counts it.
+                a, b = _first_met(turned, part[i[k : k + 100_000]], near[j[k : k + 100_000]], block, blocks, budget)
+                linked = (units[a] * units[b]).sum(1) >= min_cosine
+                found.append(np.stack([a[linked], b[linked]]))
     a, b = np.concatenate(found, 1)
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     lowest = local_components(len(ids), a, b)

@@ -47,3 +47,22 @@ def test_empty_and_unusable_tables(spark):
     assert link_embeddings(spark.createDataFrame([], SCHEMA)).collect() == []
     got = link_embeddings(spark.createDataFrame([(1, None, None, 1, "c"), (None, [1.0], 1, 1, "c")], SCHEMA)).collect()
     assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(1, 0, 1), (None, 0, None)}
+
+
+def test_vectors_that_agree_on_most_axes(spark):
+    """Many vectors share their place on an axis, and some lie just within or just outside the limit."""
+    angles = [0.0, 0.3, 0.37, 0.38, 0.75, 1.5, 3.1]
+    rows = [(7 * side + i, [0.0] * 5 + [math.cos(t), math.sin(t) * (1 - side), math.sin(t) * side], 1) for side in (0, 1) for i, t in enumerate(angles)]
+    at = {i: np.array(v) for i, v, _ in rows}
+    degree = {i: sum(j != i and at[i] @ at[j] >= 0.93 for j in at) for i in at}
+    low = smallest_reachable(list(at), [(i, j) for i in at for j in at if i < j and at[i] @ at[j] >= 0.93])
+    table = spark.createDataFrame([(*r, 1, "c") for r in rows], SCHEMA)
+    for tile in (4000, 3):
+        got = link_embeddings(table, tile_rows=tile).collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (degree[i], low[i]) for i in at}
+
+
+def test_rows_that_share_an_id_share_their_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 1), (1, [0.0, 1.0, 0.0], 1), (2, [1.0, 0.1, 0.0], 1), (3, [0.1, 1.0, 0.0], 1), (3, [0.1, 1.0, 0.0], 1), (4, [0.0, 0.0, 1.0], 1)]
+    got = link_embeddings(spark.createDataFrame([(*r, 1, "c") for r in rows], SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 3, 1), (1, 3, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1), (4, 0, 4)]
