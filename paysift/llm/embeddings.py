op4_embedding_duplicates: send a vector once per tile, not once per block

Symptom: The shuffle of the search for near-duplicate vectors is over ten times its input, and sending, sorting and converting those rows takes most of the JVM's CPU time.
Evidence: Each vector went out with its rotated copy to two cells in each of eight blocks, 851,395 rows for 51,282 vectors. At the default threshold a cell is so wide that it holds a large part of its label's vectors, so cells leave out little.
Fix: The vectors of a label are dealt into tiles of bounded size, and a task joins all eight blocks of one pair of tiles. It rotates the vectors itself, so rotated copies are neither stored nor sent.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 299 -> 218 s, shuffle 0.88 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 105 -> 38 MB; at 6 GB of input CPU 10440 -> 878 s, shuffle 47.49 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.59 GB, longest task 216 -> 12 s, peak JVM execution memory of a task 604 -> 109 MB; with hot keys, at 0.6 GB of input CPU 434 -> 224 s, shuffle 0.68 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.14 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 105 -> 36 MB.

@@ -3,9 +3,12 @@
 Vectors are scaled to length 1 and rotated to their principal axes, and the
 axes are dealt into blocks. If two vectors are within a squared distance, then in
 at least one block they are within that block's share of it. So each block is
-joined on its own, in few dimensions: the leading axis is cut into cells as wide as
-the block's radius, and only vectors in the same or the next cell are
-compared. What any block finds is then checked on the full vectors.
+joined on its own, in few dimensions: vectors are sorted by its leading axis, and
+only those at most the block's radius apart on it are compared. What any block
+finds is then checked on the full vectors.
+
+The vectors of a label are dealt into tiles, and a task joins all blocks of one pair
+of tiles. So a vector travels once for each tile of its label, however many blocks there are.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
 from paysift.llm.components import connected_components, local_components
 from paysift.operators.joins import join_small
@@ -55,66 +57,71 @@ def _first_met(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs ``a[k], b[k]`` that are within the budget in ``block``, but in no earlier one."""
     for m in range(block + 1):
-        apart = turned[a, m::blocks].astype(float) - turned[b, m::blocks]
+        apart = turned[a, m::blocks] - turned[b, m::blocks]
         within = (apart * apart).sum(1) <= budget + 1e-6
         kept = within if m == block else ~within
         a, b = a[kept], b[kept]
     return a, b
 
 
-def _block_pairs(table: pa.Table, blocks: int, budget: float, min_cosine: float) -> pa.Table:
-    """Links among one cell's vectors that no earlier block finds.
+def _block_pairs(
+    units: np.ndarray,
+    turned: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray | None,
+    block: int,
+    blocks: int,
+    min_cosine: float,
+) -> np.ndarray:
+    """Linked pairs that ``block`` finds and no earlier block does, as two rows of places.
 
-    Returns for every linked vector how many others it is linked with here, each
-    counted with its copies, and the smallest vertex it reaches here.
-
-    Visitors are not compared with each other, and a home vector only with those
-    in reach on the block's leading axis.
+    Places in ``low`` are paired with those in ``high``, or with each other if that is None. Vectors are compared in
+    the order of the block's leading axis, each only with those in reach on it.
     """
-    ids = table.column("id").to_numpy()
-    copies = table.column("copies").to_numpy()
-    home = table.column("home").to_numpy(zero_copy_only=False)
-    tile = table.column("tile").to_numpy()
-    block = table.column("block")[0].as_py()
-    low, high = (table.column(c)[0].as_py() for c in ("low", "high"))
-    units = _unit_rows(table.column("embedding"))
-    turned = table.column("turned").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    own = turned[:, block::blocks].astype(float)
+    budget = 2 * (1 - min_cosine) / blocks
+    most = budget * 1.001 + 1e-6
+    reach = np.sqrt(most)
+    own = turned[:, block::blocks]
     square = (own * own).sum(1, keepdims=True)
     # One product of these gives the squared distances.
     left = np.hstack([-2 * own, square, np.ones_like(square)])
     right = np.hstack([own, np.ones_like(square), square])
-    lead, most = own[:, 0], budget * 1.001 + 1e-6
-    reach = np.sqrt(most)
-    order = np.argsort(lead)
-    at_home, visiting = order[home[order]], order[~home[order]]
-    if low == high:
-        compared = [(at_home, at_home), (at_home, visiting)]  # the first holds every pair twice
-    else:
-        compared = [
-            (rows[tile[rows] == low], others[tile[others] == high])
-            for rows, others in ((at_home, at_home), (at_home, visiting), (visiting, at_home))
-        ]
+    rows = low[np.argsort(own[low, 0])]
+    others = rows if high is None else high[np.argsort(own[high, 0])]
+    lead = own[others, 0]
     found = [np.zeros((2, 0), int)]
-    for rows, others in compared:
-        place = lead[others]
-        for at in range(0, len(rows), 256):
-            part = rows[at : at + 256]
-            start = at if rows is others else np.searchsorted(place, lead[part[0]] - reach)
-            near = others[start : np.searchsorted(place, lead[part[-1]] + reach, "right")]
-            if not len(near):
-                continue
-            i, j = np.divmod(np.flatnonzero(left[part] @ right[near].T <= most), len(near))
-            if rows is others:
-                i, j = i[i < j], j[i < j]
-            for k in range(0, len(i), 100_000):
-                # The same pair may meet in several blocks; only the first one counts it.
-                a, b = _first_met(turned, part[i[k : k + 100_000]], near[j[k : k + 100_000]], block, blocks, budget)
-                linked = (units[a] * units[b]).sum(1) >= min_cosine
-                found.append(np.stack([a[linked], b[linked]]))
-    a, b = np.concatenate(found, 1)
-    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    lowest = local_components(len(ids), a, b)
+    for at in range(0, len(rows), 256):
+        part = rows[at : at + 256]
+        start = at if high is None else np.searchsorted(lead, own[part[0], 0] - reach)
+        near = others[start : np.searchsorted(lead, own[part[-1], 0] + reach, "right")]
+        i, j = np.divmod(np.flatnonzero(left[part] @ right[near].T <= most), max(1, len(near)))
+        if high is None:
+            i, j = i[i < j], j[i < j]
+        for k in range(0, len(i), 100_000):
+            a, b = _first_met(turned, part[i[k : k + 100_000]], near[j[k : k + 100_000]], block, blocks, budget)
+            linked = (units[a] * units[b]).sum(1) >= min_cosine
+            found.append(np.stack([a[linked], b[linked]]))
+    return np.concatenate(found, 1)
+
+
+def _tile_links(table: pa.Table, axes: np.ndarray, blocks: int, min_cosine: float) -> pa.Table:
+    """Links within a tile, or across two tiles, found block by block.
+
+    Returns for every linked vector how many others it is linked with here, each
+    counted with its copies, and the smallest vertex it reaches here.
+    """
+    ids, copies, tile = (table.column(c).to_numpy() for c in ("id", "copies", "tile"))
+    first, second = (table.column(c)[0].as_py() for c in ("low", "high"))
+    low = np.flatnonzero(tile == first)
+    high = None if first == second else np.flatnonzero(tile == second)
+    units = _unit_rows(table.column("embedding"))
+    turned = units @ axes
+    links, lowest = np.zeros(len(ids)), np.arange(len(ids))
+    for block in range(blocks):
+        a, b = _block_pairs(units, turned, low, high, block, blocks, min_cosine)
+        links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        here = local_components(len(ids), a, b)
+        lowest = local_components(len(ids), np.tile(np.arange(len(ids)), 2), np.append(lowest, here))
     some = links > 0
     return pa.table({"id": ids[some], "links": links[some].astype(np.int64), "lowest": ids[lowest[some]]})
 
@@ -134,7 +141,7 @@ def link_embeddings(
     non-finite component link with nothing. Vectors of different length don't
     link. Rows that share an id are one vertex of the components.
 
-    Equal vectors are searched once, with the number of their copies. Cells with
+    Equal vectors are searched once, with the number of their copies. Labels with
     very many vectors are compared tile by tile, so no task holds more than two.
     """
     value = F.col("embedding")
@@ -186,58 +193,39 @@ def link_embeddings(
     )
 
 
-def _links_of_size(
-    groups: DataFrame, size: int, min_cosine: float, blocks: int, tile_rows: int
-) -> DataFrame:
-    same_size = groups.where(F.size("embedding") == size)
-    axes = fit_rotation(same_size, same_size.count(), size)
-    blocks = min(blocks, size)
-    budget = 2 * (1 - min_cosine) / blocks
-    width = float(np.sqrt(budget * 1.001 + 1e-6))
-
-    def turn(batches):
-        for batch in batches:
-            if batch.num_rows:
-                turned = (_unit_rows(pa.chunked_array([batch.column("embedding")])) @ axes).astype("f4")
-                flat = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, turned.size + 1, size), pa.int32()), pa.array(turned.ravel())
-                )
-                yield batch.append_column("turned", flat)
-
-    turned = materialize(
-        same_size.select("id", "copies", "label", "embedding").mapInArrow(
-            turn,
-            same_size.select("id", "copies", "label", "embedding").schema.add("turned", ArrayType(FloatType())),
-        )
-    )
-    cells = turned.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn(
-        "cell", F.floor(F.element_at("turned", F.col("block") + 1) / width)
-    )
-    placed = cells.withColumn("home", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "cell", F.col("cell") + F.when(F.col("home"), 0).otherwise(1)
-    )
-    where = ["label", "block", "cell"]
+def pair_tiles(vectors: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each label's vectors into tiles of about ``tile_rows``; every two tiles, ``low`` and ``high``, meet once.
+
+    A vector comes back once for each tile of its label, as it goes to each of the pairs its own ``tile`` is in.
+    """
     tiles = materialize(
-        placed.groupBy(*where)
-        .agg(F.count("id").alias("rows"), F.max("home").alias("lived_in"))
-        .where("lived_in")
-        .select(*where, F.ceil(F.col("rows") / tile_rows).cast("int").alias("tiles"))
+        vectors.groupBy("label").agg(F.ceil(F.count("id") / tile_rows).cast("int").alias("tiles"))
     )
-    # Every pair of tiles meets once; a tile goes to each of the pairs it is in.
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    paired = (
-        join_small(placed, tiles, where, small_rows=tiles.count())
-        .withColumn("tile", tile)
+    return (
+        join_small(vectors, tiles, "label", small_rows=tiles.count())
+        .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("low", F.least("tile", "other"))
         .withColumn("high", F.greatest("tile", "other"))
-        .select(*where, "low", "high", "tile", "home", "id", "copies", "embedding", "turned")
+        .drop("tiles", "other")
     )
 
+
+def _links_of_size(
+    groups: DataFrame, size: int, min_cosine: float, blocks: int, tile_rows: int
+) -> DataFrame:
+    same_size = groups.where(F.size("embedding") == size).select("id", "copies", "label", "embedding")
+    axes = fit_rotation(same_size, same_size.count(), size)
+    blocks = min(blocks, size)
+
     def compare(table: pa.Table) -> pa.Table:
-        return _block_pairs(table, blocks, budget, min_cosine)
+        return _tile_links(table, axes, blocks, min_cosine)
 
-    return paired.groupBy(*where, "low", "high").applyInArrow(compare, "id long, links long, lowest long")
+    return (
+        pair_tiles(same_size, tile_rows)
+        .groupBy("label", "low", "high")
+        .applyInArrow(compare, "id long, links long, lowest long")
+    )
 
 
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from paysift.llm.embeddings import link_embeddings
+from paysift.llm.embeddings import link_embeddings, pair_tiles
 from tests.llm.made import smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id long, copies string"
@@ -66,3 +66,14 @@ def test_rows_that_share_an_id_share_their_links(spark):
     rows = [(1, [1.0, 0.0, 0.0], 1), (1, [0.0, 1.0, 0.0], 1), (2, [1.0, 0.1, 0.0], 1), (3, [0.1, 1.0, 0.0], 1), (3, [0.1, 1.0, 0.0], 1), (4, [0.0, 0.0, 1.0], 1)]
     got = link_embeddings(spark.createDataFrame([(*r, 1, "c") for r in rows], SCHEMA)).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 3, 1), (1, 3, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1), (4, 0, 4)]
+
+
+def test_vectors_of_a_label_meet_once(spark):
+    vectors = spark.range(90).selectExpr("id", "id % 3 as label")
+    assert pair_tiles(vectors, 30).count() == 90
+    for low, high in ((9, 4), (30, 1)):
+        met = []
+        for _, rows in pair_tiles(vectors, low).toPandas().groupby(["label", "low", "high"]):
+            met += [(a.id, b.id) for a in rows.itertuples() for b in rows.itertuples() if a.id < b.id and (a.low == a.high or a.tile != b.tile)]
+        assert sorted(met) == [(a, b) for a in range(90) for b in range(a + 1, 90) if a % 3 == b % 3]
+        assert pair_tiles(vectors, low).count() == 90 * high
