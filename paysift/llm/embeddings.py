op4_embedding_duplicates: look for near pairs in single precision

Symptom: As a label grows, comparing pairs of vectors takes most of the CPU time of the search for near duplicates.
Evidence: For 16 million pairs in eight blocks, making and filtering the matrix of distances took most of 0.29 CPU seconds; in single precision the matrix has half the bytes.
Fix: The first filter of each block runs in single precision, with a limit that is wider than its largest error. What passes is checked in double precision as before, so the links stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 299 -> 218 s, shuffle 0.88 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 105 -> 38 MB; at 6 GB of input CPU 10440 -> 878 s, shuffle 47.49 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.59 GB, longest task 216 -> 12 s, peak JVM execution memory of a task 604 -> 109 MB; with hot keys, at 0.6 GB of input CPU 434 -> 224 s, shuffle 0.68 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.14 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 105 -> 36 MB.

@@ -79,13 +79,14 @@ def _block_pairs(
     the order of the block's leading axis, each only with those in reach on it.
     """
     budget = 2 * (1 - min_cosine) / blocks
-    most = budget * 1.001 + 1e-6
-    reach = np.sqrt(most)
     own = turned[:, block::blocks]
     square = (own * own).sum(1, keepdims=True)
-    # One product of these gives the squared distances.
-    left = np.hstack([-2 * own, square, np.ones_like(square)])
-    right = np.hstack([own, np.ones_like(square), square])
+    # One product of these gives the squared distances. In single precision each errs by less than
+    # the last term of the limit, as no vector is longer than 1; what passes is checked in double precision.
+    left = np.hstack([-2 * own, square, np.ones_like(square)]).astype("f4")
+    right = np.hstack([own, np.ones_like(square), square]).astype("f4")
+    most = budget * 1.001 + 1e-6 + 3e-7 * (own.shape[1] + 4)
+    reach = np.sqrt(most)
     rows = low[np.argsort(own[low, 0])]
     others = rows if high is None else high[np.argsort(own[high, 0])]
     lead = own[others, 0]
@@ -104,7 +105,7 @@ def _block_pairs(
     return np.concatenate(found, 1)
 
 
-def _tile_links(table: pa.Table, axes: np.ndarray, blocks: int, min_cosine: float) -> pa.Table:
+def tile_links(table: pa.Table, axes: np.ndarray, blocks: int, min_cosine: float) -> pa.Table:
     """Links within a tile, or across two tiles, found block by block.
 
     Returns for every linked vector how many others it is linked with here, each
@@ -219,7 +220,7 @@ def _links_of_size(
     blocks = min(blocks, size)
 
     def compare(table: pa.Table) -> pa.Table:
-        return _tile_links(table, axes, blocks, min_cosine)
+        return tile_links(table, axes, blocks, min_cosine)
 
     return (
         pair_tiles(same_size, tile_rows)

@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from paysift.llm.embeddings import link_embeddings, pair_tiles
+from paysift.llm.embeddings import link_embeddings, pair_tiles, tile_links
 from tests.llm.made import smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id long, copies string"
@@ -77,3 +78,13 @@ def test_vectors_of_a_label_meet_once(spark):
             met += [(a.id, b.id) for a in rows.itertuples() for b in rows.itertuples() if a.id < b.id and (a.low == a.high or a.tile != b.tile)]
         assert sorted(met) == [(a, b) for a in range(90) for b in range(a + 1, 90) if a % 3 == b % 3]
         assert pair_tiles(vectors, low).count() == 90 * high
+
+
+def test_a_distance_spread_evenly_over_the_blocks_is_found():
+    """Every block then has just its share of the distance."""
+    for size in (64, 1024):
+        flat, across = np.ones(size) / math.sqrt(size), np.where(np.arange(size) // 8 % 2, 1, -1) / math.sqrt(size)
+        for cosine, links in ((0.93 + 1e-6, [1, 1]), (0.93 - 1e-6, [])):
+            other = cosine * flat + math.sqrt(1 - cosine**2) * across
+            table = pa.table({"id": [5, 3], "copies": [1, 1], "tile": [0, 1], "low": [0, 0], "high": [1, 1], "embedding": [flat.tolist(), other.tolist()]})
+            assert tile_links(table, np.eye(size), 8, 0.93)["links"].to_pylist() == links
